@@ -11,6 +11,8 @@ the range repartition that lays the knowledge mart out by year.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +54,18 @@ def knowledge_mart(current: DataFrame, language: str | None = DEFAULT_LANGUAGE)
     )
 
 
-def explode_author_elements(current: DataFrame) -> DataFrame:
+def explode_author_elements(current: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per element of each JSON author list: source_id, record_id, author_rank (from 1), a (variant)."""
     return current.select(
-        "source_id", "record_id",
+        "source_id", "record_id", *carry,
         F.posexplode(as_array(doc(F.col("authors")))).alias("pos", "a"),
-    ).select("source_id", "record_id", (F.col("pos") + 1).cast("bigint").alias("author_rank"), "a")
+    ).select("source_id", "record_id", *carry, (F.col("pos") + 1).cast("bigint").alias("author_rank"), "a")
+
+
+def author_ids_of(elements: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Name-hash author id of each exploded author element, with the carried columns."""
+    names = elements.select(*carry, *entries.author_name_parts(F.col("a")))
+    return names.select(*carry, author_id(F.col("last_name"), F.col("fore_name"), F.col("initials")).alias("author_id"))
 
 
 def explode_authors(current: DataFrame) -> DataFrame:
