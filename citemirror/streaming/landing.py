@@ -28,13 +28,15 @@ from citemirror.sources.ingest import file_name_of, ship_package, xml_records
 from citemirror.sources.tables import VersionedTable
 
 FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Files older than this relative to the newest seen file would otherwise be skipped by the file source.
 MAX_FILE_AGE = "36500d"
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``*.xml.gz`` files arriving in ``folder`` (binaryFile source)."""
-    s = (spark.readStream.format("binaryFile").option("pathGlobFilter", f"*{feeds.FEED_SUFFIX}")
+    s = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+         .option("pathGlobFilter", f"*{feeds.FEED_SUFFIX}")
          .option("maxFileAge", MAX_FILE_AGE).option("latestFirst", "false").load(folder))
     return s.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
