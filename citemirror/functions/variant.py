@@ -8,7 +8,7 @@ so extraction stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,18 @@ def doc(json_text: Column | str) -> Column:
     return F.try_parse_json(json_text)
 
 
+def with_document(df: DataFrame, json_col: str = "raw_data", alias: str = "d") -> DataFrame:
+    """``df`` plus its JSON column parsed into a variant column ``alias``, parsed once per row.
+
+    Spark pushes filters below projections by substituting the projected
+    expression, so a filter that reads several fields of a parsed column would
+    parse the text once per reference.  The document is therefore produced by
+    a one-element generator: filters on it cannot move below a generator, and
+    every later expression reads the single parsed value.
+    """
+    return df.select("*", F.explode(F.array(doc(F.col(json_col)))).alias(alias))
+
+
 def vget(v: Column, path: str, type_: str = "variant") -> Column:
     """``try_variant_get`` with the given JSON path; missing paths give NULL."""
     return F.try_variant_get(v, path, type_)

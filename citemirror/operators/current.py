@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citemirror.functions import fields
 from citemirror.functions.dates import publication_date
 from citemirror.functions.ids import uuid5
-from citemirror.functions.variant import doc
+from citemirror.functions.variant import with_document
 from citemirror.operators.cdc import changes_since, high_watermark, latest_per_key, live_records, merge_winners
 from citemirror.operators.staging import thin_change_log
 
@@ -28,7 +28,7 @@ def winners_of(changes: DataFrame) -> DataFrame:
 
 def citation_rows(upsert_winners: DataFrame) -> DataFrame:
     """Current-state rows from winning upserts: ids, extracted fields and the derived date."""
-    p = upsert_winners.select("pmid", "raw_data", "file_name", "ingestion_ts", doc(F.col("raw_data")).alias("d"))
+    p = with_document(upsert_winners.select("pmid", "raw_data", "file_name", "ingestion_ts"))
     d = F.col("d")
     x = p.select(
         F.col("pmid").alias("source_id"),

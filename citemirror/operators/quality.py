@@ -135,6 +135,29 @@ def with_blocking(report: DataFrame, upstream: Mapping[str, Sequence[str]] = UPS
                     F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked")))
 
 
+def run_checks(rels: Mapping[str, DataFrame], names: Sequence[str]) -> list:
+    """Run the declared checks of the named relations in one job; return the collected report rows."""
+    parts = []
+    for n in names:
+        if n in NOT_NULL_CHECKS:
+            parts.append(not_null_counts(rels[n], n, NOT_NULL_CHECKS[n]).select(
+                "relation", F.lit("not_null").alias("check_name"), F.col("column_name").alias("target"),
+                "violations"))
+        for keys in UNIQUE_CHECKS.get(n, []):
+            parts.append(unique_violations(rels[n], n, keys).select(
+                "relation", F.lit("unique").alias("check_name"), F.col("key_columns").alias("target"),
+                "violations"))
+        for col, vals in ACCEPTED_VALUES_CHECKS.get(n, {}).items():
+            bad = accepted_values_violations(rels[n], col, vals)
+            parts.append(bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")).select(
+                F.lit(n).alias("relation"), F.lit("accepted_values").alias("check_name"), F.lit(col).alias("target"),
+                "violations"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.collect()
+
+
 class QualityGateFailed(RuntimeError):
     """A declared check found violations."""
 

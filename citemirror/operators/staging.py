@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citemirror.functions import fields
-from citemirror.functions.variant import as_array, doc, text_of, vget
+from citemirror.functions.variant import as_array, text_of, vget, with_document
 
 BASELINE_FEED = "baseline"
 UPDATES_FEED = "updates"
@@ -26,7 +26,7 @@ _PAYLOAD_TYPES = {"languages": "array<string>"}
 
 
 def _parsed(bronze: DataFrame) -> DataFrame:
-    return bronze.select("file_name", "record_index", "ingestion_ts", "raw_data", doc(F.col("raw_data")).alias("d"))
+    return with_document(bronze.select("file_name", "record_index", "ingestion_ts", "raw_data"))
 
 
 def record_types(bronze: DataFrame) -> DataFrame:

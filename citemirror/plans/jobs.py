@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from citemirror.functions import dates, entries, fields
 from citemirror.functions.ids import author_id, mesh_id, uuid5
-from citemirror.functions.variant import as_array, doc, vget
+from citemirror.functions.variant import as_array, doc, vget, with_document
 from citemirror.operators import cdc, marts, quality, staging
 from citemirror.operators import current as cur
 from citemirror.plans.inputs import Mirror
 from citemirror.session import new_run_folder
-from citemirror.sources.bronze import read_records
 from citemirror.sources.tables import VersionedTable
 
 KEY_COLS = ["file_name", "record_index", "ingestion_ts"]
@@ -30,7 +29,7 @@ def _citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citation rows of both bronze tables with the parsed document ``d``."""
     m = Mirror.from_folder(spark, data_dir)
     both = m.baseline_bronze.unionByName(m.updates_bronze)
-    p = both.select(*KEY_COLS, doc(F.col("raw_data")).alias("d"))
+    p = with_document(both.select(*KEY_COLS, "raw_data")).drop("raw_data")
     return p.where(fields.record_type(F.col("d")) == "citation")
 
 
@@ -133,16 +132,13 @@ def live_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.live_records(w).select("pmid", "file_name", "ingestion_ts", "record_index")
 
 
-def _publish_current(spark: SparkSession, current: DataFrame, name: str = "current_citations") -> DataFrame:
+def _publish_current(spark: SparkSession, current: DataFrame) -> DataFrame:
     """Write the current state as a new version, check it, and return the written rows."""
+    name = "current_citations"
     table = VersionedTable(spark, new_run_folder(spark, name))
     path = table.write(current.select(*cur.CURRENT_COLUMNS))
     written = spark.read.parquet(path)
-    checks =quality.not_null_counts(written, "current_citations", quality.NOT_NULL_CHECKS["current_citations"])
-    uniques = [quality.unique_violations(written, "current_citations", k)
-               for k in quality.UNIQUE_CHECKS["current_citations"]]
-    failing = [r for r in checks.collect() if r["violations"]] + [r for u in uniques for r in u.collect()
-                                                                  if r["violations"]]
+    failing = [r for r in quality.run_checks({name: written}, [name]) if r["violations"]]
     if failing:
         raise quality.QualityGateFailed(f"current state checks failed: {failing}")
     return written
@@ -289,9 +285,7 @@ def knowledge_mart(spark: SparkSession, data_dir: str, language: str | None = ma
     """Citations with an abstract in the language, written partitioned by publication year."""
     _t, path = _publish_knowledge(spark, Mirror.from_folder(spark, data_dir).knowledge(language))
     written = spark.read.parquet(path).select(*marts.KNOWLEDGE_COLUMNS)
-    failing = [r for r in quality.not_null_counts(written, "knowledge", ["source_id"]).collect() if r["violations"]]
-    failing += [r for r in quality.unique_violations(written, "knowledge", ["source_id"]).collect()
-                if r["violations"]]
+    failing = [r for r in quality.run_checks({"knowledge": written}, ["knowledge"]) if r["violations"]]
     if failing:
         raise quality.QualityGateFailed(f"knowledge checks failed: {failing}")
     return written

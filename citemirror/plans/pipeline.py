@@ -19,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citemirror.operators import current as cur
 from citemirror.operators import marts, quality, staging
@@ -94,7 +93,7 @@ def refresh_mirror(
         "staging_updates": staging.thin_change_log(None, updates_bronze),
         "change_log": staging.thin_change_log(baseline_bronze, updates_bronze),
     }
-    upstream_report = _checks(rels, ("staging_baseline", "staging_updates", "change_log"))
+    upstream_report = quality.run_checks(rels, ("staging_baseline", "staging_updates", "change_log"))
     failing = _failing(upstream_report)
     steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
                "failed" if r["violations"] else "passed", None) for r in upstream_report]
@@ -112,7 +111,7 @@ def refresh_mirror(
         mode = "incremental"
     path = table.write(new_state.select(*cur.CURRENT_COLUMNS))
     current = spark.read.parquet(path)
-    cur_report = _checks({"current_citations": current}, ("current_citations",))
+    cur_report = quality.run_checks({"current_citations": current}, ("current_citations",))
     steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
                "failed" if r["violations"] else "passed", None) for r in cur_report]
     failing = _failing(cur_report)
@@ -135,7 +134,7 @@ def refresh_mirror(
         else:
             p = t.write(df)
         written = spark.read.parquet(p)
-        rep = _checks({name: written}, (name,))
+        rep = quality.run_checks({name: written}, (name,))
         mart_failures += _failing(rep)
         steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
                    "failed" if r["violations"] else "passed", None) for r in rep]
@@ -144,28 +143,6 @@ def refresh_mirror(
     return _finish(spark, steps, raise_on_failure, mart_failures)
 
 
-def _checks(rels: dict[str, DataFrame], names) -> list:
-    parts = []
-    for n in names:
-        if n in quality.NOT_NULL_CHECKS:
-            parts.append(quality.not_null_counts(rels[n], n, quality.NOT_NULL_CHECKS[n]).select(
-                "relation", F.lit("not_null").alias("check_name"), F.col("column_name").alias("target"),
-                "violations"))
-        for keys in quality.UNIQUE_CHECKS.get(n, []):
-            parts.append(quality.unique_violations(rels[n], n, keys).select(
-                "relation", F.lit("unique").alias("check_name"), F.col("key_columns").alias("target"),
-                "violations"))
-        for col, vals in quality.ACCEPTED_VALUES_CHECKS.get(n, {}).items():
-            bad = quality.accepted_values_violations(rels[n], col, vals)
-            parts.append(bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")).select(
-                F.lit(n).alias("relation"), F.lit("accepted_values").alias("check_name"), F.lit(col).alias("target"),
-                "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.collect()
-
-
 def _finish(spark: SparkSession, steps: list[tuple], raise_on_failure: bool, failing: list[str]) -> DataFrame:
     if failing and raise_on_failure:
         raise quality.QualityGateFailed("data checks failed: " + ", ".join(failing))
