@@ -59,16 +59,19 @@ class BronzeTable:
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
             raise
 
-    def _visible_batches(self) -> tuple[str | None, list[str]]:
-        rows = self.commits().select("generation", "batch", "kind").collect()
+    def _commit_rows(self) -> list:
+        return self.commits().select("generation", "batch", "load_key", "kind", "ingestion_ts").collect()
+
+    @staticmethod
+    def _visible(rows) -> tuple[str | None, list[str]]:
         if not rows:
             return None, []
         gen = max(r["generation"] for r in rows)
         return gen, sorted(r["batch"] for r in rows if r["generation"] == gen and r["kind"] == "append")
 
-    def read(self) -> DataFrame:
+    def read(self, commit_rows: list | None = None) -> DataFrame:
         """All visible rows: the seed tables, unless a fresh generation replaced them, plus committed loads."""
-        gen, batches = self._visible_batches()
+        gen, batches = self._visible(self._commit_rows() if commit_rows is None else commit_rows)
         parts: list[DataFrame] = []
         if gen is None or gen == "":
             parts += [read_records(self.spark, p) for p in self.seed]
@@ -84,20 +87,21 @@ class BronzeTable:
             out = out.unionByName(p)
         return out
 
+    def load_state(self) -> tuple[list, str | None, float]:
+        """Commit rows, the name cursor (largest loaded file name) and the next load time, in one pass."""
+        rows = self._commit_rows()
+        cursor, latest = self.read(rows).agg(F.max("file_name"), F.max("ingestion_ts")).first()
+        committed = [r["ingestion_ts"] for r in rows if r["ingestion_ts"] is not None]
+        floor = max([x for x in (latest, *committed) if x is not None] + [0.0])
+        return rows, cursor, max(time.time(), floor + 1e-3)
+
     def cursor(self) -> str | None:
         """The largest loaded file name, or None for an empty table."""
-        return self.read().agg(F.max("file_name")).first()[0]
+        return self.load_state()[1]
 
     def next_ingestion_ts(self) -> float:
         """One load time per run, strictly above every earlier load of this table."""
-        latest = self.read().agg(F.max("ingestion_ts")).first()[0]
-        committed = self.commits().agg(F.max("ingestion_ts")).first()[0]
-        floor = max(x for x in (latest, committed, 0.0) if x is not None)
-        return max(time.time(), floor + 1e-3)
-
-    def _current_generation(self) -> str:
-        gen, _ = self._visible_batches()
-        return gen or ""
+        return self.load_state()[2]
 
     def start_fresh_generation(self) -> str:
         """Hide every earlier row (a fresh snapshot load starts from an empty table)."""
@@ -105,7 +109,8 @@ class BronzeTable:
         self._commit(gen, f"reset-{gen}", None, "reset", None, 0, 0)
         return gen
 
-    def append(self, records: DataFrame, ingestion_ts: float, load_key: str | None = None) -> str | None:
+    def append(self, records: DataFrame, ingestion_ts: float, load_key: str | None = None,
+               commit_rows: list | None = None) -> str | None:
         """Write a load's rows to a new batch folder and commit it.
 
         ``records`` has file_name, record_index and raw_data; every row gets
@@ -113,18 +118,20 @@ class BronzeTable:
         already committed is skipped, so a replayed micro-batch adds nothing.
         Returns the batch id, or None when skipped.
         """
-        if load_key is not None and self.committed(load_key):
+        rows = self._commit_rows() if commit_rows is None else commit_rows
+        if load_key is not None and any(r["load_key"] == load_key for r in rows):
             return None
         batch = f"{int(ingestion_ts * 1e6):020d}-{uuid.uuid4().hex[:8]}"
-        rows = records.select("file_name", "record_index", F.lit(float(ingestion_ts)).alias("ingestion_ts"), "raw_data")
+        data = records.select("file_name", "record_index", F.lit(float(ingestion_ts)).alias("ingestion_ts"), "raw_data")
         path = f"{self._data}/batch={batch}"
-        rows.write.mode("errorifexists").parquet(path)
+        data.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path).agg(F.count(F.lit(1)), F.countDistinct("file_name")).first()
-        self._commit(self._current_generation(), batch, load_key, "append", float(ingestion_ts), written[1], written[0])
+        generation = self._visible(rows)[0] or ""
+        self._commit(generation, batch, load_key, "append", float(ingestion_ts), written[1], written[0])
         return batch
 
     def committed(self, load_key: str) -> bool:
-        return self.commits().where(F.col("load_key") == load_key).limit(1).count() > 0
+        return any(r["load_key"] == load_key for r in self._commit_rows())
 
     def _commit(self, generation: str, batch: str, load_key: str | None, kind: str, ts: float | None,
                 files: int, rows: int) -> None:

@@ -116,13 +116,17 @@ def _arrow_records_schema() -> pa.Schema:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Spread files over tasks by name so that parsing runs in parallel.
+    """Spread files over tasks by name when they arrive in fewer partitions than there are cores.
 
-    A ``binaryFile`` scan is already split by file; a table of files may hold
-    many files in one partition, so it is hash-partitioned by name.
+    A ``binaryFile`` scan is already split by file and is left as it is, so
+    compressed bytes are not shuffled; a table of files may hold many files in
+    one partition, and is then hash-partitioned by name so parsing runs in
+    parallel.
     """
     spark = files.sparkSession
     n = max(1, spark.sparkContext.defaultParallelism)
+    if not files.isStreaming and files.rdd.getNumPartitions() >= n:
+        return files
     return files.repartition(n, "file_name")
 
 

@@ -71,16 +71,17 @@ class BronzeIngest:
     base: str = ""
     relative: bool = True
 
-    def new_records(self, batch: DataFrame) -> DataFrame:
+    def new_records(self, batch: DataFrame, cursor: str | None) -> DataFrame:
         files = in_feed(batch, self.base, feeds.UPDATES, self.relative)
-        todo = feeds.new_files(files, self.bronze.cursor()).where(F.col("length") > 0)
+        todo = feeds.new_files(files, cursor).where(F.col("length") > 0)
         return xml_records(todo.select("file_name", "content"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> str | None:
         key = f"{self.stream_name}:{batch_id}"
-        if self.bronze.committed(key):
+        rows, cursor, ts = self.bronze.load_state()
+        if any(r["load_key"] == key for r in rows):
             return None
-        return self.bronze.append(self.new_records(batch), self.bronze.next_ingestion_ts(), load_key=key)
+        return self.bronze.append(self.new_records(batch, cursor), ts, load_key=key, commit_rows=rows)
 
 
 @dataclass
