@@ -37,14 +37,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     labels = nodes.select(F.col(node).alias("n")).distinct().select("n", F.col("n").alias("label")).checkpoint()
     for _ in range(max_rounds):
         spread = both.join(labels.select(F.col("n").alias("src"), "label"), "src").select(
-            F.col("dst").alias("n"), "label")
-        best = labels.unionByName(spread).groupBy("n").agg(F.min("label").alias("label"))
+            F.col("dst").alias("n"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        # The node's own row carries its previous label, so one aggregation yields both.
+        best = (labels.select("n", "label", F.col("label").alias("old")).unionByName(spread)
+                .groupBy("n").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         jumped = (best.join(best.select(F.col("n").alias("label"), F.col("label").alias("label2")), "label", "left")
-                  .select("n", F.least("label", F.coalesce("label2", "label")).alias("label")))
+                  .select("n", F.least("label", F.coalesce("label2", "label")).alias("label"), "old"))
         jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.select("n", F.col("label").alias("old")), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("n", "label")
         if changed == 0:
             break
     else:
