@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citemirror.functions.ids import author_key, mesh_id, uuid5
 from citemirror.functions.variant import as_array, doc, text_of, vget
 from citemirror.operators.cdc import ORDER
+from citemirror.session import work_root
 
 # The id of an author entry with no name parts ('||'), shared by all collective authors.
 EMPTY_AUTHOR_KEY = "||"
@@ -204,6 +205,42 @@ def repeated_rows(bronze: DataFrame, feed: str) -> DataFrame:
 
 
 
+def _offsets_by_partition(totals: DataFrame, segment: list[str], value: str) -> DataFrame:
+    """Per (segment, spark partition): the sum of ``value`` in earlier spark partitions of the segment.
+
+    ``totals`` holds one row per (segment, partition), so a segment has at most
+    as many rows as there are partitions.
+    """
+    w = Window.partitionBy(*segment).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(*segment, "_p", F.coalesce(F.sum(value).over(w), F.lit(0)).cast("bigint").alias("_off"))
+
+
+def running_sum(df: DataFrame, segment: list[str], order: list[str], value: str, alias: str,
+                partitions: int) -> DataFrame:
+    """Running sum of ``value`` in ``order`` within each segment, as a distributed prefix sum.
+
+    Rows are range-partitioned on (segment, order) so a large segment spans
+    many tasks; each task sums its own rows, and the totals of earlier tasks
+    are added from a table with one row per (segment, task).  No window ever
+    holds a whole segment.
+    """
+    parts = (df.repartitionByRange(partitions, *segment, *order)
+             .withColumn("_p", F.spark_partition_id()).checkpoint())
+    w = Window.partitionBy("_p", *segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parts.withColumn("_local", F.sum(value).over(w))
+    totals = parts.groupBy(*segment, "_p").agg(F.sum(value).alias("_t"))
+    offsets = _offsets_by_partition(totals, segment, "_t")
+    return (local.join(offsets, [*segment, "_p"])
+            .withColumn(alias, (F.col("_local") + F.col("_off")).cast("bigint")).drop("_p", "_local", "_off"))
+
+
+def positions(df: DataFrame, order: str, alias: str, partitions: int) -> DataFrame:
+    """0-based position of each row in ``order`` (unique values), computed without a global window."""
+    ones = df.withColumn("_one", F.lit(1).cast("bigint")).withColumn("_all", F.lit(0))
+    ranked = running_sum(ones, ["_all"], [order], "_one", alias, partitions)
+    return ranked.withColumn(alias, F.col(alias) - 1).drop("_one", "_all")
+
+
 def out_of_order_files(bronze: DataFrame) -> DataFrame:
     """Files first loaded after some file with a greater name: file_name, first_load, overtaken_by.
 
@@ -211,12 +248,15 @@ def out_of_order_files(bronze: DataFrame) -> DataFrame:
     load (an inversion count).  Each pair of files is counted at exactly one
     level of a binary split of the name order: at level L, files in the right
     half of a block of 2^(L+1) consecutive names are counted for each file in
-    the left half by a running sum in load-time order.  That is
-    O(n log n) rows over the per-file table, with no pairwise join.
+    the left half by a running sum in load-time order.  That is O(n log n)
+    rows over the per-file table, with no pairwise join and no window over all
+    files (positions and running sums are distributed prefix sums).
     """
+    spark = bronze.sparkSession
+    work_root(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism)
     files = bronze.groupBy("file_name").agg(F.min("ingestion_ts").alias("first_load"))
-    pos = files.select("file_name", "first_load",
-                       (F.row_number().over(Window.orderBy("file_name")) - 1).alias("pos"))
+    pos = positions(files, "file_name", "pos", parts)
     n = files.count()
     top_level = max(0, (n - 1).bit_length() - 1) if n > 1 else 0
     per_level = pos.select("file_name", "first_load", "pos",
@@ -224,11 +264,10 @@ def out_of_order_files(bronze: DataFrame) -> DataFrame:
     per_level = per_level.select(
         "file_name", "first_load", "level",
         F.expr("shiftright(pos, level + 1)").alias("block"),
-        F.expr("shiftright(pos, level) % 2").alias("side"),
+        F.expr("shiftright(pos, level) % 2").cast("bigint").alias("side"),
     )
-    w = (Window.partitionBy("level", "block").orderBy(F.col("first_load"), F.col("side"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = per_level.select("file_name", "first_load", "side", F.sum("side").over(w).alias("later_names_loaded_before"))
+    counted = running_sum(per_level, ["level", "block"], ["first_load", "side"], "side",
+                          "later_names_loaded_before", parts)
     agg = (counted.where(F.col("side") == 0).groupBy("file_name", "first_load")
            .agg(F.sum("later_names_loaded_before").cast("bigint").alias("overtaken_by")))
     return agg.where(F.col("overtaken_by") > 0)
