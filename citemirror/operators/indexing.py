@@ -6,9 +6,10 @@ A token-heading association model built with joins and aggregations:
   title and abstract; tokens present in more than ``max_token_share`` of the
   training citations carry no signal and are left out;
 * for each (token, heading) seen together on at least ``min_pair`` training
-  citations, the weight is the pointwise mutual information
-  ``log(P(token, heading) / (P(token) P(heading)))`` when positive;
-* a citation's score for a heading is the sum of the weights of its tokens;
+  citations, the weight is ``P(heading | token)``, the share of the token's
+  citations that carry the heading, so a token votes for the headings it
+  predicts and common headings keep their prior weight;
+* a citation's score for a heading is the sum of the votes of its tokens;
   the ``k`` best headings are suggested.
 
 Citations are split into training and held-out sets by a hash of their id,
@@ -46,12 +47,10 @@ def train(doc_tok: DataFrame, doc_labels: DataFrame, key: str, label: str,
     doc_tok = doc_tok.join(labelled, key, "left_semi")
     token_df = doc_tok.groupBy("token").agg(F.count(F.lit(1)).alias("tdf"))
     token_df = token_df.where(F.col("tdf") <= F.lit(max_token_share * n_docs))
-    label_df = doc_labels.groupBy(label).agg(F.count(F.lit(1)).alias("ldf"))
     pairs = (doc_tok.join(token_df.select("token"), "token").join(doc_labels, key)
              .groupBy("token", label).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pair))
-    scored = pairs.join(token_df, "token").join(label_df, label)
-    weight = F.log((F.col("n") * F.lit(float(n_docs))) / (F.col("tdf") * F.col("ldf")))
-    return scored.select("token", label, weight.alias("weight")).where(F.col("weight") > 0)
+    scored = pairs.join(token_df, "token")
+    return scored.select("token", label, (F.col("n") / F.col("tdf")).alias("weight"))
 
 
 def suggest(model: DataFrame, doc_tok: DataFrame, key: str, label: str, k: int = 5) -> DataFrame:
@@ -64,7 +63,12 @@ def suggest(model: DataFrame, doc_tok: DataFrame, key: str, label: str, k: int =
 
 
 def evaluate(suggestions: DataFrame, truth: DataFrame, key: str, label: str) -> dict[str, float]:
-    """precision and recall of suggestions against the assigned headings of the same citations."""
+    """precision and recall of suggestions against the assigned headings of the same citations.
+
+    Only citations that carry headings are scored; a citation without any has
+    nothing to be right or wrong about.
+    """
+    suggestions = suggestions.join(truth.select(key).distinct(), key, "left_semi")
     hits = suggestions.join(truth.withColumn("assigned", F.lit(True)), [key, label], "left")
     tp, suggested = hits.agg(F.count_if(F.col("assigned")), F.count(F.lit(1))).first()
     actual = truth.join(suggestions.select(key).distinct(), key, "left_semi").count()

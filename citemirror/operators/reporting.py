@@ -116,6 +116,21 @@ def author_counts(authors: DataFrame) -> DataFrame:
     )
 
 
+def author_affiliations(current: DataFrame) -> DataFrame:
+    """Per (author id, first affiliation): citations and the span of their numeric publication years."""
+    from citemirror.functions.dates import publication_year
+    from citemirror.functions.entries import first_affiliation
+    from citemirror.operators.marts import author_ids_of, explode_author_elements
+
+    rows = current.withColumn("year", publication_year(F.col("pub_year")))
+    elements = explode_author_elements(rows, carry=["year"]).withColumn("affiliation", first_affiliation(F.col("a")))
+    ids = author_ids_of(elements, carry=["source_id", "year", "affiliation"]).where(F.col("affiliation").isNotNull())
+    per_cite = ids.groupBy("author_id", "affiliation", "source_id").agg(F.min("year").alias("year"))
+    return per_cite.groupBy("author_id", "affiliation").agg(
+        F.count(F.lit(1)).alias("citations"), F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"))
+
+
 def _distinct_changes(changes: DataFrame) -> DataFrame:
     """Keyed changes with exact repeated bronze rows counted once."""
     return (changes.where(F.col("pmid").isNotNull())

@@ -60,9 +60,10 @@ def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _indexing_inputs(spark: SparkSession, data_dir: str):
-    m = Mirror.from_folder(spark, data_dir)
-    labels = m.mesh.where(F.col("mesh_id").isNotNull()).select("source_id", "mesh_id").distinct()
-    docs = m.current.select("source_id", "title", "abstract_text", indexing.held_out(F.col("source_id")).alias("test"))
+    work_root(spark)
+    current = Mirror.from_folder(spark, data_dir).current.checkpoint()
+    labels = marts.mesh_mart(current).where(F.col("mesh_id").isNotNull()).select("source_id", "mesh_id").distinct()
+    docs = current.select("source_id", "title", "abstract_text", indexing.held_out(F.col("source_id")).alias("test"))
     toks = indexing.doc_tokens(docs, "source_id", "title", "abstract_text")
     split = docs.select("source_id", "test")
     train_labels = labels.join(split.where(~F.col("test")), "source_id", "left_semi")
@@ -94,3 +95,12 @@ def mesh_indexing_evaluation(spark: SparkSession, data_dir: str, k: int = 5) ->
     base = indexing.frequency_baseline(train_labels, test_labels.select("source_id"), "source_id", "mesh_id", k)
     return {"model": indexing.evaluate(sugg, test_labels, "source_id", "mesh_id"),
             "baseline": indexing.evaluate(base, test_labels, "source_id", "mesh_id")}
+
+
+def mesh_indexing_quality(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Held-out precision and recall at k of the heading model and of the most-frequent-headings baseline."""
+    scores = mesh_indexing_evaluation(spark, data_dir, k)
+    rows = [(name, k, m["precision"], m["recall"], int(m["suggested"]), int(m["actual"]))
+            for name, m in scores.items()]
+    return spark.createDataFrame(rows, "method string, k int, precision double, recall double, suggested bigint, "
+                                       "actual bigint")

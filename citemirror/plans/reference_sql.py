@@ -259,3 +259,11 @@ PUBLICATION_YEARS = CHANGE_LOG_SQL + """
 SELECT pub_year, CASE WHEN regexp_full_match(pub_year, '[0-9]+') THEN TRY_CAST(pub_year AS INT) END
        AS publication_year
 FROM (SELECT DISTINCT pub_year FROM change_log WHERE operation = 'upsert')"""
+
+AUTHOR_AFFILIATIONS = CURRENT_SQL_CTE + """
+SELECT author_id, affiliation, count(*) AS citations, min(y)::INT AS first_year, max(y)::INT AS last_year
+FROM (SELECT a.author_id, a.affiliation, a.source_id,
+             min(CASE WHEN regexp_full_match(c.pub_year, '[0-9]+') THEN TRY_CAST(c.pub_year AS INT) END) AS y
+      FROM authors_mart a JOIN current_citations c USING (source_id)
+      WHERE a.affiliation IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY author_id, affiliation"""

@@ -83,3 +83,8 @@ def out_of_order_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update files first loaded after a file with a greater name."""
     return reporting.out_of_order_files(Mirror.from_folder(spark, data_dir).updates_bronze)
 
+
+
+def author_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author id and first affiliation: current citations and first and last numeric publication year."""
+    return reporting.author_affiliations(Mirror.from_folder(spark, data_dir).current)

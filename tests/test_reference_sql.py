@@ -32,6 +32,7 @@ CASES = [
     ("record_types", jobs.record_type_tag, reference_sql.RECORD_TYPE_COUNTS),
     ("shared_dois", reports.shared_doi_report, reference_sql.SHARED_DOIS),
     ("publication_year", jobs.publication_year, reference_sql.PUBLICATION_YEARS),
+    ("author_affiliations", reports.author_affiliations, reference_sql.AUTHOR_AFFILIATIONS),
 ]
 
 
