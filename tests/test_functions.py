@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+# The citation fields and names below are made up for the test.
+
 import datetime
 import json
 import uuid

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+# All citations, author names, PMIDs and DOIs below are made up for the test.
+
 import datetime
 import gzip
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# All records below are made up for the test; the damaged inputs (truncated gzip, unclosed tags,
+# an entity bomb, random bytes) are deliberately corrupted for the test.
+
 import gzip
 
 import pytest
