@@ -71,10 +71,21 @@ def _year_number(pub_year: Column, medline_date: Column) -> Column:
     )
 
 
-def publication_date(pub_year: Column, pub_month: Column, pub_day: Column, medline_date: Column) -> Column:
-    """Calendar date from the parts, NULL when the parts name no real date."""
+def publication_date(pub_year: Column, pub_month: Column, pub_day: Column, medline_date: Column,
+                     strict: bool = False) -> Column:
+    """Calendar date from the parts, NULL when the parts name no real date.
+
+    With ``strict`` an impossible date (or a year that is not digits) raises
+    an error naming the parts instead, for loads that must stop on bad dates.
+    """
     y = _year_number(pub_year, medline_date)
     m = _month_number(pub_month)
     d = F.when(pub_day.rlike(_DIGITS), _digits_to_int(pub_day)).otherwise(F.lit(1))
     ts = F.try_make_timestamp_ntz(years=y, months=m, days=d, hours=F.lit(0), mins=F.lit(0), secs=F.lit(0))
-    return F.when((y >= 1) & (m >= 1) & (d >= 1), ts.cast("date"))
+    date = F.when((y >= 1) & (m >= 1) & (d >= 1), ts.cast("date"))
+    if not strict:
+        return date
+    parts = F.concat_ws("/", F.coalesce(pub_year, F.lit("")), F.coalesce(pub_month, F.lit("")),
+                        F.coalesce(pub_day, F.lit("")), F.coalesce(medline_date, F.lit("")))
+    return F.when(date.isNull(), F.raise_error(F.concat(F.lit("impossible publication date: "), parts))) \
+        .otherwise(date).cast("date")

@@ -26,8 +26,11 @@ def winners_of(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, "pmid", carry=["operation", "raw_data"])
 
 
-def citation_rows(upsert_winners: DataFrame) -> DataFrame:
-    """Current-state rows from winning upserts: ids, extracted fields and the derived date."""
+def citation_rows(upsert_winners: DataFrame, strict_dates: bool = False) -> DataFrame:
+    """Current-state rows from winning upserts: ids, extracted fields and the derived date.
+
+    ``strict_dates`` makes an impossible publication date fail the job instead of giving NULL.
+    """
     p = with_document(upsert_winners.select("pmid", "raw_data", "file_name", "ingestion_ts"))
     d = F.col("d")
     x = p.select(
@@ -40,19 +43,19 @@ def citation_rows(upsert_winners: DataFrame) -> DataFrame:
     )
     return x.select(
         "source_id", uuid5(F.col("source_id")).alias("record_id"), "title", "doi", "abstract_text", "pub_year",
-        publication_date(F.col("pub_year"), F.col("pub_month"), F.col("pub_day"), F.col("medline_date"))
-        .alias("publication_date"),
+        publication_date(F.col("pub_year"), F.col("pub_month"), F.col("pub_day"), F.col("medline_date"),
+                         strict=strict_dates).alias("publication_date"),
         "authors", "mesh_terms", "languages", "raw_data", "file_name", "ingestion_ts",
     )
 
 
-def build_current(changes: DataFrame) -> DataFrame:
+def build_current(changes: DataFrame, strict_dates: bool = False) -> DataFrame:
     """Full rebuild: latest change per PMID, deletes removed, ids and date derived.
 
     ``changes`` is a (thin) change log with feed, file_name, record_index,
     ingestion_ts, pmid, operation and raw_data.
     """
-    return citation_rows(live_records(winners_of(changes)))
+    return citation_rows(live_records(winners_of(changes)), strict_dates)
 
 
 def build_current_from_bronze(baseline: DataFrame | None, updates: DataFrame | None) -> DataFrame:

@@ -62,9 +62,10 @@ def file_name_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def _records_batches(batches, with_details: bool):
+def _records_batches(batches, with_details: bool, tags: dict | None = None):
     from citemirror.sources.xmldoc import XmlRejected, iter_records
 
+    tags = tags or {}
     schema = _arrow_records_schema()
     cols = _empty_cols()
     chars = 0
@@ -75,7 +76,7 @@ def _records_batches(batches, with_details: bool):
             if content is None:
                 continue
             try:
-                for rec in iter_records(content):
+                for rec in iter_records(content, **tags):
                     raw = rec.json()
                     cols["file_name"].append(name)
                     cols["record_index"].append(rec.index)
@@ -130,7 +131,9 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(n, "file_name")
 
 
-def xml_records(files: DataFrame, with_details: bool = False, spread: bool = True) -> DataFrame:
+def xml_records(files: DataFrame, with_details: bool = False, spread: bool = True,
+                record_tags: dict[str, str] | None = None, force_list: frozenset[str] | None = None,
+                flatten_tags: frozenset[str] | None = None) -> DataFrame:
     """One row per record of every file, in document order within a file.
 
     ``files`` needs ``file_name`` (or ``path``) and ``content``.  Columns:
@@ -139,6 +142,10 @@ def xml_records(files: DataFrame, with_details: bool = False, spread: bool = Tru
     pmid_count (PMID children of the record) and, when ``with_details``, the
     element names of the record and the text of its free-text fields.
     A malformed file fails the job with ``FeedFileRejected`` naming it.
+
+    ``record_tags`` (local name -> record type), ``force_list`` and
+    ``flatten_tags`` replace the default record, list and free-text element
+    names, for example to also keep ``PubmedBookArticle`` records.
     """
     ship_package(files.sparkSession)
     if "file_name" not in files.columns:
@@ -146,7 +153,9 @@ def xml_records(files: DataFrame, with_details: bool = False, spread: bool = Tru
     files = files.select("file_name", "content")
     if spread:
         files = _spread(files)
-    return files.mapInArrow(lambda it: _records_batches(it, with_details), RECORDS_SCHEMA)
+    tags = {k: v for k, v in (("record_tags", record_tags), ("force_list", force_list),
+                              ("flatten_tags", flatten_tags)) if v is not None}
+    return files.mapInArrow(lambda it: _records_batches(it, with_details, tags), RECORDS_SCHEMA)
 
 
 def _verdict_batches(batches):

@@ -123,3 +123,14 @@ def test_content_hash_vector(spark):
                                         '"PMID": ["101"]}, "_record_type": "citation"}')
     df = spark.createDataFrame([(raw,)], "raw string")
     assert df.select(content_hash(F.col("raw"))).first()[0] == "31e174203da1029e2bb1ed57bcf1a69e"
+
+
+def test_strict_publication_date_raises(spark):
+    import pytest
+
+    df = spark.createDataFrame([("2011", "Feb", "30", None)], "y string, m string, d string, md string")
+    with pytest.raises(Exception, match="impossible publication date"):
+        df.select(publication_date(F.col("y"), F.col("m"), F.col("d"), F.col("md"), strict=True)).collect()
+    ok = spark.createDataFrame([("2011", "Mar", "9", None)], "y string, m string, d string, md string")
+    assert ok.select(publication_date(F.col("y"), F.col("m"), F.col("d"), F.col("md"), strict=True)).first()[0] \
+        == datetime.date(2011, 3, 9)

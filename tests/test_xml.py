@@ -123,3 +123,13 @@ def test_xml_records_job_in_spark(spark):
     ], "path string, content binary")
     rows = sorted(xml_records(files).select("file_name", "record_index", "record_type").collect())
     assert [tuple(r) for r in rows] == [("a.xml.gz", 0, "citation"), ("a.xml.gz", 1, "delete")]
+
+
+def test_record_tags_are_parameters(spark):
+    from citemirror.sources.ingest import xml_records
+
+    body = wrap("<PubmedBookArticle><BookDocument><PMID>8</PMID></BookDocument></PubmedBookArticle>"
+                "<MedlineCitation><PMID>9</PMID></MedlineCitation>")
+    files = spark.createDataFrame([("baseline/a.xml.gz", gzip.compress(body.encode()))], "path string, content binary")
+    rows = xml_records(files, record_tags={"MedlineCitation": "citation", "BookDocument": "book"}).collect()
+    assert sorted(r["record_type"] for r in rows) == ["book", "citation"]
