@@ -17,7 +17,7 @@ from citemirror.functions.variant import as_array, doc, vget, with_document
 from citemirror.operators import cdc, marts, quality, staging
 from citemirror.operators import current as cur
 from citemirror.plans.inputs import Mirror
-from citemirror.session import new_run_folder
+from citemirror.session import new_run_folder, work_root
 from citemirror.sources.tables import VersionedTable
 
 KEY_COLS = ["file_name", "record_index", "ingestion_ts"]
@@ -365,15 +365,21 @@ def mesh_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- quality
 
 def relations(m: Mirror) -> dict[str, DataFrame]:
-    """The checked relations of a mirror, by name."""
+    """The checked relations of a mirror, by name.
+
+    The current state feeds four of them, so it is materialised once in the
+    shared checkpoint folder instead of being rebuilt from bronze for each.
+    """
+    work_root(m.spark)
+    current = m.current.checkpoint()
     return {
         "staging_baseline": staging.stage_upserts_thin(m.baseline_bronze, staging.BASELINE_FEED),
         "staging_updates": staging.thin_change_log(None, m.updates_bronze),
         "change_log": m.thin_changes,
-        "current_citations": m.current,
-        "knowledge": m.knowledge(),
-        "authors": m.authors,
-        "mesh": m.mesh,
+        "current_citations": current,
+        "knowledge": marts.knowledge_mart(current),
+        "authors": marts.authors_mart(current),
+        "mesh": marts.mesh_mart(current),
     }
 
 

@@ -53,8 +53,9 @@ def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
     baseline = read_records(spark, table_path(data_dir, "baseline_records"))
     stored = cur.build_current(staging.thin_change_log(baseline, None))
-    store.current.write(stored.select(*cur.CURRENT_COLUMNS))
-    landing.refresh_current(store.current, store.updates)
+    # The state the stream starts from: the baseline state refreshed with the updates already loaded.
+    caught_up = cur.refresh(stored, staging.thin_change_log(None, store.updates.read()), cur.watermark_of(stored))
+    store.current.write(caught_up.select(*cur.CURRENT_COLUMNS))
     handler = landing.RefreshingIngest(store.updates, stream_name="refresh", current=store.current)
     files = landing.delivered_files(spark, data_dir)
     _await(landing.run_stream(files, handler, f"{store.root}/checkpoints/refresh"))
