@@ -8,6 +8,8 @@ return what was written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from citemirror.session import new_run_folder, work_root
 from citemirror.sources.tables import VersionedTable
 
 KEY_COLS = ["file_name", "record_index", "ingestion_ts"]
+LOG = logging.getLogger("citemirror")
 
 
 # ---------------------------------------------------------------- extraction
@@ -297,14 +300,35 @@ def year_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("publication_year").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _publish_mart(spark: SparkSession, name: str, rows: DataFrame, fail_on_violation: bool) -> DataFrame:
+    """Write a mart as a new version, run its declared checks, and return the written rows.
+
+    Violations raise when ``fail_on_violation``; otherwise they are logged and
+    the rows are published as they are (nothing is dropped to pass a check).
+    """
+    table = VersionedTable(spark, new_run_folder(spark, name))
+    written = spark.read.parquet(table.write(rows))
+    failing = [f"{r['check_name']}({r['target']})={r['violations']}"
+               for r in quality.run_checks({name: written}, [name]) if r["violations"]]
+    if failing and fail_on_violation:
+        raise quality.QualityGateFailed(f"{name} checks failed: {failing}")
+    if failing:
+        LOG.warning("%s published with check violations: %s", name, ", ".join(failing))
+    return written
+
+
 def authors_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per author position of every current citation."""
-    return Mirror.from_folder(spark, data_dir).authors
+    """One row per author position of every current citation, published after its checks pass."""
+    return _publish_mart(spark, "authors", Mirror.from_folder(spark, data_dir).authors, fail_on_violation=True)
 
 
 def mesh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per subject heading of every current citation."""
-    return Mirror.from_folder(spark, data_dir).mesh
+    """One row per subject heading of every current citation, published with its check results logged.
+
+    Headings listed twice or lacking both name and UI violate the declared
+    checks; they are reported, never removed.
+    """
+    return _publish_mart(spark, "mesh", Mirror.from_folder(spark, data_dir).mesh, fail_on_violation=False)
 
 
 def explode_authors(spark: SparkSession, data_dir: str) -> DataFrame:
