@@ -2,10 +2,10 @@
 
 Parquet has no MERGE or DELETE, and a table cannot be overwritten while it is
 being read.  Each write therefore goes to a new version folder, and a version
-becomes visible only once a one-row commit marker is appended after the data
-is complete.  Readers take the newest committed version, so a whole table is
-replaced at once (a year with no rows left has no partition), and an
-interrupted write is never seen.
+becomes visible only once Spark's output committer has marked the folder
+complete (``_SUCCESS``, written at job commit).  Readers take the newest
+complete version, so a whole table is replaced at once (a year with no rows
+left has no partition), and an interrupted write is never seen.
 
 Superseded versions written earlier in the same process can be removed to make
 deletes physical; versions from other runs are left in place.
@@ -21,10 +21,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MARKERS = "_versions"
+_COMPLETE = "_SUCCESS"
 _WRITTEN_HERE: set[str] = set()
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
 @dataclass
 class VersionedTable:
     spark: SparkSession
@@ -34,13 +40,12 @@ class VersionedTable:
         return f"{self.root}/v={version}"
 
     def versions(self) -> list[str]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/{_MARKERS}").select("version").collect()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return []
-            raise
-        return sorted(r["version"] for r in rows)
+        """Complete versions, oldest first (listed from the file system, no Spark job)."""
+        fs, jvm = _hadoop_fs(self.spark, self.root)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/{_COMPLETE}"))
+        if found is None:
+            return []
+        return sorted(st.getPath().getParent().getName()[2:] for st in found)
 
     def latest_path(self) -> str | None:
         v = self.versions()
@@ -56,8 +61,6 @@ class VersionedTable:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
         _WRITTEN_HERE.add(path)
-        (self.spark.createDataFrame([(version,)], "version string").coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/{_MARKERS}"))
         return path
 
     def read(self, schema: str | None = None) -> DataFrame:
@@ -83,9 +86,8 @@ class VersionedTable:
 
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder through the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    fs, jvm = _hadoop_fs(spark, path)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
 
 
 def count_rows(df: DataFrame) -> int:
