@@ -53,7 +53,7 @@ class BronzeTable:
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self._commits)
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits)
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
