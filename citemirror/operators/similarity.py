@@ -2,8 +2,11 @@
 
 1. Each abstract's words (lower case, maximal non-space runs) form a set of
    ``k``-word shingles, hashed to 64 bits.
-2. A MinHash signature of ``bands * rows`` values is computed with Spark's
-   higher-order array functions (no Python).
+2. A MinHash signature of ``bands * rows`` values: shingles are exploded to
+   one row each, hashed with ``bands * rows`` seeded 64-bit hashes in one
+   projection, and reduced with a ``min`` per hash grouped by document (a hash
+   aggregate with map-side partial minima, so a very long abstract is
+   combined within each task before the shuffle).
 3. Documents with identical signatures are grouped; one representative per
    group takes part in banding, which keeps exact copies from flooding the
    band buckets.
@@ -21,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citemirror.session import work_root
+
 SHINGLE_WORDS = 5
 MIN_WORDS = 20
 BANDS = 10
@@ -39,10 +44,12 @@ def shingles(ws: Column, k: int = SHINGLE_WORDS) -> Column:
         F.transform(F.sequence(F.lit(0), n - k), lambda i: F.array_join(F.slice(ws, i + 1, k), " "))))
 
 
-def minhash(hashes: Column, n: int) -> Column:
-    """MinHash signature of n values over an array of 64-bit shingle hashes."""
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                       lambda i: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, i))))
+def signatures(shingled: DataFrame, key: str, n: int) -> DataFrame:
+    """key, sig: MinHash signature (array of n longs) of each row's ``s`` shingle array."""
+    one = shingled.select(key, F.explode("s").alias("sh")).select(key, F.xxhash64("sh").alias("h"))
+    hashed = one.select(key, *[F.xxhash64("h", F.lit(i)).alias(f"m{i}") for i in range(n)])
+    mins = hashed.groupBy(key).agg(*[F.min(f"m{i}").alias(f"m{i}") for i in range(n)])
+    return mins.select(key, F.array(*[F.col(f"m{i}") for i in range(n)]).alias("sig"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -53,9 +60,12 @@ def jaccard(a: Column, b: Column) -> Column:
 def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.9,
                     min_words: int = MIN_WORDS, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """Pairs (key_a < key_b) with exact shingle Jaccard >= ``threshold``: source_a, source_b, similarity."""
+    work_root(docs.sparkSession)
     prepared = docs.select(F.col(key).alias("k"), words(F.col(text)).alias("w")).where(F.size("w") >= min_words)
-    hashed = prepared.select("k", F.transform(shingles(F.col("w")), lambda s: F.xxhash64(s)).alias("h"))
-    signed = hashed.select("k", minhash(F.col("h"), bands * rows).alias("sig"))
+    # Shingle sets feed both the signatures and the exact check, and signatures feed grouping and banding:
+    # each is materialised once instead of being recomputed in every branch of the plan.
+    sets = prepared.select("k", shingles(F.col("w")).alias("s")).checkpoint()
+    signed = signatures(sets, "k", bands * rows).checkpoint()
     grouped = signed.select("k", F.xxhash64(F.col("sig")).alias("group"), "sig")
     reps = grouped.groupBy("group").agg(F.min("k").alias("rep"), F.first("sig").alias("sig"))
     band_keys = reps.select("rep", F.posexplode(F.transform(
@@ -75,7 +85,6 @@ def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.9
               .select("a", "b"))
     pairs = across.unionByName(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
         .where(F.col("a") < F.col("b")).distinct()
-    sets = prepared.select("k", shingles(F.col("w")).alias("s"))
     scored = (pairs.join(sets.select(F.col("k").alias("a"), F.col("s").alias("sa")), "a")
               .join(sets.select(F.col("k").alias("b"), F.col("s").alias("sb")), "b")
               .select(F.col("a").alias("source_a"), F.col("b").alias("source_b"),

@@ -45,8 +45,11 @@ def approx_distinct_pmids_per_file(spark: SparkSession, data_dir: str) -> DataFr
 
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current citations whose abstracts are near copies (5-word shingle Jaccard >= 0.9)."""
-    current = Mirror.from_folder(spark, data_dir).current.where(F.col("abstract_text").isNotNull())
-    return similarity.near_duplicates(current, "source_id", "abstract_text")
+    work_root(spark)
+    # Signatures and exact verification both read the abstracts; materialise them once.
+    abstracts = (Mirror.from_folder(spark, data_dir).current.where(F.col("abstract_text").isNotNull())
+                 .select("source_id", "abstract_text").checkpoint())
+    return similarity.near_duplicates(abstracts, "source_id", "abstract_text")
 
 
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
