@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citemirror.session import work_root
+
+
 MAX_ROUNDS = 200
 
 
@@ -32,6 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``
     (undirected).  Nodes without edges are their own component.
     """
+    work_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("n")).distinct().select("n", F.col("n").alias("label")).checkpoint()

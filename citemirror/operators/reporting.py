@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citemirror.functions.ids import author_key, mesh_id, uuid5
 from citemirror.functions.variant import as_array, doc, text_of, vget
 from citemirror.operators.cdc import ORDER
-from citemirror.session import work_root
+from citemirror.session import materialize, work_root
 
 # The id of an author entry with no name parts ('||'), shared by all collective authors.
 EMPTY_AUTHOR_KEY = "||"
@@ -239,8 +239,8 @@ def running_sum(df: DataFrame, segment: list[str], order: list[str], value: str,
     are added from a table with one row per (segment, task).  No window ever
     holds a whole segment.
     """
-    parts = (df.repartitionByRange(partitions, *segment, *order)
-             .withColumn("_p", F.spark_partition_id()).checkpoint())
+    parts = materialize(df.repartitionByRange(partitions, *segment, *order)
+                        .withColumn("_p", F.spark_partition_id()))
     w = Window.partitionBy("_p", *segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = parts.withColumn("_local", F.sum(value).over(w))
     totals = parts.groupBy(*segment, "_p").agg(F.sum(value).alias("_t"))

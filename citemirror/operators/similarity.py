@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citemirror.session import work_root
+from citemirror.session import materialize, work_root
 
 SHINGLE_WORDS = 5
 MIN_WORDS = 20
@@ -64,8 +64,8 @@ def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.9
     prepared = docs.select(F.col(key).alias("k"), words(F.col(text)).alias("w")).where(F.size("w") >= min_words)
     # Shingle sets feed both the signatures and the exact check, and signatures feed grouping and banding:
     # each is materialised once instead of being recomputed in every branch of the plan.
-    sets = prepared.select("k", shingles(F.col("w")).alias("s")).checkpoint()
-    signed = signatures(sets, "k", bands * rows).checkpoint()
+    sets = materialize(prepared.select("k", shingles(F.col("w")).alias("s")))
+    signed = materialize(signatures(sets, "k", bands * rows))
     grouped = signed.select("k", F.xxhash64(F.col("sig")).alias("group"), "sig")
     reps = grouped.groupBy("group").agg(F.min("k").alias("rep"), F.first("sig").alias("sig"))
     band_keys = reps.select("rep", F.posexplode(F.transform(

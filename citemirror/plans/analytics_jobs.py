@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citemirror.functions.dates import publication_year
 from citemirror.operators import graph, indexing, marts, reporting, similarity, sketches, staging
 from citemirror.plans.inputs import Mirror
-from citemirror.session import work_root
+from citemirror.session import materialize, work_root
 
 
 def approx_distinct_authors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current citations whose abstracts are near copies (5-word shingle Jaccard >= 0.9)."""
     work_root(spark)
     # Signatures and exact verification both read the abstracts; materialise them once.
-    abstracts = (Mirror.from_folder(spark, data_dir).current.where(F.col("abstract_text").isNotNull())
-                 .select("source_id", "abstract_text").checkpoint())
+    abstracts = materialize(Mirror.from_folder(spark, data_dir).current.where(F.col("abstract_text").isNotNull())
+                            .select("source_id", "abstract_text"))
     return similarity.near_duplicates(abstracts, "source_id", "abstract_text")
 
 
@@ -64,7 +64,7 @@ def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _indexing_inputs(spark: SparkSession, data_dir: str):
     work_root(spark)
-    current = Mirror.from_folder(spark, data_dir).current.checkpoint()
+    current = materialize(Mirror.from_folder(spark, data_dir).current)
     labels = marts.mesh_mart(current).where(F.col("mesh_id").isNotNull()).select("source_id", "mesh_id").distinct()
     docs = current.select("source_id", "title", "abstract_text", indexing.held_out(F.col("source_id")).alias("test"))
     toks = indexing.doc_tokens(docs, "source_id", "title", "abstract_text")
@@ -93,8 +93,8 @@ def mesh_indexing_model(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 def mesh_indexing_evaluation(spark: SparkSession, data_dir: str, k: int = 5) -> dict[str, dict[str, float]]:
     """Held-out precision and recall of the model and of the most-frequent-headings baseline."""
     train_labels, test_labels, train_toks, test_toks = _indexing_inputs(spark, data_dir)
-    model = indexing.train(train_toks, train_labels, "source_id", "mesh_id")
-    sugg = indexing.suggest(model, test_toks, "source_id", "mesh_id", k)
+    model = materialize(indexing.train(train_toks, train_labels, "source_id", "mesh_id"))
+    sugg = materialize(indexing.suggest(model, test_toks, "source_id", "mesh_id", k))
     base = indexing.frequency_baseline(train_labels, test_labels.select("source_id"), "source_id", "mesh_id", k)
     return {"model": indexing.evaluate(sugg, test_labels, "source_id", "mesh_id"),
             "baseline": indexing.evaluate(base, test_labels, "source_id", "mesh_id")}

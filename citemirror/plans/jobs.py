@@ -19,7 +19,7 @@ from citemirror.functions.variant import as_array, doc, vget, with_document
 from citemirror.operators import cdc, marts, quality, staging
 from citemirror.operators import current as cur
 from citemirror.plans.inputs import Mirror
-from citemirror.session import new_run_folder, work_root
+from citemirror.session import materialize, new_run_folder, work_root
 from citemirror.sources.tables import VersionedTable
 
 KEY_COLS = ["file_name", "record_index", "ingestion_ts"]
@@ -395,7 +395,7 @@ def relations(m: Mirror) -> dict[str, DataFrame]:
     shared checkpoint folder instead of being rebuilt from bronze for each.
     """
     work_root(m.spark)
-    current = m.current.checkpoint()
+    current = materialize(m.current)
     return {
         "staging_baseline": staging.stage_upserts_thin(m.baseline_bronze, staging.BASELINE_FEED),
         "staging_updates": staging.thin_change_log(None, m.updates_bronze),
