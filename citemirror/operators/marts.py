@@ -23,9 +23,6 @@ from citemirror.functions.variant import as_array, doc, is_json_null, vget
 
 KNOWLEDGE_COLUMNS = ["source_id", "record_id", "title", "doi", "abstract_text", "publication_year",
                      "publication_date", "authors", "mesh_terms", "languages", "file_name", "ingestion_ts"]
-AUTHORS_COLUMNS = ["record_id", "source_id", "author_rank", "author_id", "last_name", "fore_name", "initials",
-                   "affiliation"]
-MESH_COLUMNS = ["record_id", "source_id", "mesh_id", "descriptor_name", "descriptor_ui", "qualifier_json"]
 DEFAULT_LANGUAGE = "eng"
 
 

@@ -48,7 +48,6 @@ UPSTREAM: dict[str, list[str]] = {
     "mesh": ["current_citations"],
 }
 
-REPORT_SCHEMA = "relation string, check_name string, target string, violations bigint"
 
 
 def not_null_counts(df: DataFrame, relation: str, columns: Sequence[str]) -> DataFrame:

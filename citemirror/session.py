@@ -8,7 +8,6 @@ private folder when the setting is absent.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,15 +66,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Compute ``df`` once, write it as Parquet in the shared folder, and read it back.
 

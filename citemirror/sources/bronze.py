@@ -99,10 +99,6 @@ class BronzeTable:
         """The largest loaded file name, or None for an empty table."""
         return self.load_state()[1]
 
-    def next_ingestion_ts(self) -> float:
-        """One load time per run, strictly above every earlier load of this table."""
-        return self.load_state()[2]
-
     def start_fresh_generation(self) -> str:
         """Hide every earlier row (a fresh snapshot load starts from an empty table)."""
         gen = f"{time.time_ns():020d}"
