@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 
 def doc(json_text: Column | str) -> Column:
-    """Parse JSON text into a variant; malformed text gives NULL."""
-    return F.try_parse_json(json_text)
+    """Parse JSON text into a variant.  Text that can't be parsed, or is too large, fails the job: it would be lost."""
+    return F.parse_json(json_text)
 
 
 def with_document(df: DataFrame, json_col: str = "raw_data", alias: str = "d") -> DataFrame:
@@ -26,7 +26,13 @@ def with_document(df: DataFrame, json_col: str = "raw_data", alias: str = "d") -
     a one-element generator: filters on it cannot move below a generator, and
     every later expression reads the single parsed value.
     """
-    return df.select("*", F.explode(F.array(doc(F.col(json_col)))).alias(alias))
+    text = F.col(json_col)
+    if "file_name" in df.columns:
+        lost = F.raise_error(F.concat(F.lit("a document can't be parsed; it came from file "), F.coalesce("file_name", F.lit("(unknown)"))))
+        parsed = F.when(text.isNotNull(), F.coalesce(F.try_parse_json(text), lost))
+    else:
+        parsed = doc(text)
+    return df.select("*", F.explode(F.array(parsed)).alias(alias))
 
 
 def vget(v: Column, path: str, type_: str = "variant") -> Column:

@@ -15,7 +15,6 @@ from citemirror.functions.dates import publication_date
 from citemirror.functions.ids import uuid5
 from citemirror.functions.variant import with_document
 from citemirror.operators.cdc import changes_since, high_watermark, latest_per_key, live_records, merge_winners
-from citemirror.operators.staging import thin_change_log
 
 CURRENT_COLUMNS = ["source_id", "record_id", "title", "doi", "abstract_text", "pub_year", "publication_date",
                    "authors", "mesh_terms", "languages", "raw_data", "file_name", "ingestion_ts"]
@@ -58,10 +57,6 @@ def build_current(changes: DataFrame, strict_dates: bool = False) -> DataFrame:
     return citation_rows(live_records(winners_of(changes)), strict_dates)
 
 
-def build_current_from_bronze(baseline: DataFrame | None, updates: DataFrame | None) -> DataFrame:
-    return build_current(thin_change_log(baseline, updates))
-
-
 def watermark_of(state: DataFrame) -> float:
     """The stored state's watermark as a number (taken before merging)."""
     return float(high_watermark(state).first()["max_ts"])

@@ -18,7 +18,7 @@ from citemirror.plans.inputs import Mirror, read_table, table_path
 from citemirror.plans.pipeline import MirrorStore, refresh_mirror, reload_baseline
 from citemirror.session import new_run_folder
 from citemirror.sources import feeds
-from citemirror.sources.ingest import file_verdicts, xml_records
+from citemirror.sources.ingest import file_name_of, file_verdicts, xml_records
 
 
 def _files(spark: SparkSession, data_dir: str, name: str = "feed_files") -> DataFrame:
@@ -48,7 +48,9 @@ def new_files_scan(spark: SparkSession, data_dir: str, base: str = "") -> DataFr
 
 
 def _records(spark: SparkSession, data_dir: str, with_details: bool = False) -> DataFrame:
-    return xml_records(_feed_files(spark, data_dir).select("file_name", "content"), with_details=with_details)
+    """Records of every delivered file, wherever it lies."""
+    files = _files(spark, data_dir).select(file_name_of(F.col("path")).alias("file_name"), "content")
+    return xml_records(files, with_details=with_details)
 
 
 def xml_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

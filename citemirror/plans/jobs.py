@@ -8,6 +8,7 @@ return what was written.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -277,17 +278,22 @@ def language_filter(spark: SparkSession, data_dir: str, language: str | None = m
     return marts.language_filter(Mirror.from_folder(spark, data_dir).current, language).select("source_id")
 
 
-def _publish_knowledge(spark: SparkSession, knowledge: DataFrame) -> tuple[VersionedTable, str]:
-    table = VersionedTable(spark, new_run_folder(spark, "knowledge"))
-    path = table.write(marts.year_layout(knowledge), partition_by=["publication_year"],
-                       sort_within=["publication_year"])
-    return table, path
+def _mart_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """The mart's table for this data folder: every run writes its next version to the same place."""
+    return VersionedTable(spark, f"{work_root(spark)}/marts/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}/{name}")
+
+
+def _publish_knowledge(spark: SparkSession, data_dir: str, knowledge: DataFrame) -> DataFrame:
+    path = _mart_table(spark, data_dir, "knowledge").write(
+        marts.year_layout(knowledge), partition_by=["publication_year"], sort_within=["publication_year"])
+    # A mart without rows has no files to tell its columns.
+    return spark.read.schema(knowledge.schema).parquet(path)
 
 
 def knowledge_mart(spark: SparkSession, data_dir: str, language: str | None = marts.DEFAULT_LANGUAGE) -> DataFrame:
     """Citations with an abstract in the language, written partitioned by publication year."""
-    _t, path = _publish_knowledge(spark, Mirror.from_folder(spark, data_dir).knowledge(language))
-    written = spark.read.parquet(path).select(*marts.KNOWLEDGE_COLUMNS)
+    written = _publish_knowledge(spark, data_dir, Mirror.from_folder(spark, data_dir).knowledge(language)).select(
+        *marts.KNOWLEDGE_COLUMNS)
     failing = [r for r in quality.run_checks({"knowledge": written}, ["knowledge"]) if r["violations"]]
     if failing:
         raise quality.QualityGateFailed(f"knowledge checks failed: {failing}")
@@ -296,18 +302,16 @@ def knowledge_mart(spark: SparkSession, data_dir: str, language: str | None = ma
 
 def year_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per year partition of the rewritten knowledge mart (NULL is the default partition)."""
-    _t, path = _publish_knowledge(spark, Mirror.from_folder(spark, data_dir).knowledge())
-    return spark.read.parquet(path).groupBy("publication_year").agg(F.count(F.lit(1)).alias("rows"))
+    return _publish_knowledge(spark, data_dir, Mirror.from_folder(spark, data_dir).knowledge()).groupBy("publication_year").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _publish_mart(spark: SparkSession, name: str, rows: DataFrame, fail_on_violation: bool) -> DataFrame:
+def _publish_mart(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, fail_on_violation: bool) -> DataFrame:
     """Write a mart as a new version, run its declared checks, and return the written rows.
 
     Violations raise when ``fail_on_violation``; otherwise they are logged and
     the rows are published as they are (nothing is dropped to pass a check).
     """
-    table = VersionedTable(spark, new_run_folder(spark, name))
-    written = spark.read.parquet(table.write(rows))
+    written = spark.read.parquet(_mart_table(spark, data_dir, name).write(rows))
     failing = [f"{r['check_name']}({r['target']})={r['violations']}"
                for r in quality.run_checks({name: written}, [name]) if r["violations"]]
     if failing and fail_on_violation:
@@ -319,7 +323,7 @@ def _publish_mart(spark: SparkSession, name: str, rows: DataFrame, fail_on_viola
 
 def authors_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author position of every current citation, published after its checks pass."""
-    return _publish_mart(spark, "authors", Mirror.from_folder(spark, data_dir).authors, fail_on_violation=True)
+    return _publish_mart(spark, data_dir, "authors", Mirror.from_folder(spark, data_dir).authors, fail_on_violation=True)
 
 
 def mesh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +332,7 @@ def mesh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     Headings listed twice or lacking both name and UI violate the declared
     checks; they are reported, never removed.
     """
-    return _publish_mart(spark, "mesh", Mirror.from_folder(spark, data_dir).mesh, fail_on_violation=False)
+    return _publish_mart(spark, data_dir, "mesh", Mirror.from_folder(spark, data_dir).mesh, fail_on_violation=False)
 
 
 def explode_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,12 +65,15 @@ def refresh_mirror(
     base: str = "",
     language: str | None = marts.DEFAULT_LANGUAGE,
     raise_on_failure: bool = True,
+    block_on_failure: bool = True,
 ) -> DataFrame:
     """Run one refresh of the mirror and return a report of its steps.
 
     ``files`` is a DataFrame of delivered files (path, length,
     modification_time, content) holding the ``baseline`` and ``updatefiles``
     folders under ``base``.  An unknown target or a dry run writes nothing.
+    With ``block_on_failure`` off, failed checks are reported and everything is
+    published all the same; citations without a PMID never reach the current state.
     """
     spark = store.spark
     steps: list[tuple] = []
@@ -97,7 +100,7 @@ def refresh_mirror(
     failing = _failing(upstream_report)
     steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
                "failed" if r["violations"] else "passed", None) for r in upstream_report]
-    if failing:
+    if failing and block_on_failure:
         steps.append(("publish", "current_citations", 0, "blocked", ", ".join(failing)))
         return _finish(spark, steps, raise_on_failure, failing)
 
@@ -107,7 +110,8 @@ def refresh_mirror(
         mode = "full"
     else:
         stored = table.read()
-        new_state = cur.refresh(stored, staging.thin_change_log(None, updates_bronze), cur.watermark_of(stored))
+        # New changes of both feeds: a resumed baseline load adds citations too.
+        new_state = cur.refresh(stored, rels["change_log"], cur.watermark_of(stored))
         mode = "incremental"
     path = table.write(new_state.select(*cur.CURRENT_COLUMNS))
     current = spark.read.parquet(path)
@@ -117,7 +121,7 @@ def refresh_mirror(
     failing = _failing(cur_report)
     steps.append(("publish", "current_citations", current.count(), "ok" if not failing else "failed", mode))
     table.remove_superseded()
-    if failing:
+    if failing and block_on_failure:
         steps.append(("publish", "marts", 0, "blocked", ", ".join(failing)))
         return _finish(spark, steps, raise_on_failure, failing)
 
@@ -133,14 +137,14 @@ def refresh_mirror(
             p = t.write(marts.year_layout(df), partition_by=["publication_year"], sort_within=["publication_year"])
         else:
             p = t.write(df)
-        written = spark.read.parquet(p)
+        written = spark.read.schema(df.schema).parquet(p)  # a mart without rows has no files to tell its columns
         rep = quality.run_checks({name: written}, (name,))
         mart_failures += _failing(rep)
         steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
                    "failed" if r["violations"] else "passed", None) for r in rep]
         steps.append(("publish", name, written.count(), "ok" if not _failing(rep) else "failed", None))
         t.remove_superseded()
-    return _finish(spark, steps, raise_on_failure, mart_failures)
+    return _finish(spark, steps, raise_on_failure and block_on_failure, mart_failures)
 
 
 def _finish(spark: SparkSession, steps: list[tuple], raise_on_failure: bool, failing: list[str]) -> DataFrame:

@@ -30,7 +30,7 @@ VERDICT_SCHEMA = "file_name string, verdict string, records bigint, reason strin
 _BATCH_ROWS = 1024
 _BATCH_CHARS = 32 << 20
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 class FeedFileRejected(RuntimeError):
@@ -40,7 +40,7 @@ class FeedFileRejected(RuntimeError):
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, wherever the driver runs from."""
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     buf = io.BytesIO()
@@ -54,7 +54,7 @@ def ship_package(spark: SparkSession) -> None:
     with os.fdopen(fd, "wb") as fh:
         fh.write(buf.getvalue())
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def file_name_of(path: Column) -> Column:

@@ -83,6 +83,12 @@ class VersionedTable:
         return removed
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, on any file system Spark reads, is a folder."""
+    fs, jvm = _hadoop_fs(spark, path)
+    return fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(path)).isDirectory()
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder through the Hadoop file system that holds it."""
     fs, jvm = _hadoop_fs(spark, path)

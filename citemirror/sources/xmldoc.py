@@ -16,7 +16,7 @@ nested document:
   dropped; CDATA is literal text; comments are dropped.
 
 Input that is not well-formed, declares entities, holds a text node over
-``MAX_TEXT_CHARS`` or nests deeper than ``MAX_DEPTH`` is rejected with
+``MAX_TEXT_BYTES`` or nests deeper than ``MAX_DEPTH`` is rejected with
 ``XmlRejected``.
 """
 
@@ -41,7 +41,7 @@ FORCE_LIST = frozenset({
 # Free-text fields whose inline markup is dropped, keeping its text.
 FLATTEN_TAGS = frozenset({"ArticleTitle", "AbstractText", "VernacularTitle", "Affiliation"})
 
-MAX_TEXT_CHARS = 10_000_000
+MAX_TEXT_BYTES = 10_000_000
 MAX_DEPTH = 512
 CHUNK_BYTES = 1 << 20
 GZIP_MAGIC = b"\x1f\x8b"
@@ -116,7 +116,7 @@ class _RecordReader:
         self.force_list = force_list
         self.flatten_tags = flatten_tags
         self.depth = 0
-        self.run_chars = 0
+        self.run_bytes = 0
         self.stack: list[_Frame] = []
         self.flatten_depth = 0
         self.names: set[str] = set()
@@ -129,7 +129,7 @@ class _RecordReader:
 
     def start(self, name: str, attrs: list[str]) -> None:
         self.depth += 1
-        self.run_chars = 0
+        self.run_bytes = 0
         self.seen_root = True
         if self.depth > MAX_DEPTH:
             raise XmlRejected(f"nesting deeper than {MAX_DEPTH} elements")
@@ -155,15 +155,15 @@ class _RecordReader:
             self.flatten_depth = 1
 
     def chars(self, data: str) -> None:
-        self.run_chars += len(data)
-        if self.run_chars > MAX_TEXT_CHARS:
-            raise XmlRejected(f"text node longer than {MAX_TEXT_CHARS} characters")
+        self.run_bytes += len(data) if data.isascii() else len(data.encode())
+        if self.run_bytes > MAX_TEXT_BYTES:
+            raise XmlRejected(f"text node longer than {MAX_TEXT_BYTES} bytes")
         if self.stack:
             self.stack[-1].text.append(data)
 
     def end(self, name: str) -> None:
         self.depth -= 1
-        self.run_chars = 0
+        self.run_bytes = 0
         if self.flatten_depth > 1:
             self.flatten_depth -= 1
             return
@@ -211,6 +211,11 @@ def _reject_entities(*_args) -> None:
     raise XmlRejected("entity declarations are not accepted")
 
 
+def _reject_unresolved(name: str, is_parameter: bool) -> None:
+    if not is_parameter:
+        raise XmlRejected(f"entity &{name}; is not declared in the file, its text would be lost")
+
+
 def iter_records(
     content: bytes,
     record_tags: dict[str, str] | None = None,
@@ -230,6 +235,7 @@ def iter_records(
     parser.EndElementHandler = reader.end
     parser.CharacterDataHandler = reader.chars
     parser.EntityDeclHandler = _reject_entities
+    parser.SkippedEntityHandler = _reject_unresolved
     parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
     parser.ordered_attributes = True
     seen_bytes = False

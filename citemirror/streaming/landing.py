@@ -25,7 +25,7 @@ from citemirror.operators import staging
 from citemirror.sources import feeds
 from citemirror.sources.bronze import BronzeTable
 from citemirror.sources.ingest import file_name_of, ship_package, xml_records
-from citemirror.sources.tables import VersionedTable
+from citemirror.sources.tables import VersionedTable, is_folder
 
 FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,9 +42,11 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivered_files(spark: SparkSession, folder: str, table: str = "feed_files") -> DataFrame:
-    """A stream over a table of delivered files stored as ``<folder>/<table>.parquet``."""
-    return (spark.readStream.schema(FILES_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFileAge", MAX_FILE_AGE).parquet(folder))
+    """A stream over a table of delivered files stored as ``<folder>/<table>.parquet``, one file or a folder of parts."""
+    files, path = spark.readStream.schema(FILES_SCHEMA).option("maxFileAge", MAX_FILE_AGE), f"{folder}/{table}.parquet"
+    if is_folder(spark, path):
+        return files.parquet(path)
+    return files.option("pathGlobFilter", f"{table}.parquet").parquet(folder)  # a stream can't start from a single file
 
 
 def in_feed(files: DataFrame, base: str = "", feed: str = feeds.UPDATES, relative: bool = True) -> DataFrame:
@@ -92,15 +94,21 @@ class RefreshingIngest(BronzeIngest):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> str | None:
         added = super().__call__(batch, batch_id)
-        refresh_current(self.current, self.bronze)
+        # A replayed micro-batch is in bronze already, but its refresh may be missing; applying it again changes nothing.
+        key = f"{self.stream_name}:{batch_id}"
+        loaded = added or next(r["batch"] for r in self.bronze.load_state()[0] if r["load_key"] == key)
+        apply_changes(self.current, feeds.bronze_batch(batch.sparkSession, self.bronze, loaded))
         return added
 
 
-def refresh_current(current: VersionedTable, updates: BronzeTable) -> str:
-    """Apply update changes newer than the stored watermark and write the next version."""
-    stored = current.read()
-    w = cur.watermark_of(stored)
-    new_state = cur.refresh(stored, staging.thin_change_log(None, updates.read()), w)
+def apply_changes(current: VersionedTable, records: DataFrame) -> str:
+    """Apply the changes in newly loaded update records to the current state and write the next version.
+
+    Only these records count.  Reading on from the state's newest load time
+    instead would apply older changes again after a delete had removed the
+    newest row.
+    """
+    new_state = cur.refresh(current.read(), staging.thin_change_log(None, records), watermark=-1.0)
     path = current.write(new_state.select(*cur.CURRENT_COLUMNS))
     current.remove_superseded()
     return path
