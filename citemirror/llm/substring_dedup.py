@@ -34,12 +34,14 @@ ANCHOR = WINDOW - PERIOD + 1
 BLOCK_ROWS = 2_000_000
 """Candidate rows that a task settles among themselves before they are exchanged."""
 
-_ROWS = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("known", pa.bool_())])
-_ROWS_DDL = "key long, doc long, at int, known boolean"
+# more: -1 while only the exchange can tell whether the place is shared; else it is, with those up to ``more`` words on.
+# What changes from row to row (upper bytes of the key, lower ones of the place) is adjacent, so that shuffles compress well.
+_ROWS = pa.schema([("key", pa.int64()), ("at", pa.int32()), ("more", pa.int32()), ("doc", pa.int64())])
+_ROWS_DDL = "key long, at int, more int, doc long"
 
 
 def _settled(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], later_only: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of one block, those marked ``known`` that the block itself shows to be shared.
+    """Rows of one block; places that the block itself shows to be shared are known and sent as runs.
 
     Per key the row of the smallest document stays open, as do its repeats
     within that document.  The others are known; with ``later_only`` the first
@@ -61,10 +63,23 @@ def _settled(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], later_only:
         again = shared[group] & ~known
         key, doc, at, known = (np.concatenate(x) for x in (
             (key, key[again]), (doc, doc[again]), (at, at[again]), (known, np.ones(int(again.sum()), bool))))
+    key, doc, at, more = (np.concatenate(x) for x in zip((key[~known], doc[~known], at[~known], np.full(int((~known).sum()), -1)),
+                                                         _runs(doc[known], at[known], every_place=later_only)))
+    order = np.lexsort((at, doc))  # neighbours then differ little, which compresses well
     for i in range(0, len(key), 100_000):
-        s = slice(i, i + 100_000)
-        yield pa.RecordBatch.from_arrays([pa.array(key[s].view(np.int64)), pa.array(doc[s]), pa.array(at[s]),
-                                          pa.array(known[s])], schema=_ROWS)
+        s = order[i:i + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(key[s].view(np.int64)), pa.array(at[s].astype(np.int32)),
+                                          pa.array(more[s].astype(np.int32)), pa.array(doc[s])], schema=_ROWS)
+
+
+def _runs(doc: np.ndarray, at: np.ndarray, every_place: bool) -> tuple[np.ndarray, ...]:
+    """key 0, document, first place and words to the last place of runs of places, or of cover positions, in a row."""
+    order = np.lexsort((at, doc))
+    doc, at = doc[order], at[order]
+    rank = at if every_place else at // PERIOD * len(COVER) + np.searchsorted(COVER, at % PERIOD)
+    start = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (np.diff(rank) > 1)][:len(doc)])
+    last = np.r_[start[1:], len(doc)][:len(start)] - 1
+    return np.zeros(len(start), np.uint64), doc[start], at[start], at[last] - at[start]
 
 
 def _blocks(found: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], later_only: bool) -> Iterator[pa.RecordBatch]:
@@ -85,7 +100,8 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs = np.array(part.column("doc").to_pylist(), np.int64)
             hashes, counts = word_hashes(split_words(as_bytes(part, "text")))
             place, of = positions(counts), np.repeat(np.arange(len(counts)), counts)
-            keys = window_hashes(hashes, ANCHOR)
+            # 48 bits do for candidates: a chance match costs a comparison of full windows, nothing else.
+            keys = window_hashes(hashes, ANCHOR) & ~np.uint64(0xFFFF)
             n = len(keys)
             keep = np.isin(place[:n] % PERIOD, COVER) & (place[:n] + ANCHOR <= counts[of[:n]])
             # A document of fewer than WINDOW words has no window to lose or to lend.
@@ -99,16 +115,17 @@ def _shared_rows(batches: Iterable[pa.RecordBatch], later_only: bool) -> Iterato
     """From rows sorted by key and document: those whose key occurs in another document, or in a smaller one."""
     last_key, first_doc, held = None, None, []
 
-    def out(doc, at):
-        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(at, pa.int32())], ["doc", "at"])
+    def out(doc, at, more=0):
+        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array((at.astype(np.int64) << 32) + more)], ["doc", "run"])
 
     for batch in batches:
         if not len(batch):
             continue
         key, doc, at = (batch.column(c).to_numpy() for c in ("key", "doc", "at"))
-        known = batch.column("known").to_numpy(zero_copy_only=False)
+        more = batch.column("more").to_numpy()
+        known = more >= 0
         if known.any():
-            yield out(doc[known], at[known])
+            yield out(doc[known], at[known], more[known])
             key, doc, at = key[~known], doc[~known], at[~known]
             if not len(key):
                 continue
@@ -135,10 +152,14 @@ def _shared_rows(batches: Iterable[pa.RecordBatch], later_only: bool) -> Iterato
 
 
 def _exchange(rows: DataFrame, later_only: bool) -> DataFrame:
-    """doc, at: rows whose key is shared.  Open rows meet by key; known ones are dealt out by document."""
-    met = (rows.repartition(F.when(F.col("known"), F.xxhash64("doc", "at")).otherwise(F.col("key")))
-           .sortWithinPartitions("known", "key", "doc"))
-    return met.mapInArrow(lambda it: _shared_rows(it, later_only), "doc long, at int")
+    """doc, run (first place and words to the last one, 32 bits each): places whose key is shared.
+
+    Open rows meet by key; known ones, which need no partner, are dealt out evenly.
+    """
+    known = F.col("more") >= 0
+    met = (rows.repartition(F.when(known, F.xxhash64("doc", "at")).otherwise(F.col("key")))
+           .sortWithinPartitions(known, "key", "doc"))
+    return met.mapInArrow(lambda it: _shared_rows(it, later_only), "doc long, run long")
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,14 +171,13 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, counts = word_hashes(split_words(as_bytes(part, "text")))
             if not len(hashes):
                 continue
-            first = np.cumsum(counts) - counts
-            lists = part.column("places")
-            anchors = lists.flatten().to_numpy() + np.repeat(first, np.diff(lists.offsets.to_numpy()))
-            near = np.zeros(len(hashes) + 1, np.int64)  # +1 where a reach of PERIOD starts begins, -1 after it
             place, of = positions(counts), np.repeat(np.arange(len(counts)), counts)
-            anchors = np.unique(anchors[anchors < len(hashes)])
-            np.add.at(near, anchors - np.minimum(place[anchors], PERIOD - 1), 1)
-            np.add.at(near, anchors + 1, -1)
+            lists = part.column("places")
+            runs, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(counts)), np.diff(lists.offsets.to_numpy()))
+            begin, end = np.cumsum(counts)[owner] - counts[owner], np.cumsum(counts)[owner]
+            near = np.zeros(len(hashes) + 1, np.int64)  # a window holds an anchor that starts up to PERIOD - 1 words later
+            np.add.at(near, np.clip(begin + (runs >> 32) - (PERIOD - 1), begin, end), 1)
+            np.add.at(near, np.clip(begin + (runs >> 32) + (runs & 0xFFFFFFFF) + 1, begin, end), -1)
             keys = window_hashes(hashes, WINDOW)
             n = len(keys)
             keep = (np.cumsum(near)[:n] > 0) & (place[:n] + WINDOW <= counts[of[:n]])
@@ -174,10 +194,9 @@ def _strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["n_words"].append(len(words))
             if places:
                 edge = np.zeros(len(words) + WINDOW + 1, np.int64)
-                at = np.unique(np.array(places))
-                at = at[at < len(words)]
-                edge[at] += 1
-                edge[at + WINDOW] -= 1
+                runs = np.array(places)
+                np.add.at(edge, np.minimum(runs >> 32, len(words)), 1)
+                np.add.at(edge, np.minimum((runs >> 32) + (runs & 0xFFFFFFFF) + WINDOW, len(words)), -1)
                 words = [w for w, covered in zip(words, np.cumsum(edge).tolist()) if not covered]
             out["n_removed"].append(out["n_words"][-1] - len(words))
             out["kept_text"].append(b" ".join(words))
@@ -200,7 +219,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    per_doc = lambda found: found.groupBy("doc").agg(F.collect_set("at").alias("places"))
+    per_doc = lambda found: found.groupBy("doc").agg(F.collect_set("run").alias("places"))
     anchors = docs.where(F.col("doc").isNotNull()).mapInArrow(_anchors, _ROWS_DDL)
     near = docs.join(per_doc(_exchange(anchors, later_only=False)), "doc", "left")
     repeated = _exchange(near.mapInArrow(_windows, _ROWS_DDL), later_only=True)
