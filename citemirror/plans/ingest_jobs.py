@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from citemirror.functions.hashing import content_hash as hash_of
 from citemirror.plans.inputs import Mirror, read_table, table_path
-from citemirror.plans.pipeline import MirrorStore, refresh_mirror, reload_baseline
+from citemirror.plans.pipeline import MirrorStore, refresh_mirror, relation_summary, reload_baseline
 from citemirror.session import new_run_folder
 from citemirror.sources import feeds
 from citemirror.sources.ingest import file_name_of, file_verdicts, xml_records
@@ -96,7 +96,8 @@ def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("file_name", "record_index", "ingestion_ts", hash_of(F.col("raw_data")).alias("content_hash"))
 
 
-def _store(spark: SparkSession, data_dir: str) -> MirrorStore:
+def seeded_store(spark: SparkSession, data_dir: str) -> MirrorStore:
+    """A new mirror in the session's work folder that starts from the folder's bronze tables."""
     return MirrorStore(spark, new_run_folder(spark, "mirror"),
                        baseline_seed=(table_path(data_dir, "baseline_records"),),
                        updates_seed=(table_path(data_dir, "update_records"),))
@@ -104,23 +105,33 @@ def _store(spark: SparkSession, data_dir: str) -> MirrorStore:
 
 def load_baseline_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a baseline load adds to baseline bronze (resuming after the loaded files)."""
-    store = _store(spark, data_dir)
+    store = seeded_store(spark, data_dir)
     return feeds.load_feed(store.baseline, _files(spark, data_dir), "", feeds.BASELINE)
 
 
 def load_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows an update load adds: files named after the last loaded update file only."""
-    store = _store(spark, data_dir)
+    store = seeded_store(spark, data_dir)
     return feeds.load_feed(store.updates, _files(spark, data_dir), "", feeds.UPDATES)
 
 
 def reload_baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state rebuilt after replacing baseline bronze with the new yearly snapshot."""
-    store = _store(spark, data_dir)
+    store = seeded_store(spark, data_dir)
     return reload_baseline(store, _files(spark, data_dir))
 
 
-def refresh_mirror_job(spark: SparkSession, data_dir: str, target: str = "all", dry_run: bool = False) -> DataFrame:
-    """End-to-end refresh (loads, current state, marts, checks) as a report of steps."""
-    store = _store(spark, data_dir)
-    return refresh_mirror(store, _files(spark, data_dir), target=target, dry_run=dry_run, raise_on_failure=False)
\ No newline at end of file
+def refresh_mirror_job(spark: SparkSession, data_dir: str, target: str = "all", dry_run: bool = False,
+                       on_failed_check: str = "report") -> DataFrame:
+    """End-to-end refresh (loads, current state, marts, checks): rows and failed checks of every relation.
+
+    With ``on_failed_check`` 'report' everything is published whatever the
+    checks say; with 'stop' the run fails and publishes nothing built from a
+    table that failed one.
+    """
+    if on_failed_check not in ("report", "stop"):
+        raise ValueError(f"on_failed_check must be 'report' or 'stop', not {on_failed_check!r}")
+    stop = on_failed_check == "stop"
+    store = seeded_store(spark, data_dir)
+    return relation_summary(refresh_mirror(store, _files(spark, data_dir), target=target, dry_run=dry_run,
+                                           raise_on_failure=stop, block_on_failure=stop))

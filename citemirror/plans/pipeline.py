@@ -19,11 +19,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citemirror.operators import current as cur
-from citemirror.operators import marts, quality, staging
+from citemirror.operators import history, marts, quality, staging
+from citemirror.operators.cdc import live_records, merge_winners
+from citemirror.session import materialize
 from citemirror.sources.bronze import BronzeTable
-from citemirror.sources.feeds import BASELINE, UPDATES, load_feed
+from citemirror.sources.feeds import BASELINE, UPDATES, load_feed, load_late_files
 from citemirror.sources.tables import VersionedTable
 
 TARGETS = ("baseline", "updates", "all")
@@ -98,6 +101,10 @@ def refresh_mirror(
     }
     upstream_report = quality.run_checks(rels, ("staging_baseline", "staging_updates", "change_log"))
     failing = _failing(upstream_report)
+    staged = {r["feed"]: r["count"] for r in rels["change_log"].groupBy("feed").count().collect()}
+    steps += [("stage", "staging_baseline", staged.get(staging.BASELINE_FEED, 0), "ok", None),
+              ("stage", "staging_updates", staged.get(staging.UPDATES_FEED, 0), "ok", None),
+              ("stage", "change_log", sum(staged.values()), "ok", None)]
     steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
                "failed" if r["violations"] else "passed", None) for r in upstream_report]
     if failing and block_on_failure:
@@ -153,6 +160,43 @@ def _finish(spark: SparkSession, steps: list[tuple], raise_on_failure: bool, fai
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 
+def relation_summary(steps: DataFrame) -> DataFrame:
+    """relation, rows, failed_checks from the report of a refresh; no rows when it built nothing."""
+    check = F.col("step") == "check"
+    relation = F.when(check, F.substring_index("target", ".", 1)).otherwise(F.col("target"))
+    return (steps.where(F.col("step").isin("stage", "check", "publish")).groupBy(relation.alias("relation"))
+            .agg(F.max(F.when(~check, F.col("rows"))).alias("rows"),
+                 F.count_if(check & (F.col("status") == "failed")).alias("failed_checks")))
+
+
+def erase_removed(store: MirrorStore) -> None:
+    """Take the records of citations whose latest change is a delete out of both bronze tables.
+
+    Delete records stay, so rebuilds give the same current state, and a run
+    that stops between the two tables is completed by the next one.
+    """
+    baseline, updates = store.baseline.read(), store.updates.read()
+    removed = materialize(history.removed_citations(staging.thin_change_log(baseline, updates)), "removed")
+    store.baseline.replace(history.without_citations(baseline, removed))
+    store.updates.replace(history.without_citations(updates, removed))
+
+
+def backfill_late(store: MirrorStore, files: DataFrame, base: str = "") -> DataFrame:
+    """Load update files that arrived late and repair the current state: source_id, action, file_name of each change.
+
+    A late change counts only where no file with a higher name has changed the
+    same PMID.  Running it again finds nothing left to load.
+    """
+    earlier = staging.thin_change_log(store.baseline.read(), store.updates.read())
+    added = load_late_files(store.updates, files, base, UPDATES)
+    won = materialize(history.late_winners(staging.thin_change_log(None, added), earlier), "late")
+    state = store.current.read() if store.current.latest_path() else cur.build_current(earlier)
+    repaired = merge_winners(state.select(*cur.CURRENT_COLUMNS), won, cur.citation_rows(live_records(won)))
+    store.current.write(repaired)
+    store.current.remove_superseded()
+    return won.where(F.col("action").isNotNull()).select(F.col("pmid").alias("source_id"), "action", "file_name")
+
+
 def reload_baseline(store: MirrorStore, files: DataFrame, base: str = "") -> DataFrame:
     """Replace baseline bronze with a new yearly snapshot and rebuild the current state fully.
 

@@ -267,3 +267,15 @@ FROM (SELECT a.author_id, a.affiliation, a.source_id,
       FROM authors_mart a JOIN current_citations c USING (source_id)
       WHERE a.affiliation IS NOT NULL GROUP BY 1, 2, 3)
 GROUP BY author_id, affiliation"""
+
+DOI_OWNER_CHANGES = CHANGE_LOG_SQL.replace(
+    "FROM update_records", "FROM (FROM update_records UNION ALL BY NAME FROM correction_records)") + """,
+owners AS (
+  SELECT doi, file_name, pmid FROM change_log WHERE operation = 'upsert' AND pmid IS NOT NULL AND doi IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY doi, file_name ORDER BY ingestion_ts DESC, record_index DESC, pmid DESC) = 1
+),
+chain AS (
+  SELECT *, lag(file_name) OVER w AS previous_file, lag(pmid) OVER w AS previous_pmid
+  FROM owners WINDOW w AS (PARTITION BY doi ORDER BY file_name)
+)
+SELECT doi, file_name, pmid, previous_file, previous_pmid FROM chain WHERE pmid <> previous_pmid"""

@@ -24,12 +24,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citemirror.sources.tables import delete_folder
+
 BRONZE_COLUMNS = ["file_name", "record_index", "ingestion_ts", "raw_data"]
 _COMMIT_SCHEMA = (
-    "generation string, batch string, load_key string, kind string, ingestion_ts double, files bigint, rows bigint"
+    "generation string, batch string, load_key string, kind string, ingestion_ts double, files bigint, rows bigint, "
+    "cursor string"
 )
 
 
+_WRITTEN_HERE: set[str] = set()
+
+
+def _next_generation() -> str:
+    return f"{time.time_ns():020d}"
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """A bronze-shaped Parquet table (file_name, record_index, ingestion_ts, raw_data)."""
     return spark.read.parquet(path).select(*BRONZE_COLUMNS)
@@ -60,7 +70,7 @@ class BronzeTable:
             raise
 
     def _commit_rows(self) -> list:
-        return self.commits().select("generation", "batch", "load_key", "kind", "ingestion_ts").collect()
+        return self.commits().select("generation", "batch", "load_key", "kind", "ingestion_ts", "cursor").collect()
 
     @staticmethod
     def _visible(rows) -> tuple[str | None, list[str]]:
@@ -91,6 +101,8 @@ class BronzeTable:
         """Commit rows, the name cursor (largest loaded file name) and the next load time, in one pass."""
         rows = self._commit_rows()
         cursor, latest = self.read(rows).agg(F.max("file_name"), F.max("ingestion_ts")).first()
+        generation = self._visible(rows)[0]
+        cursor = max([x for x in (cursor, *(r["cursor"] for r in rows if r["generation"] == generation)) if x], default=None)
         committed = [r["ingestion_ts"] for r in rows if r["ingestion_ts"] is not None]
         floor = max([x for x in (latest, *committed) if x is not None] + [0.0])
         return rows, cursor, max(time.time(), floor + 1e-3)
@@ -99,37 +111,50 @@ class BronzeTable:
         """The largest loaded file name, or None for an empty table."""
         return self.load_state()[1]
 
-    def start_fresh_generation(self) -> str:
-        """Hide every earlier row (a fresh snapshot load starts from an empty table)."""
-        gen = f"{time.time_ns():020d}"
-        self._commit(gen, f"reset-{gen}", None, "reset", None, 0, 0)
-        return gen
-
     def append(self, records: DataFrame, ingestion_ts: float, load_key: str | None = None,
-               commit_rows: list | None = None) -> str | None:
+               commit_rows: list | None = None, fresh: bool = False) -> str | None:
         """Write a load's rows to a new batch folder and commit it.
 
         ``records`` has file_name, record_index and raw_data; every row gets
         ``ingestion_ts``.  A ``load_key`` (such as a stream's batch id) that is
         already committed is skipped, so a replayed micro-batch adds nothing.
+        With ``fresh`` the same commit that shows the new rows hides all earlier
+        ones, so a load that fails leaves the table as it was.
         Returns the batch id, or None when skipped.
         """
         rows = self._commit_rows() if commit_rows is None else commit_rows
         if load_key is not None and any(r["load_key"] == load_key for r in rows):
             return None
-        batch = f"{int(ingestion_ts * 1e6):020d}-{uuid.uuid4().hex[:8]}"
         data = records.select("file_name", "record_index", F.lit(float(ingestion_ts)).alias("ingestion_ts"), "raw_data")
+        generation = _next_generation() if fresh else self._visible(rows)[0] or ""
+        return self._write(data, generation, load_key, float(ingestion_ts))
+
+    def replace(self, records: DataFrame) -> None:
+        """Make ``records`` (all bronze columns) the whole table; the name cursor stays where it was.
+
+        One commit switches readers over, so an interrupted run loses nothing.
+        Earlier batches that this process wrote are then deleted; seed tables
+        and batches of other runs are left to whoever owns them.
+        """
+        rows, cursor, ts = self.load_state()
+        self._write(records.select(*BRONZE_COLUMNS), _next_generation(), None, ts, cursor)
+        for path in {f"{self._data}/batch={r['batch']}" for r in rows} & _WRITTEN_HERE:
+            delete_folder(self.spark, path)
+            _WRITTEN_HERE.discard(path)
+
+    def _write(self, data: DataFrame, generation: str, load_key: str | None, ts: float, cursor: str | None = None) -> str:
+        batch = f"{int(ts * 1e6):020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._data}/batch={batch}"
         data.write.mode("errorifexists").parquet(path)
+        _WRITTEN_HERE.add(path)
         written = self.spark.read.parquet(path).agg(F.count(F.lit(1)), F.countDistinct("file_name")).first()
-        generation = self._visible(rows)[0] or ""
-        self._commit(generation, batch, load_key, "append", float(ingestion_ts), written[1], written[0])
+        self._commit(generation, batch, load_key, "append", ts, written[1], written[0], cursor)
         return batch
 
     def committed(self, load_key: str) -> bool:
         return any(r["load_key"] == load_key for r in self._commit_rows())
 
     def _commit(self, generation: str, batch: str, load_key: str | None, kind: str, ts: float | None,
-                files: int, rows: int) -> None:
-        row = [(generation, batch, load_key, kind, ts, int(files), int(rows))]
+                files: int, rows: int, cursor: str | None) -> None:
+        row = [(generation, batch, load_key, kind, ts, int(files), int(rows), cursor)]
         self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits)
