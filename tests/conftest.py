@@ -65,7 +65,7 @@ def normalize_rows(columns, rows) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=("baseline_records", "update_records")):
+def duckdb_rows(data_dir: str, sql: str, tables=("baseline_records", "update_records", "correction_records")):
     import duckdb
 
     con = duckdb.connect()

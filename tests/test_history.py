@@ -64,8 +64,7 @@ def test_open_versions_are_the_current_citations(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_doi_owner_changes_match_reference_sql(spark, data_root, folder):
     got = history_jobs.doi_conflicts_over_time(spark, f"{data_root}/{folder}")
-    columns, rows = duckdb_rows(f"{data_root}/{folder}", reference_sql.DOI_OWNER_CHANGES,
-                                ("baseline_records", "update_records", "correction_records"))
+    columns, rows = duckdb_rows(f"{data_root}/{folder}", reference_sql.DOI_OWNER_CHANGES)
     assert got.columns == columns
     assert normalize_rows(columns, got.collect()) == normalize_rows(columns, rows) != []
 
