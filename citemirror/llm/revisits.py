@@ -50,10 +50,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A response of the same second is not earlier.  Of several in one second the
     largest record id counts.  Revisits without URL or time are ``missing``;
     responses without them, without id or without body resolve nothing.  Repeated
-    revisits are each returned.  Other columns are ignored.
+    revisits are each returned.  Of header names that differ only in case the
+    first in sort order (capitals first) counts.  Other columns are ignored.
     """
-    lowered = F.map_from_entries(F.array_distinct(F.transform(F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))),
-                                 lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+    headers = F.transform(F.array_sort(F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>")))),
+                          lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    lowered = F.map_from_entries(F.filter(headers, lambda e, i: F.array_position(headers["key"], e["key"]) == i + 1))
     records = records.select("record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "kind", lowered.alias("headers"), "body")
     at = F.unix_timestamp("captured_at")
     full = records.where((F.col("kind") == "response") & F.col("body").isNotNull() & F.col("record_id").isNotNull()

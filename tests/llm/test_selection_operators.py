@@ -91,7 +91,7 @@ def test_revisits(spark):
     rows = [
         (1, "http://www.Example.com/a/?b=2&a=1#x", t(0), "response", tag("v1", Server="s", Expires="old"), "one"),
         (2, "https://example.com/a?a=1&b=2", t(30), "response", tag('W/"v2"'), "two"),
-        (3, "https://m.example.com/a?a=1&b=2&utm_source=q", t(20), "revisit", tag("v1", Expires="new", Server="no"), None),
+        (3, "https://m.example.com/a?a=1&b=2&utm_source=q", t(20), "revisit", tag("v1", Expires="new", Server="no", etag="v0"), None),
         (4, "example.com:443/a?a=1&b=2", t(31), "revisit", tag('"v2"'), None),
         (5, "http://example.com/a?a=1&b=2", t(31), "revisit", tag("v9"), None),
         (6, "http://example.com/a?a=1&b=2", t(0), "revisit", tag("v1"), None),
