@@ -47,27 +47,32 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     here = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = here.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     # above: the ancestor 2^k steps up; depth and total cover the steps below it.  A lost parent makes a root.
-    state = materialize(here.join(known, ["tree_id", "parent_id"], "left").select(
+    # Messages that have reached their root are settled; only the others are joined again.
+    moved = materialize(here.join(known, ["tree_id", "parent_id"], "left").select(
         "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("above"), F.lit(1).alias("depth"),
         F.col("score").alias("total")), "replies")
-    jumps, reach, count = [], 1, state.count()
-    while reach <= count and state.where(F.col("above").isNotNull()).limit(1).count():
-        jumps.append(state.where(F.col("above").isNotNull()).select("tree_id", "message_id", "above"))
-        up = state.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"),
-                          F.col("depth").alias("more"), F.col("total").alias("add"))
-        state = materialize(state.join(up, ["tree_id", "above"], "left").select(
-            "tree_id", "message_id", F.col("next").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("add", F.lit(0.0))).alias("total")), "replies")
+    settled, climbing = moved.where(F.col("above").isNull()), moved.where(F.col("above").isNotNull())
+    jumps, reach, count = [], 1, moved.count()
+    while reach <= count and climbing.limit(1).count():  # what climbs further than there are messages runs in a circle
+        jumps.append(climbing.select("tree_id", "message_id", "above"))
+        up = settled.unionByName(climbing).select(
+            "tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("depth").alias("more"),
+            F.col("total").alias("add"))
+        moved = materialize(climbing.join(up, ["tree_id", "above"]).select(
+            "tree_id", "message_id", F.col("next").alias("above"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("add")).alias("total")), "replies")
+        settled = settled.unionByName(moved.where(F.col("above").isNull()))
+        climbing = moved.where(F.col("above").isNotNull())
         reach *= 2
-    state = state.where(F.col("above").isNull())  # what still has an ancestor runs in a circle
     answered = here.select("tree_id", F.col("parent_id").alias("message_id")).where(F.col("message_id").isNotNull()).distinct()
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.col("total").desc(), "message_id"))
-    path = (state.join(answered, ["tree_id", "message_id"], "left_anti").withColumn("rank", rank)
+    path = (settled.join(answered, ["tree_id", "message_id"], "left_anti").withColumn("rank", rank)
             .where(F.col("rank") <= paths_per_tree).select("tree_id", F.col("message_id").alias("leaf_id"), "message_id"))
-    for jump in jumps:
+    path = materialize(path, "replies")
+    for jump in reversed(jumps):  # the longest first, so that the path is short until the last joins
         further = path.join(jump, ["tree_id", "message_id"]).select("tree_id", "leaf_id", F.col("above").alias("message_id"))
-        path = materialize(path.unionByName(further), "replies")
-    return path.join(state.select("tree_id", "message_id", "depth"), ["tree_id", "message_id"]).select(
+        path = path.unionByName(materialize(further, "replies"))
+    return path.join(settled.select("tree_id", "message_id", "depth"), ["tree_id", "message_id"]).select(
         "tree_id", "leaf_id", "message_id", "depth")
 
 
