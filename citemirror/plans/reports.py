@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citemirror.operators import marts, reporting
+from citemirror.operators import marts, namesakes, reporting
 from citemirror.plans.inputs import Mirror
 
 
@@ -84,7 +84,11 @@ def out_of_order_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.out_of_order_files(Mirror.from_folder(spark, data_dir).updates_bronze)
 
 
-
 def author_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author id and first affiliation: current citations and first and last numeric publication year."""
     return reporting.author_affiliations(Mirror.from_folder(spark, data_dir).current)
+
+
+def split_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author mention of the current citations with the person it belongs to."""
+    return namesakes.split_namesakes(Mirror.from_folder(spark, data_dir).authors)
