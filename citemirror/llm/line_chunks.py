@@ -1,58 +1,49 @@
-"""Removal of multi-line chunks that occur more than once in the corpus.
-
-Lines are grouped into chunks whose borders depend on content only: a chunk ends
-where a rolling hash over the last ``BORDER_LINES`` line hashes is divisible by
-``BORDER_EVERY``.  Lines inserted or removed before a shared passage therefore
-move no border inside it.  Chunks with equal hashes count as repeated once their
-bytes have been compared; the first place, by document id and position, keeps
-the chunk and every other place loses it.
+"""Removal of multi-line passages that occur more than once in the corpus.
+
+Every two neighbouring lines of a text are compared with those of all other
+texts.  A shared passage of two or more lines is a row of such pairs, so it is
+found from its first line to its last, whatever stands around it.  Pairs with
+equal hashes count as repeated once their bytes have been compared; the first
+place, by document id and position, keeps the lines and every other place loses
+them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citemirror.llm.words import as_bytes, put_back, set_aside, text_slices, window_hashes
+from citemirror.llm.words import as_bytes, put_back, set_aside, text_slices
 from citemirror.sources.ingest import ship_package
 
-BORDER_LINES = 2
-BORDER_EVERY = 4
-MIN_LINES = 2
-"""Lines with a word that a chunk needs to be removable; single repeated lines stay."""
-
-
-def chunk_lines(text: bytes | None) -> list[list[bytes]]:
-    """The lines of a text in chunks; joined by line feeds in order they are the text again."""
-    if not text:
-        return []
-    lines = text.split(b"\n")
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-    rolling = window_hashes(hashes, BORDER_LINES)
-    # The upper bits: the lowest ones of a product depend on the lowest of its factors only.
-    ends = np.flatnonzero((rolling >> np.uint64(32)) % np.uint64(BORDER_EVERY) == 0) + BORDER_LINES
-    cuts = [0, *(int(e) for e in ends if e < len(lines)), len(lines)]
-    return [lines[a:b] for a, b in zip(cuts, cuts[1:])]
-
-
-def _key(chunk: list[bytes]) -> int | None:
-    """The signed 64-bit hash of a chunk's bytes, None when it is too short to be removed."""
-    if len(chunk) < MIN_LINES or sum(1 for line in chunk if line.strip()) < MIN_LINES:
-        return None
-    key = xxhash.xxh3_64_intdigest(b"\n".join(chunk))
+
+def _lines(text: bytes | None) -> tuple[list[bytes], list[int]]:
+    """The lines of a text and the places of those that aren't blank."""
+    lines = text.split(b"\n") if text else []
+    return lines, [i for i, line in enumerate(lines) if line.strip()]
+
+
+def line_pairs(text: bytes | None) -> list[bytes]:
+    """Every two neighbouring lines that aren't blank, with the blank ones between them."""
+    lines, filled = _lines(text)
+    return [b"\n".join(lines[a:b + 1]) for a, b in zip(filled, filled[1:])]
+
+
+def _key(pair: bytes) -> int:
+    """The signed 64-bit hash of a pair's bytes."""
+    key = xxhash.xxh3_64_intdigest(pair)
     return key - (1 << 64) if key >> 63 else key
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
-        rows = [(key, doc, at) for doc, text in zip(part.column("doc").to_pylist(), as_bytes(part, "text"))
-                for at, chunk in enumerate(chunk_lines(text)) if (key := _key(chunk)) is not None]
+        rows = [(_key(pair), doc, at) for doc, text in zip(part.column("doc").to_pylist(), as_bytes(part, "text"))
+                for at, pair in enumerate(line_pairs(text))]
         if rows:
             keys, docs, at = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(docs, pa.int64()), pa.array(at, pa.int32())],
@@ -60,65 +51,67 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every chunk whose hash occurs more than once."""
+    """The bytes of every pair whose hash occurs more than once."""
     for part in text_slices(batches, "text"):
-        part = part.filter(part.column("repeated").is_valid())
+        part = part.filter(part.column("places").is_valid())
         rows = {}
-        for text, repeated in zip(as_bytes(part, "text"), part.column("repeated").to_pylist()):
-            wanted = {r["key"] for r in repeated}
-            rows.update(((key, b"\n".join(c)), None) for c in chunk_lines(text) if (key := _key(c)) in wanted)
+        for text, places in zip(as_bytes(part, "text"), part.column("places").to_pylist()):
+            wanted = {p["key"] for p in places}
+            rows.update(((key, pair), None) for pair in line_pairs(text) if (key := _key(pair)) in wanted)
         if rows:
             keys, texts = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.binary())], ["key", "bytes"])
 
 
+def _without(text: bytes, places: list[dict]) -> tuple[bytes, int]:
+    """The text without the pairs at these places, and the number of lines it lost."""
+    lines, filled = _lines(text)
+    pairs, gone = line_pairs(text), set()
+    for p in places:
+        # Another row with this id may have another text.
+        if p["at"] < len(pairs) and _key(pairs[p["at"]]) == p["key"]:
+            gone.update(range(filled[p["at"]], filled[p["at"] + 1] + 1))
+    if gone.issuperset(filled):
+        return b"", len(lines)
+    return b"\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+
+
 def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices([batch], "in_1"):
-            texts, gone = [], []
-            for doc, text, repeated in zip(part.column("in_0").to_pylist(), as_bytes(part, "in_1"),
-                                           part.column("repeated").to_pylist()):
-                removed = 0
-                if repeated:
-                    first = {r["key"]: (r["first"]["doc"], r["first"]["at"]) for r in repeated}
-                    kept = []
-                    for at, chunk in enumerate(chunk_lines(text)):
-                        if first.get(_key(chunk), (doc, at)) == (doc, at):
-                            kept += chunk
-                        else:
-                            removed += len(chunk)
-                    text = b"\n".join(kept)
-                texts.append(text)
-                gone.append(removed)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("in_0"), pa.array(texts, pa.binary()).cast(pa.string()), part.column("rest"),
-                 pa.array(gone, pa.int64())], ["in_0", "in_1", "rest", "removed"])
+    for part in text_slices(batches, "in_1"):
+        kept = [_without(text, places) if text and places else (text, 0)
+                for text, places in zip(as_bytes(part, "in_1"), part.column("places").to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("in_0"), pa.array([k[0] for k in kept], pa.binary()).cast(pa.string()), part.column("rest"),
+             pa.array([k[1] for k in kept], pa.int64())], ["in_0", "in_1", "rest", "removed"])
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            removed: str | None = None) -> DataFrame:
-    """The documents with repeated multi-line chunks taken out of their texts; all other columns as they are.
+    """The documents with repeated passages of two or more lines taken out of their texts; all other columns as they are.
 
     ``removed`` names an extra column for the number of lines a document lost.
 
-    * A NULL text stays NULL; a text that is repeated whole becomes empty, its row stays.
+    * Blank lines don't count towards the two; those inside a passage must be the same and go with it.
+    * A single line that is repeated between other lines stays.
+    * A NULL text stays NULL; a text of two or more lines that is repeated whole becomes empty, its row stays.
     * A row without id is returned as it is and is no first place for others.
     * Rows that repeat a document (same id, same text) lose nothing to each other.
-    * Chunks that share a hash but not their bytes are left alone.
+    * Lines that share a hash but not their bytes are left alone.
     """
     ship_package(docs.sparkSession)
     whole = set_aside(docs.withColumn(doc_id, F.col(doc_id).cast("long")), doc_id, text)
     light = whole.select(F.col("in_0").alias("doc"), F.col("in_1").alias("text"))
-    places = light.where(F.col("doc").isNotNull()).mapInArrow(_chunks, "key long, doc long, at int")
-    firsts = (places.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
+    pairs = light.where(F.col("doc").isNotNull()).mapInArrow(_pairs, "key long, doc long, at int")
+    firsts = (pairs.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
               .where(F.col("n") > 1).select("key", "first"))
-    repeated = places.join(firsts, "key")
-    per_doc = lambda found: found.groupBy("doc").agg(F.collect_set(F.struct("key", "first")).alias("repeated"))
+    repeated = pairs.join(firsts, "key")
+    per_doc = lambda found: found.groupBy("doc").agg(F.collect_set(F.struct("at", "key")).alias("places"))
     texts = light.join(per_doc(repeated), "doc", "left").mapInArrow(_candidate_texts, "key long, bytes binary")
     clashes = texts.distinct().groupBy("key").count().where(F.col("count") > 1).select("key")
-    losses = per_doc(repeated.where(F.struct("doc", "at") != F.col("first")).join(clashes, "key", "left_anti"))
-    out = (whole.join(losses, whole["in_0"] == losses["doc"], "left").select("in_0", "in_1", "rest", "repeated")
+    # A pair that shares a line with its own first place, as in a row of equal lines, is no second place.
+    later = (F.col("doc") != F.col("first.doc")) | (F.col("at") > F.col("first.at") + 1)
+    losses = per_doc(repeated.where(later).join(clashes, "key", "left_anti"))
+    out = (whole.join(losses, whole["in_0"] == losses["doc"], "left").select("in_0", "in_1", "rest", "places")
            .mapInArrow(_without_repeats, StructType([*whole.schema.fields]).add("removed", "long")))
     return out.select(*put_back(out, docs.columns, doc_id, text),
                       *([F.col("removed").alias(removed)] if removed else []))
-

@@ -41,7 +41,7 @@ def text_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without multi-line chunks that occur earlier in the corpus."""
+    """The documents without passages of two or more lines that occur earlier in the corpus."""
     return line_chunks.remove_repeated_chunks(_table(spark, folder, "documents"), removed="lines_removed")
 
 

@@ -22,7 +22,7 @@ def keep_acceptable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take multi-line chunks found earlier in the corpus out of the texts."""
+    """Take multi-line passages found earlier in the corpus out of the texts."""
     return line_chunks.remove_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

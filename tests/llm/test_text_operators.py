@@ -142,16 +142,24 @@ def test_fingerprint_search_over_many_shards(spark):
     assert {i: find(i) for i in points} == root
 
 
-def test_repeated_chunks(spark, rows, docs, none):
-    seen, expected = set(), {}
+def without_repeated_lines(rows):
+    """Each text without the lines of pairs that occur before, by comparison of all pairs."""
+    first, expected = {}, {}
     for i, text in sorted((r[0], r[1]) for r in rows):
-        kept = []
-        for chunk in line_chunks.chunk_lines((text or "").encode()):
-            body = b"\n".join(chunk)
-            if sum(1 for line in chunk if line.strip()) < 2 or body not in seen:
-                kept += chunk
-            seen.add(body)
-        expected[i] = b"\n".join(kept).decode() if text is not None else None
+        lines = (text or "").split("\n")
+        filled = [k for k, line in enumerate(lines) if line.strip(" \t\r\v\f")]
+        gone = set()
+        for at, (a, b) in enumerate(zip(filled, filled[1:])):
+            doc, place = first.setdefault(tuple(lines[a:b + 1]), (i, at))
+            if doc != i or at > place + 1:
+                gone |= set(range(a, b + 1))
+        left = [line for k, line in enumerate(lines) if k not in gone]
+        expected[i] = None if text is None else "\n".join(left) if set(filled) - gone or not filled else ""
+    return expected
+
+
+def test_repeated_chunks(spark, rows, docs, none):
+    expected = without_repeated_lines(rows)
     result = line_chunks.remove_repeated_chunks(docs, removed="n")
     assert result.columns == [*docs.columns, "n"]
     assert {r.doc_id: r.text for r in result.collect()} == expected
@@ -161,11 +169,21 @@ def test_repeated_chunks(spark, rows, docs, none):
     assert line_chunks.remove_repeated_chunks(none).collect() == []
 
 
-def test_chunk_borders_survive_shifts():
-    rng = random.Random(2)
-    lines = [sentence(rng, 5) for _ in range(200)]
-    before, after = (line_chunks.chunk_lines("\n".join(x).encode()) for x in (lines, ["new", *lines[3:]]))
-    assert len({b"\n".join(c) for c in before} & {b"\n".join(c) for c in after}) >= len(before) - 4
+def test_short_shared_passages_are_removed_whole(spark):
+    line = lambda *name: "line " + " ".join(map(str, name))
+    texts, expected = [], {}
+    for k in range(60):
+        passage = [line("shared", k, j) for j in range(2 + k % 5)]
+        for copy in range(3):
+            before, after = ([line(side, k, copy, j) for j in range((k + copy) % 4)] for side in ("before", "after"))
+            texts.append((3 * k + copy, "\n".join([*before, *passage, *after])))
+            expected[3 * k + copy] = "\n".join([*before, *([] if copy else passage), *after])
+    # One shared line between others stays; a text repeated whole leaves nothing, blank lines included.
+    for text, left in (("a\nsame\nb", None), ("c\nsame\nd", None), ("\n\ne\n\nf\n\n", None), ("\n\ne\n\nf\n\n", "")):
+        expected[len(texts)] = text if left is None else left
+        texts.append((len(texts), text))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs).collect()} == expected
 
 
 def test_packing_round_trip(spark, rows, none):
