@@ -4,12 +4,17 @@ A small network predicts every word from the two words on either side of it.  Th
 sum of the log-probabilities of a document's words, each given its neighbours, is
 the document's pseudo-log-likelihood.
 
-The vocabulary comes from word counts over all documents.  Every task trains a
-copy of the network on its own documents, with every ``TRAIN_STEP``-th word of each
-as a target; the copies are averaged, weighted by targets, through a tree of
-partial sums, and the average starts the next pass.  Words are predicted in two
-steps, first one of 32 frequency classes and then the word within its class,
-which keeps the cost per word low.
+Words are counted over all documents.  The network tells the most frequent ones
+apart and predicts all others as one; which of these a word is follows from its
+own count, so every word of the corpus has a probability and the more often the
+corpus has a rare word, the likelier it is.  The counts stay distributed and are
+joined to the documents' rare words.
+
+Every task trains a copy of the network on all words of its own documents; the
+copies are averaged, weighted by words, through a tree of partial sums, and the
+average starts the next pass.  Words are predicted in two steps, first one of 32
+frequency classes and then the word within its class, which keeps the cost per
+word low.
 """
 
 from __future__ import annotations
@@ -20,20 +25,21 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citemirror.llm.words import as_bytes, positions, split_words, text_slices
+from citemirror.llm.words import as_bytes, split_words, text_slices
+from citemirror.session import materialize
 from citemirror.sources.ingest import ship_package
 
 CLASSES = 32
 WORDS = CLASSES * CLASSES
-"""Distinct outputs: the most frequent words, and 0 for all others."""
+"""Distinct outputs of the network: the most frequent words, and 0 for all others, the rare words."""
 EDGE = WORDS
 """Stands for the places before the first and after the last word."""
 WIDTH = 16
 SIDE = 2
-TRAIN_STEP = 8
 PASSES = 2
 BATCH = 8192
 _AROUND = (*range(-SIDE, 0), *range(1, SIDE + 1))
@@ -141,9 +147,8 @@ def train_network(docs: DataFrame, vocabulary: dict[bytes, int], passes: int = P
             own, seen, targets = Network(flat.copy()), Network(np.zeros_like(flat)), 0
             shuffle = np.random.default_rng(11)
             for part in text_slices(batches, "text"):
-                padded, counts = _numbered(as_bytes(part, "text"), vocabulary)
-                at = np.flatnonzero(padded != EDGE)
-                at = shuffle.permutation(at[positions(counts) % TRAIN_STEP == 0])
+                padded, _ = _numbered(as_bytes(part, "text"), vocabulary)
+                at = shuffle.permutation(np.flatnonzero(padded != EDGE))
                 for i in range(0, len(at), BATCH):
                     own.train(_context(padded, at[i:i + BATCH]), padded[at[i:i + BATCH]], seen)
                 targets += len(at)
@@ -159,6 +164,34 @@ def train_network(docs: DataFrame, vocabulary: dict[bytes, int], passes: int = P
     return net
 
 
+def _text_hash(text: bytes | None) -> int:
+    """The signed 64-bit hash of a text."""
+    key = xxhash.xxh3_64_intdigest(text or b"")
+    return key - (1 << 64) if key >> 63 else key
+
+
+def rare_word_scores(docs: DataFrame, counts: DataFrame, vocabulary: dict[bytes, int], n_rare: int) -> DataFrame:
+    """text_hash, n_words, rare_mean: the mean log-probability of a text's rare words among all ``n_rare`` of the corpus.
+
+    Texts without rare words are left out.  Being a mean, it is the same however often a text occurs.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            texts = as_bytes(part, "text")
+            docs = split_words(texts)
+            found = [Counter(w for w in words if w not in vocabulary) for words in docs]
+            sizes = list(map(len, found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.array(list(map(_text_hash, texts)), np.int64), sizes)),
+                 pa.array(np.repeat(np.array(list(map(len, docs)), np.int64), sizes)),
+                 pa.array(list(chain.from_iterable(found)), pa.binary()),
+                 pa.array(list(chain.from_iterable(c.values() for c in found)), pa.int32())], ["text_hash", "n_words", "word", "times"])
+
+    held = docs.select("text").mapInArrow(run, "text_hash long, n_words long, word binary, times int")
+    return (held.join(counts, "word").groupBy("text_hash", "n_words")
+            .agg((F.sum(F.col("times") * F.log(F.col("n") / n_rare)) / F.sum("times")).alias("rare_mean")))
+
+
 def score_fluency(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_words, log_likelihood (natural log, summed over words) and per_word, their mean.
 
@@ -168,21 +201,32 @@ def score_fluency(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    frequent = count_words(docs).orderBy(F.desc("n"), "word").limit(WORDS - 1).collect()
+    counts = materialize(count_words(docs), "words")
+    frequent = counts.orderBy(F.desc("n"), "word").limit(WORDS - 1).collect()
     vocabulary = {bytes(r["word"]): i for i, r in enumerate(frequent, 1)}
+    n_rare = (counts.agg(F.sum("n")).first()[0] or 0) - sum(r["n"] for r in frequent)
     flat = train_network(docs, vocabulary).flat
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = Network(flat)
         for part in text_slices(batches, "text"):
-            padded, counts = _numbered(as_bytes(part, "text"), vocabulary)
+            texts = as_bytes(part, "text")
+            padded, sizes = _numbered(texts, vocabulary)
             at = np.flatnonzero(padded != EDGE)
             scores = [net.log_probabilities(_context(padded, at[i:i + BATCH]), padded[at[i:i + BATCH]]) for i in range(0, len(at), BATCH)]
             total = np.r_[0, np.cumsum(np.concatenate(scores), dtype=np.float64)] if scores else np.zeros(1)
-            ends = np.cumsum(counts)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts), pa.array(total[ends] - total[ends - counts])],
-                                             ["doc_id", "n_words", "log_likelihood"])
+            rare = np.r_[0, np.cumsum(padded[at] == 0)]
+            ends = np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(sizes), pa.array(total[ends] - total[ends - sizes]),
+                 pa.array(rare[ends] - rare[ends - sizes]), pa.array(list(map(_text_hash, texts)), pa.int64())],
+                ["doc_id", "n_words", "network", "rare", "text_hash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(run, f"doc_id {kind}, n_words long, log_likelihood double")
+    scored = docs.mapInArrow(run, f"doc_id {kind}, n_words long, network double, rare long, text_hash long")
+    if n_rare:
+        scored = scored.join(rare_word_scores(docs, counts, vocabulary, n_rare), ["text_hash", "n_words"], "left")
+    else:
+        scored = scored.withColumn("rare_mean", F.lit(0.0))
+    scored = scored.select("doc_id", "n_words", (F.col("network") + F.col("rare") * F.coalesce("rare_mean", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

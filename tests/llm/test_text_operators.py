@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -249,3 +250,17 @@ def test_fluency_prefers_text_in_order(spark, none):
     assert sum(scores[i].per_word > scores[400 + i].per_word for i in range(50)) == 50
     assert (scores[None].log_likelihood, scores[-1].per_word) == (0.0, None)
     assert pseudo_likelihood.score_fluency(none).collect() == []
+
+
+def test_fluency_tells_rare_words_from_random_strings(spark):
+    """The strings are made up for the test."""
+    rng = random.Random(6)
+    common, rare = ([f"{kind}{i}" for i in range(n)] for kind, n in (("common", 1100), ("rare", 400)))
+    texts = [" ".join(common * 8), *(" ".join(rng.sample(rare, 400)) for _ in range(5))]
+    strings = " ".join(f"{rng.getrandbits(60):x}" for _ in range(400))
+    docs = spark.createDataFrame([*enumerate(texts), (98, strings), (99, strings), (None, strings)], "doc_id long, text string").repartition(3)
+    result = pseudo_likelihood.score_fluency(docs).collect()
+    scores = {r.doc_id: r.per_word for r in result}
+    assert len(result) == len(texts) + 3 and scores[98] == pytest.approx(scores[None])
+    # A rare word occurs five times and a string three times, in contexts that the network can't tell apart.
+    assert scores[1] - scores[98] == pytest.approx(math.log(5 / 3), abs=0.05)
