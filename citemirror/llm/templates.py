@@ -1,11 +1,15 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, units after a number and capitalised
-words within a sentence become typed placeholders, all other words lower case.
+words become typed placeholders, all other words lower case.  A capitalised word
+that begins a sentence may be a name or not, so questions are also indexed with
+these words as they are, for copies that write them small.
 Windows of template words are joined by hash.  A copy of a question, plain or
 re-parameterised, lines up with it window after window at one offset; there each
 value of the question must stand for one and the same value of the document.
-What lines up but mixes values is a common phrase, not a copy.
+What lines up but mixes values is a common phrase, not a copy.  Where a sentence
+begins, a word that stayed the same doesn't count as a value, since one "Then"
+may have been edited and another one not.
 
 Everything is built-in column functions.  Questions are indexed at every word and
 documents at every ``STRIDE``-th, so the side that grows is a quarter as large;
@@ -27,30 +31,37 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "miles", "mile
          "euros", "cents", "degrees", "watts", "volts", "mph", "kmh")
 """Words that name a unit when they follow a number."""
 
-_NAME, _NUMBER, _UNIT = "\u0001", "\u0002", "\u0003"
+_NAME, _NUMBER, _UNIT, _START = "\u0001", "\u0002", "\u0003", "\u0004"
+"""Marks of values; ``_START`` is that of a capitalised word that follows no word, in templates it is a name."""
+_MARKS = _NAME + _NUMBER + _UNIT + _START
 
 
 def _marked(text: Column) -> Column:
     """The text with a mark before every value that a placeholder can stand for."""
     steps = (
-        ("[\u0001-\u0003]", " "),
+        (f"[{_MARKS}]", " "),
         (r"(\p{N})[.,](?=\p{N})", "$1"),                                   # 1,000 and 2.5 are one number each
         (r"([\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", f"$1{_NAME}"),
+        (rf"(?<![\p{{L}}\p{{N}}{_NAME}])(?=\p{{Lu}}\p{{Ll}})", _START),
         (r"(\p{N}+)", f"{_NUMBER}$1"),
         (rf"({_NUMBER}\p{{N}}+) ?(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f"$1 {_UNIT}"),
     )
     for pattern, by in steps:
         text = F.regexp_replace(text, pattern, by)
-    return F.ltrim(F.regexp_replace(text, r"^[^\p{L}\p{N}]+", ""))
+    return F.regexp_replace(text, rf"^[^\p{{L}}\p{{N}}{_MARKS}]+", "")
 
 
 def _split(text: Column) -> Column:
-    return F.split(text, "[^\\p{L}\\p{N}\u0001-\u0003]+")
+    return F.split(text, rf"[^\p{{L}}\p{{N}}{_MARKS}]+")
 
 
 def template_words(text: Column) -> Column:
     """The words of a text's template."""
-    return _split(F.lower(F.regexp_replace(_marked(text), "([\u0001-\u0003])[\\p{L}\\p{N}]+", "$1")))
+    return _template(F.translate(_marked(text), _START, _NAME))
+
+
+def _template(marked: Column) -> Column:
+    return _split(F.lower(F.regexp_replace(marked, rf"([{_MARKS}])[\p{{L}}\p{{N}}]+", "$1")))
 
 
 def template_values(text: Column) -> Column:
@@ -76,15 +87,17 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("doc_id").isNotNull())
     items = (benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
              .where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).distinct()
-             .select("item_id", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values"))
+             .select("item_id", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values"),
+                     _template(F.translate(_marked(F.col("text")), _START, "")).alias("plain_starts"))
              .where(F.size("words") >= WINDOW + STRIDE - 1))
-    asked = items.select("item_id", F.size("words").alias("length"), "values", F.explode(_windows(F.col("words"), 1)).alias("w")).select(
-        "item_id", "length", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"),
-        F.slice("values", F.col("w.at") + 1, WINDOW).alias("item_values"))
+    both = F.arrays_zip(_windows(F.col("words"), 1).alias("names"), _windows(F.col("plain_starts"), 1).alias("plain"))
+    asked = items.select("item_id", F.size("words").alias("length"), "values", F.explode(both).alias("w")).select(
+        "item_id", "length", F.col("w.names.at").alias("item_at"), F.array_distinct(F.array("w.names.hash", "w.plain.hash")).alias("hashes"),
+        F.slice("values", F.col("w.names.at") + 1, WINDOW).alias("item_values"))
     held = (docs.select("doc_id", template_words(F.col("text")).alias("words"))
             .select("doc_id", F.explode(_windows(F.col("words"), STRIDE)).alias("w"))
             .select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")))
-    matches = held.join(asked.select("hash", "item_id", "item_at"), "hash").drop("hash")
+    matches = held.join(asked.select(F.explode("hashes").alias("hash"), "item_id", "item_at"), "hash").drop("hash")
 
     # Values are read again from the few documents with a match.
     values = (docs.join(matches.groupBy("doc_id").agg(F.collect_set(F.struct("at", "item_id", "item_at")).alias("found")), "doc_id")
@@ -94,8 +107,12 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "
                   F.slice("values", m["at"] + 1, WINDOW).alias("values")))).alias("m"))
               .select("doc_id", "m.*"))
     lined_up = values.join(asked.select("item_id", "item_at", "length", "item_values"), ["item_id", "item_at"])
-    pairs = F.filter(F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours")),
-                     lambda p: F.substring(p["theirs"], 1, 1).between(_NAME, _UNIT))
+    bare = lambda value: F.lower(F.translate(value, _MARKS, ""))
+    starts = lambda p: p["theirs"].startswith(_START) | p["ours"].startswith(_START)
+    pairs = F.transform(
+        F.filter(F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours")),
+                 lambda p: F.substring(p["theirs"], 1, 1).between(_NAME, _START) & ~(starts(p) & (bare(p["theirs"]) == bare(p["ours"])))),
+        lambda p: F.struct(bare(p["theirs"]).alias("theirs"), bare(p["ours"]).alias("ours")))
     copy = ["doc_id", "item_id", "offset"]
     mixed = (lined_up.select(*copy, F.explode(pairs).alias("p")).groupBy(*copy, "p.theirs")
              .agg(F.min("p.ours").alias("low"), F.max("p.ours").alias("high"))

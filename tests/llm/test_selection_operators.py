@@ -82,6 +82,21 @@ def test_benchmark_copies(spark):
     assert templates.find_benchmark_copies(df, benchmark.limit(0)).collect() == []
 
 
+def test_benchmark_copies_with_names_at_sentence_starts(spark):
+    question = "Tom has 7 apples. Tom buys 3 pears. Tom eats 2 plums. Then Tom sells 4 figs.\nTom wants more. How many fruits are left?"
+    rng = random.Random(9)
+    renamed = question.replace("Tom", "Maria").replace("7", "9")
+    docs = {
+        1: renamed, 2: f'"{renamed}"', 3: f"{prose(rng, 30)} {renamed} {prose(rng, 9)}", 4: question.replace("Then", "Later"),
+        5: "how many red houses stand beside the old mill today? some say that",
+        6: question.replace("Tom has", "Maria has").replace("Tom buys", "Paul buys").replace("Tom eats", "Eva eats"),
+    }
+    benchmark = [(1, question), (2, "How many red houses stand beside the old mill today? Some say that there are none at all.")]
+    found = templates.find_benchmark_copies(spark.createDataFrame([*docs.items()], "doc_id long, text string"),
+                                            spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
+
+
 RECORDS = "record_id long, url string, captured_at timestamp, kind string, headers map<string,string>, body string, day int"
 
 
