@@ -11,9 +11,9 @@ What lines up but mixes values is a common phrase, not a copy.  Where a sentence
 begins, a word that stayed the same doesn't count as a value, since one "Then"
 may have been edited and another one not.
 
-Everything is built-in column functions.  Questions are indexed at every word and
-documents at every ``STRIDE``-th, so the side that grows is a quarter as large;
-any ``WINDOW + STRIDE - 1`` template words in common are still found.
+Everything is built-in column functions.  Questions and documents are hashed at
+every word, so any ``WINDOW`` template words in common are found.  A question of
+fewer words is looked for as a whole, with the values it has.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 8
-STRIDE = 4
 MIN_SHARE = 0.5
 """The part of a question's words that a document must hold."""
 
@@ -69,18 +68,25 @@ def template_values(text: Column) -> Column:
     return _split(_marked(text))
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """place, hash of every window that starts at a multiple of ``stride``."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride)))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
+def _windows(words: Column, size: int) -> Column:
+    """place, hash of every window of ``size`` words."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, size)).alias("hash")))
+
+
+def _every_size(words: Column, sizes: list[int]) -> Column:
+    """The windows of all these sizes."""
+    if len(sizes) == 1:
+        return _windows(words, sizes[0])
+    return F.flatten(F.filter(F.array(*(_windows(words, size) for size in sizes)), lambda found: found.isNotNull()))
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """doc_id, item_id, share: documents that hold at least ``MIN_SHARE`` of a question's words.
 
-    * NULL, empty and very short texts match nothing, nor do questions of
-      fewer than ``WINDOW + STRIDE - 1`` words, which are too short to tell.
+    * NULL texts and texts without words match nothing.
+    * A question of fewer than ``WINDOW`` words is found wherever these words follow each other, upper or lower case.
     * Rows without id are not reported.  Repeated documents or questions are reported once.
     * Only the id and text columns are read, so other columns may have any name.
     """
@@ -89,13 +95,18 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "
              .where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).distinct()
              .select("item_id", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values"),
                      _template(F.translate(_marked(F.col("text")), _START, "")).alias("plain_starts"))
-             .where(F.size("words") >= WINDOW + STRIDE - 1))
-    both = F.arrays_zip(_windows(F.col("words"), 1).alias("names"), _windows(F.col("plain_starts"), 1).alias("plain"))
+             # A text that ends in a full stop has an empty last word.
+             .select("item_id", *(F.filter(c, lambda w: w != "").alias(c) for c in ("words", "values", "plain_starts")))
+             .where(F.size("words") > 0))
+    short = [r["size"] for r in items.select(F.size("words").alias("size")).where(F.col("size") < WINDOW).distinct().collect()]
+    whole_or_windows = lambda words: F.when(F.size(words) >= WINDOW, _windows(F.col(words), WINDOW)).otherwise(
+        F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(words).alias("hash"))))
+    both = F.arrays_zip(whole_or_windows("words").alias("names"), whole_or_windows("plain_starts").alias("plain"))
     asked = items.select("item_id", F.size("words").alias("length"), "values", F.explode(both).alias("w")).select(
         "item_id", "length", F.col("w.names.at").alias("item_at"), F.array_distinct(F.array("w.names.hash", "w.plain.hash")).alias("hashes"),
         F.slice("values", F.col("w.names.at") + 1, WINDOW).alias("item_values"))
     held = (docs.select("doc_id", template_words(F.col("text")).alias("words"))
-            .select("doc_id", F.explode(_windows(F.col("words"), STRIDE)).alias("w"))
+            .select("doc_id", F.explode(_every_size(F.col("words"), [WINDOW, *short])).alias("w"))
             .select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")))
     matches = held.join(asked.select(F.explode("hashes").alias("hash"), "item_id", "item_at"), "hash").drop("hash")
 
@@ -114,13 +125,14 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "
                  lambda p: F.substring(p["theirs"], 1, 1).between(_NAME, _START) & ~(starts(p) & (bare(p["theirs"]) == bare(p["ours"])))),
         lambda p: F.struct(bare(p["theirs"]).alias("theirs"), bare(p["ours"]).alias("ours")))
     copy = ["doc_id", "item_id", "offset"]
-    mixed = (lined_up.select(*copy, F.explode(pairs).alias("p")).groupBy(*copy, "p.theirs")
-             .agg(F.min("p.ours").alias("low"), F.max("p.ours").alias("high"))
-             .where(F.col("low") != F.col("high")).select(*copy).distinct())
+    mixed = (lined_up.select(*copy, "length", F.explode(pairs).alias("p")).groupBy(*copy, "p.theirs")
+             .agg(F.min("p.ours").alias("low"), F.max("p.ours").alias("high"), F.max("length").alias("length"))
+             .where((F.col("low") != F.col("high")) | (F.col("length") < WINDOW) & (F.col("low") != F.col("theirs")))
+             .select(*copy).distinct())
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         F.collect_set("item_at"), lambda at: F.sequence(at, at + WINDOW - 1)))))
     return (lined_up.join(mixed, copy, "left_anti").groupBy("doc_id", "item_id")
-            .agg((covered / F.max("length")).alias("share")).where(F.col("share") >= MIN_SHARE))
+            .agg(F.least(covered / F.max("length"), F.lit(1.0)).alias("share")).where(F.col("share") >= MIN_SHARE))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -97,6 +97,21 @@ def test_benchmark_copies_with_names_at_sentence_starts(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
 
 
+def test_benchmark_copies_of_short_questions_and_short_runs(spark):
+    rng = random.Random(10)
+    around = lambda text, before: f"{prose(rng, before)} {text} {prose(rng, 12)}"
+    long = "a painter wants to cover one wall with blue tiles that are wide but not very tall at all"
+    words = long.split()
+    edited = " ".join([*words[:8], "really", *words[9:17], "really", *words[18:]])   # runs of eight words
+    benchmark = {1: "What is 7 times 8?", 2: "Who wrote the first letter to Anna in spring?", 3: long, 4: "?"}
+    docs = {10 * k + item: around(text, 20 + k) for k in range(4) for item, text in ((1, benchmark[1]), (2, benchmark[2]), (3, edited))}
+    docs |= {91: around("What is 7 times 9?", 20), 92: "what is 7 times 8", 93: "7 times 8"}
+    found = templates.find_benchmark_copies(spark.createDataFrame([*docs.items()], "doc_id long, text string"),
+                                            spark.createDataFrame([*benchmark.items()], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [*((i, i % 10) for i in sorted(docs) if i < 90), (92, 1)]
+    assert all(r.share <= 1 for r in found)
+
+
 RECORDS = "record_id long, url string, captured_at timestamp, kind string, headers map<string,string>, body string, day int"
 
 
