@@ -32,11 +32,12 @@ from citemirror.sources.ingest import ship_package
 LABELLED_ROWS = 20_000
 """Labelled documents that the document model is fitted to, at most."""
 TELLING_WORDS = 200
+"""Words of each class that the document model weighs, at most."""
 TELLING_Z = 6.0
-TELLING_SHARE = 0.005
+TELLING_TEXTS = 10
 TELLING_RATIO = 3.0
 """A word enters the model if a class has it ``TELLING_RATIO`` times as often as the rest, by ``TELLING_Z`` standard errors
-at least, and if ``TELLING_SHARE`` of all documents (and ten) have it, so that copies of a few texts don't pass for evidence."""
+at least, and in ``TELLING_TEXTS`` different texts, however rare the class is.  Copies of a text count once."""
 STEM_BYTES = (5, 7)
 _MARKS = b".,;:!?\"'()[]|#$%&*"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _MARKS, bytes(range(97, 123)) + b" " * len(_MARKS))
@@ -120,21 +121,23 @@ def fit_document_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id
                  *(pa.array(np.repeat(part.column(c).to_numpy(zero_copy_only=False).astype(np.int32), sizes)) for c in ("low", "toxic"))],
                 ["word", "low", "toxic"])
 
-    n, n_low, n_toxic = sample.agg(F.count("*"), F.count_if("low"), F.count_if("toxic")).first()
+    texts = sample.distinct()
+    n, n_low, n_toxic = texts.agg(F.count("*"), F.count_if("low"), F.count_if("toxic")).first()
     if not n:
         return DocumentModel(weights=np.vstack([np.zeros((_SHAPE - 1, 2)), [[-3.0, -3.0]]]))
-    counts = sample.mapInArrow(vocabulary, "word binary, low int, toxic int").groupBy("word").agg(
+    counts = texts.mapInArrow(vocabulary, "word binary, low int, toxic int").groupBy("word").agg(
         F.count("*").alias("n"), F.sum("low").alias("low"), F.sum("toxic").alias("toxic"))
 
     def z(hits: str, total: int) -> Column:
         p, other = F.col("n") / n, max(1, n - total)
         error = F.sqrt(F.greatest(p * (1 - p), F.lit(1e-9)) * (1 / max(1, total) + 1 / other))
         ours, theirs = F.col(hits) / max(1, total), (F.col("n") - F.col(hits)) / other
-        return F.when(ours >= TELLING_RATIO * theirs, (ours - theirs) / error).otherwise(0.0)
+        return F.when((F.col(hits) >= TELLING_TEXTS) & (ours >= TELLING_RATIO * theirs), (ours - theirs) / error).otherwise(0.0)
 
-    strength = F.greatest(z("low", n_low), z("toxic", n_toxic))
-    telling = [bytes(r["word"]) for r in counts.where((F.col("n") >= max(10, TELLING_SHARE * n)) & (strength >= TELLING_Z))
-               .orderBy(strength.desc(), "word").limit(TELLING_WORDS).collect()]
+    strengths = materialize(counts.select("word", z("low", n_low).alias("low"), z("toxic", n_toxic).alias("toxic"))
+                            .where(F.greatest("low", "toxic") >= TELLING_Z), "telling")
+    telling = dict.fromkeys(bytes(r["word"]) for c in ("low", "toxic") for r in strengths.where(F.col(c) >= TELLING_Z)
+                            .orderBy(F.desc(c), "word").limit(TELLING_WORDS).collect())
     place = {w: _SHAPE + i for i, w in enumerate(telling)}
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,6 +58,20 @@ def test_quality_odd_rows(spark, judged):
     assert site_quality.score_documents(odd.limit(0), model).collect() == []
 
 
+def test_words_of_a_rare_class_count(spark):
+    """One document in 80 is toxic, and each toxic word is in a quarter of these; the words are made up for the test."""
+    rng = random.Random(12)
+    insults = ["rotter", "blaggard", "scumbucket", "wretchling"]
+    docs = [(i, prose(rng, 40) + (f" {insults[i // 80 % 4]} " if i % 80 == 0 else " ") + prose(rng, 5)) for i in range(4800)]
+    docs += [(i, "copied zebra text") for i in range(4800, 4830)]
+    labels = [(i, 1, int(i % 80 == 0 or i >= 4800)) for i, _ in docs]
+    model = site_quality.fit_document_model(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, LABELS))
+    assert {w.encode() for w in insults} <= model.words.keys() and b"zebra" not in model.words
+    text = prose(rng, 45)
+    assert model.acceptable(text.encode()) > 0.9
+    assert all(model.acceptable(f"{text} {w} {prose(rng, 3)}".encode()) < 0.5 for w in insults)
+
+
 QUESTION = "If Anna buys 12 red apples for 3 dollars and sells 5 of them to Peter, how many apples does Anna keep for the long trip home?"
 
 
