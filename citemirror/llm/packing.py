@@ -37,7 +37,10 @@ BINS_SCHEMA = "n_words int, pieces array<struct<doc_id: bigint, part: int, n_wor
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[list[int]]:
-    """Bins, as lists of indexes, for pieces that come longest first.  A source or cluster of None has no conflicts."""
+    """Bins, as lists of indexes, for pieces that come longest first.  A source or cluster of None has no conflicts.
+
+    A piece that is in several clusters has a tuple of them.
+    """
     bit: dict = {}
     open_bins: list[tuple[int, int]] = []  # (room left, bin), tightest first
     held_sources: list[int] = []
@@ -45,7 +48,9 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     bins: list[list[int]] = []
     for i, size in enumerate(sizes):
         source = 0 if sources[i] is None else 1 << bit.setdefault(("source", sources[i]), len(bit))
-        cluster = 0 if clusters[i] is None else 1 << bit.setdefault(("cluster", clusters[i]), len(bit))
+        cluster = 0
+        for c in clusters[i] if isinstance(clusters[i], tuple) else (clusters[i],):
+            cluster |= 0 if c is None else 1 << bit.setdefault(("cluster", c), len(bit))
         at = bisect_left(open_bins, (size, -1))
         while at < len(open_bins) and (held_sources[open_bins[at][1]] & source or held_clusters[open_bins[at][1]] & cluster):
             at += 1
@@ -82,8 +87,8 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     A text of more than ``capacity`` words is cut before a word into parts
     numbered from 0, which joined are the text again.  ``cluster`` names the
-    column with a document's duplicate cluster; without it, texts with the
-    same words in the same order, A-Z in either case, form a cluster.
+    column with a document's duplicate cluster.  Texts with the same words in
+    the same order, A-Z in either case, are kept apart in any case.
 
     * A NULL or blank text is a piece of no words and is packed like any other, so every document is in the result.
     * Documents with a NULL source conflict by cluster only.
@@ -98,7 +103,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for i, (doc, src, body) in enumerate(zip(part.column("doc").to_pylist(), part.column("source").to_pylist(),
                                                      as_bytes(part, "text"))):
                 body = body or b""
-                same = clusters[i] if cluster else xxhash.xxh3_64_intdigest(b" ".join(body.lower().split()))
+                same = (clusters[i], xxhash.xxh3_64_digest(b" ".join(body.lower().split())))
                 pieces += [(n, doc, k, piece, src, same) for k, (n, piece) in enumerate(_cut(body, capacity))]
                 held += len(body)
                 if len(pieces) >= BLOCK_PIECES or held >= BLOCK_BYTES:

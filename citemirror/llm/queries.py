@@ -13,8 +13,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences of up to 2048 words that mix sources and never repeat a text."""
-    return packing.pack_documents(_table(spark, folder, "documents"))
+    """Training sequences of up to 2048 words that mix sources and never hold two near duplicates."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    groups = (simhash.near_duplicate_groups(docs).where(F.col("doc_id").isNotNull())
+              .groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
+    return packing.pack_documents(docs.join(groups, "doc_id", "left"), cluster="component_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from citemirror.llm import reply_trees, revisits, site_quality, templates
+from citemirror.llm import queries, reply_trees, revisits, site_quality, templates
 
 WORDS = "the of and mill river stone walks under old green evening letter between seven small houses".split()
 
@@ -184,6 +185,19 @@ def test_long_conversation(spark):
     assert row.n_turns == 300 and row.formatted.startswith("<|im_start|>user\n299<|im_end|>\n<|im_start|>assistant\n298")
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    rng = random.Random(14)
+    rows = []
+    for k in range(20):
+        words = [f"w{rng.randrange(5000)}" for _ in range(300)]
+        rows += [(2 * k, " ".join(words), "a"), (2 * k + 1, " ".join([*words[:-1], "edited"]), "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    groups = {r.doc_id: r.component_id for r in queries.near_duplicates(spark, str(tmp_path)).collect()}
+    assert max(Counter(groups.values()).values()) > 1
+    bins = [[groups[p.doc_id] for p in b.pieces] for b in queries.packed_documents(spark, str(tmp_path)).collect()]
+    assert sum(map(len, bins)) == len(rows) and all(len(set(b)) == len(b) for b in bins)
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
