@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citemirror.llm import fertility, line_chunks, packing, pseudo_likelihood, simhash, site_quality, substring_dedup, templates
+from citemirror.llm import fertility, line_chunks, packing, pseudo_likelihood, simhash, site_quality, substring_dedup, templates, token_counts, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,18 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    return token_counts.count_tokens(_table(spark, folder, "documents")).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding.
+
+    ``deviation`` is NULL where it doesn't fit a long; ``exact_deviation`` always holds it.
+    """
+    return whitening.whiten(_table(spark, folder, "embeddings")).select(
+        "vec_id", "component", "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"), "whitened", "explained",
+        "identity_error", F.col("deviation").alias("exact_deviation"))
