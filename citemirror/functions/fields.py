@@ -27,6 +27,12 @@ def pmid(d: Column) -> Column:
     return text_of(vget(d, f"{CITATION}.PMID[0]"))
 
 
+def deleted_pmids(d: Column) -> Column:
+    """PMIDs listed in a delete record, in order; a JSON null element gives NULL."""
+    lists = F.transform(as_array(vget(d, "$.DeleteCitation")), lambda block: as_array(vget(block, "$.PMID")))
+    return F.transform(F.flatten(F.filter(lists, lambda x: x.isNotNull())), lambda p: text_of(p))
+
+
 def title(d: Column) -> Column:
     """Article title text; a repeated title (an array) gives NULL."""
     return text_of(vget(d, f"{CITATION}.Article.ArticleTitle"))

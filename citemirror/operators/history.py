@@ -1,4 +1,4 @@
-"""What changed from file to file: versions of citations, owners of DOIs, and removal of deleted citations' text.
+"""What changed from file to file: versions of citations, owners of DOIs, deleted citations and the net effect of a file.
 
 File-name order is the feeds' logical time.  Changes are first reduced to the
 last one per key and file, so the windows below hold at most one row per file
@@ -56,25 +56,17 @@ def removed_citations(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, carry=["operation"]).where(F.col("operation") == "delete").select("pmid")
 
 
-def without_citations(bronze: DataFrame, pmids: DataFrame) -> DataFrame:
-    """Bronze rows except citation records of the given PMIDs; delete records and citations without a PMID stay."""
-    d = F.col("d")
-    keyed = with_document(bronze).select(
-        *bronze.columns, F.when(fields.record_type(d) == "citation", fields.pmid(d)).alias("cited"))
-    return keyed.join(pmids.select(F.col("pmid").alias("cited")), "cited", "left_anti").select(*bronze.columns)
+def net_changes(changes: DataFrame, file_name: str) -> DataFrame:
+    """What one file did to the citations there were before it: source_id, action ('insert', 'update', 'delete'), file_name.
 
-
-def late_winners(late: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Changes of late files that outrank every earlier change of their PMID, with ``action``.
-
-    ``action`` tells what the change does to the current state: 'insert',
-    'update' or 'delete', or NULL for a delete of a PMID that isn't live.
+    ``changes`` need the stored ``content_hash``, which tells a revision from a
+    citation sent again unchanged; no document is read.
     """
-    order = ("file_name", "ingestion_ts", "record_index")
-    before = latest_per_key(earlier, carry=["operation"]).select(
-        "pmid", F.struct(*order).alias("before"), (F.col("operation") == "upsert").alias("live"))
-    new = latest_per_key(late, carry=["operation", "raw_data"]).join(before, "pmid", "left")
-    live = F.coalesce("live", F.lit(False))
-    action = (F.when(F.col("operation") == "upsert", F.when(live, "update").otherwise("insert")).when(live, "delete"))
-    return (new.where(F.col("before").isNull() | (F.struct(*order) > F.col("before")))
-            .withColumn("action", action).drop("before", "live"))
+    here = latest_per_key(changes.where(F.col("file_name") == file_name), carry=["operation", "content_hash"])
+    earlier = changes.where(F.col("file_name") < file_name).join(here.select("pmid"), "pmid", "left_semi")
+    before = latest_per_key(earlier, carry=["operation", "content_hash"]).where("operation = 'upsert'").select(
+        "pmid", F.lit(True).alias("live"), F.col("content_hash").alias("known"))
+    changed = F.col("known") != F.col("content_hash")
+    action = (F.when(F.col("operation") == "delete", F.when(F.col("live"), "delete"))
+              .when(F.col("live").isNull(), "insert").when(changed, "update"))
+    return here.join(before, "pmid", "left").where(action.isNotNull()).select(F.col("pmid").alias("source_id"), action.alias("action"), "file_name")

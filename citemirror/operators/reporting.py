@@ -21,9 +21,8 @@ EMPTY_AUTHOR_KEY = "||"
 
 
 def per_language(current: DataFrame) -> DataFrame:
-    """language, citations (rows listing it, once per row) and with_abstract."""
-    langs = current.select(F.explode(F.array_distinct("languages")).alias("language"),
-                           F.col("abstract_text").isNotNull().alias("has_abstract"))
+    """language, citations (rows listing it, once per row) and with_abstract, from ``languages`` and ``has_abstract``."""
+    langs = current.select(F.explode(F.array_distinct("languages")).alias("language"), "has_abstract")
     return langs.groupBy("language").agg(F.count(F.lit(1)).alias("citations"),
                                          F.count_if("has_abstract").alias("with_abstract"))
 

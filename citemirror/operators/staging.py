@@ -109,6 +109,21 @@ def thin_change_log(baseline_bronze: DataFrame | None, updates_bronze: DataFrame
     return out
 
 
+def keyed_changes(bronze: DataFrame) -> DataFrame:
+    """The change log of stored bronze records, read from the keys kept beside each document.
+
+    Columns of ``thin_change_log`` with content_hash and load.  Only readers of
+    ``raw_data`` touch the documents.
+    """
+    order = ["feed", "file_name", "record_index", "ingestion_ts"]
+    cited = bronze.where("record_type = 'citation'").select(
+        *order, "pmid", F.lit("upsert").alias("operation"), "raw_data", "content_hash", "load")
+    listed = bronze.where((F.col("record_type") == "delete") & (F.col("feed") == UPDATES_FEED))
+    return cited.unionByName(listed.select(
+        *order, F.explode("deleted_pmids").alias("pmid"), F.lit("delete").alias("operation"), F.lit(None).cast("string").alias("raw_data"),
+        F.lit(None).cast("string").alias("content_hash"), "load"))
+
+
 def null_key_summary(changes: DataFrame) -> DataFrame:
     """Per (feed, operation): changes kept (non-NULL pmid) and dropped (NULL pmid)."""
     return changes.groupBy("feed", "operation").agg(

@@ -2,8 +2,8 @@
 
 Delivered files are read from the ``feed_files`` table of a data folder
 (path, modification_time, length, content); ``suspect_files`` holds damaged
-deliveries with the same columns.  Loads write to a mirror under the session's
-work folder, seeded with the folder's existing bronze tables.
+deliveries with the same columns.  Loads write to a new mirror under the
+session's work folder.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citemirror.functions.hashing import content_hash as hash_of
-from citemirror.plans.inputs import Mirror, read_table, table_path
+from citemirror.plans.inputs import Mirror, read_table
 from citemirror.plans.pipeline import MirrorStore, refresh_mirror, relation_summary, reload_baseline
 from citemirror.session import new_run_folder
 from citemirror.sources import feeds
+from citemirror.sources.bronze import BRONZE_COLUMNS
 from citemirror.sources.ingest import file_name_of, file_verdicts, xml_records
 
 
@@ -96,29 +97,32 @@ def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("file_name", "record_index", "ingestion_ts", hash_of(F.col("raw_data")).alias("content_hash"))
 
 
-def seeded_store(spark: SparkSession, data_dir: str) -> MirrorStore:
-    """A new mirror in the session's work folder that starts from the folder's bronze tables."""
-    return MirrorStore(spark, new_run_folder(spark, "mirror"),
-                       baseline_seed=(table_path(data_dir, "baseline_records"),),
-                       updates_seed=(table_path(data_dir, "update_records"),))
+def new_mirror(spark: SparkSession) -> MirrorStore:
+    return MirrorStore(spark, new_run_folder(spark, "mirror"))
+
+
+def loaded_mirror(spark: SparkSession, data_dir: str) -> MirrorStore:
+    """A new mirror in the session's work folder that has taken over the folder's bronze tables."""
+    store, m = new_mirror(spark), Mirror.from_folder(spark, data_dir)
+    store.baseline.adopt(m.baseline_bronze)
+    store.updates.adopt(m.updates_bronze)
+    return store
 
 
 def load_baseline_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows a baseline load adds to baseline bronze (resuming after the loaded files)."""
-    store = seeded_store(spark, data_dir)
-    return feeds.load_feed(store.baseline, _files(spark, data_dir), "", feeds.BASELINE)
+    """The records of all baseline files, as a baseline load into an empty table adds them."""
+    return feeds.load_feed(new_mirror(spark).baseline, _files(spark, data_dir), "", feeds.BASELINE).select(*BRONZE_COLUMNS)
 
 
 def load_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows an update load adds: files named after the last loaded update file only."""
-    store = seeded_store(spark, data_dir)
-    return feeds.load_feed(store.updates, _files(spark, data_dir), "", feeds.UPDATES)
+    cursor = Mirror.from_folder(spark, data_dir).updates_bronze.agg(F.max("file_name")).first()[0]
+    return feeds.load_feed(new_mirror(spark).updates, _files(spark, data_dir), "", feeds.UPDATES, after=cursor).select(*BRONZE_COLUMNS)
 
 
 def reload_baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state rebuilt after replacing baseline bronze with the new yearly snapshot."""
-    store = seeded_store(spark, data_dir)
-    return reload_baseline(store, _files(spark, data_dir))
+    return reload_baseline(loaded_mirror(spark, data_dir), _files(spark, data_dir))
 
 
 def refresh_mirror_job(spark: SparkSession, data_dir: str, target: str = "all", dry_run: bool = False,
@@ -132,6 +136,6 @@ def refresh_mirror_job(spark: SparkSession, data_dir: str, target: str = "all",
     if on_failed_check not in ("report", "stop"):
         raise ValueError(f"on_failed_check must be 'report' or 'stop', not {on_failed_check!r}")
     stop = on_failed_check == "stop"
-    store = seeded_store(spark, data_dir)
+    store = loaded_mirror(spark, data_dir)
     return relation_summary(refresh_mirror(store, _files(spark, data_dir), target=target, dry_run=dry_run,
                                            raise_on_failure=stop, block_on_failure=stop))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from citemirror.operators import current as cur
 from citemirror.operators import marts, staging
@@ -50,6 +50,10 @@ class Mirror:
     def current(self) -> DataFrame:
         return cur.build_current(self.thin_changes)
 
+    def fields(self, *columns: str | Column) -> DataFrame:
+        """Current citations with only these columns of the change log."""
+        return cur.current_fields(self.change_log, *columns)
+
     def knowledge(self, language: str | None = marts.DEFAULT_LANGUAGE) -> DataFrame:
         return marts.knowledge_mart(self.current, language)
 

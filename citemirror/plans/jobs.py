@@ -2,8 +2,8 @@
 
 Every job takes a session and the folder holding the bronze tables and
 returns a DataFrame.  Jobs that publish a table (the current state, the
-knowledge mart) write it as a new version under the session's work folder and
-return what was written.
+knowledge mart) write it under the session's work folder and return what was
+written.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from citemirror.functions.variant import as_array, doc, vget, with_document
 from citemirror.operators import cdc, marts, quality, staging
 from citemirror.operators import current as cur
 from citemirror.plans.inputs import Mirror
-from citemirror.session import materialize, new_run_folder, work_root
-from citemirror.sources.tables import VersionedTable
+from citemirror.plans.pipeline import Report, publish_mart
+from citemirror.session import materialize, work_root
+from citemirror.sources.tables import read_table, staged
 
 KEY_COLS = ["file_name", "record_index", "ingestion_ts"]
 LOG = logging.getLogger("citemirror")
@@ -137,14 +138,10 @@ def live_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_current(spark: SparkSession, current: DataFrame) -> DataFrame:
-    """Write the current state as a new version, check it, and return the written rows."""
+    """Write the current state, check it, and return the written rows."""
     name = "current_citations"
-    table = VersionedTable(spark, new_run_folder(spark, name))
-    path = table.write(current.select(*cur.CURRENT_COLUMNS))
-    written = spark.read.parquet(path)
-    failing = [r for r in quality.run_checks({name: written}, [name]) if r["violations"]]
-    if failing:
-        raise quality.QualityGateFailed(f"current state checks failed: {failing}")
+    written = materialize(current.select(*cur.CURRENT_COLUMNS), name)
+    quality.enforce(quality.run_checks({name: written}, [name]))
     return written
 
 
@@ -178,67 +175,62 @@ def _stored_baseline_state(m: Mirror) -> DataFrame:
     return cur.build_current(staging.thin_change_log(m.baseline_bronze, None))
 
 
+def _stored_fields(m: Mirror, *columns: str) -> DataFrame:
+    """The state built from the baseline alone, with only these fields."""
+    return cur.current_fields(staging.stage_upserts(m.baseline_bronze, staging.BASELINE_FEED), *columns)
+
+
 def _update_changes(m: Mirror) -> DataFrame:
     return staging.thin_change_log(None, m.updates_bronze)
 
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest load time in the state built from the baseline alone, or 0.0."""
-    m = Mirror.from_folder(spark, data_dir)
-    return cdc.high_watermark(_stored_baseline_state(m))
+    return cdc.high_watermark(_stored_fields(Mirror.from_folder(spark, data_dir)))
 
 
 def changes_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update changes strictly newer than the stored state's watermark."""
     m = Mirror.from_folder(spark, data_dir)
-    w = cur.watermark_of(_stored_baseline_state(m))
+    w = cur.watermark_of(_stored_fields(m))
     return cdc.changes_since(_update_changes(m), w).select("file_name", "record_index", "ingestion_ts", "pmid",
                                                            "operation")
 
 
-def _batch_winners(m: Mirror) -> tuple[DataFrame, DataFrame]:
-    state = _stored_baseline_state(m)
-    w = cur.watermark_of(state)
-    winners = cur.winners_of(cdc.changes_since(_update_changes(m), w))
-    return state, winners
+def _batch_winners(m: Mirror, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The stored state and the winners of the update changes since, both with only these fields."""
+    state = _stored_fields(m, *columns)
+    since = cdc.changes_since(staging.stage_updates(m.updates_bronze), cur.watermark_of(_stored_fields(m)))
+    return state, cdc.latest_per_key(since.select("pmid", "operation", *KEY_COLS, *columns))
 
 
 def cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows replaced or inserted by the batch's upsert winners; deletes ignored."""
-    m = Mirror.from_folder(spark, data_dir)
-    state, winners = _batch_winners(m)
-    rows = cdc.apply_upserts(state, winners, upsert_rows=cur.citation_rows(cdc.live_records(winners)))
-    return rows.select("source_id", "file_name", "ingestion_ts", "title")
+    state, winners = _batch_winners(Mirror.from_folder(spark, data_dir), "title")
+    rows = cdc.live_records(winners).select(F.col("pmid").alias("source_id"), "file_name", "ingestion_ts", "title")
+    return cdc.apply_upserts(state, winners, upsert_rows=rows)
 
 
 def cdc_hard_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows except those whose batch winner is a delete."""
-    m = Mirror.from_folder(spark, data_dir)
-    state, winners = _batch_winners(m)
-    return cdc.apply_deletes(state, winners).select("source_id", "file_name", "ingestion_ts")
+    return cdc.apply_deletes(*_batch_winners(Mirror.from_folder(spark, data_dir)))
 
 
-def _incremental(spark: SparkSession, m: Mirror) -> tuple[VersionedTable, DataFrame]:
-    """Stored state from the baseline, then one refresh with the update changes; both written."""
-    table = VersionedTable(spark, new_run_folder(spark, "current_citations"))
-    table.write(_stored_baseline_state(m).select(*cur.CURRENT_COLUMNS))
-    stored = table.read()
-    w = cur.watermark_of(stored)
-    refreshed_path = table.write(cur.refresh(stored, _update_changes(m), w))
-    table.remove_superseded()
-    return table, spark.read.parquet(refreshed_path)
+def _incremental(m: Mirror) -> DataFrame:
+    """State stored from the baseline, refreshed once with the update changes; only the refreshed state is kept."""
+    with staged(_stored_baseline_state(m), "baseline_state") as stored:
+        return materialize(cur.refresh(stored, _update_changes(m)), "current_citations")
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline-built state refreshed with update changes past its watermark, as a new snapshot."""
-    _table, refreshed = _incremental(spark, Mirror.from_folder(spark, data_dir))
-    return refreshed
+    return _incremental(Mirror.from_folder(spark, data_dir))
 
 
 def incremental_matches_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """PMIDs where the incrementally refreshed state and a full rebuild disagree."""
     m = Mirror.from_folder(spark, data_dir)
-    _t, inc = _incremental(spark, m)
+    inc = _incremental(m)
     full = m.current
     a = inc.select("source_id", F.col("file_name").alias("incremental_file"),
                    F.col("ingestion_ts").alias("a_ts"), F.col("record_id").alias("a_id"))
@@ -255,9 +247,8 @@ def incremental_matches_full_rebuild(spark: SparkSession, data_dir: str) -> Data
 def replay_is_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that change when the incremental refresh is applied again to its own output."""
     m = Mirror.from_folder(spark, data_dir)
-    table, s1 = _incremental(spark, m)
-    s2_path = table.write(cur.refresh(s1, _update_changes(m)))
-    s2 = spark.read.parquet(s2_path)
+    s1 = _incremental(m)
+    s2 = materialize(cur.refresh(s1, _update_changes(m)), "current_citations")
     a = s1.select("source_id", F.col("file_name").alias("before_file"), F.col("ingestion_ts").alias("a_ts"))
     b = s2.select("source_id", F.col("file_name").alias("after_file"), F.col("ingestion_ts").alias("b_ts"))
     j = a.join(b, "source_id", "full_outer")
@@ -269,61 +260,44 @@ def replay_is_noop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abstract_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current citations with an abstract, with its length in code points."""
-    cur_rows = marts.abstract_filter(Mirror.from_folder(spark, data_dir).current)
-    return cur_rows.select("source_id", F.char_length("abstract_text").cast("int").alias("abstract_length"))
+    length = F.char_length("abstract_text").cast("int").alias("abstract_length")
+    return Mirror.from_folder(spark, data_dir).fields(length).where("abstract_length IS NOT NULL").select("source_id", "abstract_length")
 
 
 def language_filter(spark: SparkSession, data_dir: str, language: str | None = marts.DEFAULT_LANGUAGE) -> DataFrame:
     """Current citations whose language list holds the language exactly."""
-    return marts.language_filter(Mirror.from_folder(spark, data_dir).current, language).select("source_id")
+    return marts.language_filter(Mirror.from_folder(spark, data_dir).fields("languages"), language).select("source_id")
 
 
-def _mart_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    """The mart's table for this data folder: every run writes its next version to the same place."""
-    return VersionedTable(spark, f"{work_root(spark)}/marts/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}/{name}")
+def _publish_mart(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, fail_on_violation: bool = True) -> DataFrame:
+    """Replace the data folder's mart at its fixed place once its checks have run, and return the stored rows.
 
-
-def _publish_knowledge(spark: SparkSession, data_dir: str, knowledge: DataFrame) -> DataFrame:
-    path = _mart_table(spark, data_dir, "knowledge").write(
-        marts.year_layout(knowledge), partition_by=["publication_year"], sort_within=["publication_year"])
-    # A mart without rows has no files to tell its columns.
-    return spark.read.schema(knowledge.schema).parquet(path)
+    Violations raise when ``fail_on_violation``; otherwise they are logged and
+    the rows are published as they are (nothing is dropped to pass a check).
+    """
+    path = f"{work_root(spark)}/marts/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}/{name}"
+    report = Report()
+    publish_mart(rows, path, name, report, block_on_failure=fail_on_violation)
+    if report.failed and fail_on_violation:
+        raise quality.QualityGateFailed(f"{name} checks failed: {report.failed}")
+    if report.failed:
+        LOG.warning("%s published with check violations: %s", name, ", ".join(report.failed))
+    return read_table(spark, path, rows.schema)
 
 
 def knowledge_mart(spark: SparkSession, data_dir: str, language: str | None = marts.DEFAULT_LANGUAGE) -> DataFrame:
-    """Citations with an abstract in the language, written partitioned by publication year."""
-    written = _publish_knowledge(spark, data_dir, Mirror.from_folder(spark, data_dir).knowledge(language)).select(
-        *marts.KNOWLEDGE_COLUMNS)
-    failing = [r for r in quality.run_checks({"knowledge": written}, ["knowledge"]) if r["violations"]]
-    if failing:
-        raise quality.QualityGateFailed(f"knowledge checks failed: {failing}")
-    return written
+    """Citations with an abstract in the language, stored partitioned by publication year."""
+    return _publish_mart(spark, data_dir, "knowledge", Mirror.from_folder(spark, data_dir).knowledge(language))
 
 
 def year_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per year partition of the rewritten knowledge mart (NULL is the default partition)."""
-    return _publish_knowledge(spark, data_dir, Mirror.from_folder(spark, data_dir).knowledge()).groupBy("publication_year").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def _publish_mart(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, fail_on_violation: bool) -> DataFrame:
-    """Write a mart as a new version, run its declared checks, and return the written rows.
-
-    Violations raise when ``fail_on_violation``; otherwise they are logged and
-    the rows are published as they are (nothing is dropped to pass a check).
-    """
-    written = spark.read.parquet(_mart_table(spark, data_dir, name).write(rows))
-    failing = [f"{r['check_name']}({r['target']})={r['violations']}"
-               for r in quality.run_checks({name: written}, [name]) if r["violations"]]
-    if failing and fail_on_violation:
-        raise quality.QualityGateFailed(f"{name} checks failed: {failing}")
-    if failing:
-        LOG.warning("%s published with check violations: %s", name, ", ".join(failing))
-    return written
+    return knowledge_mart(spark, data_dir).groupBy("publication_year").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def authors_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author position of every current citation, published after its checks pass."""
-    return _publish_mart(spark, data_dir, "authors", Mirror.from_folder(spark, data_dir).authors, fail_on_violation=True)
+    return _publish_mart(spark, data_dir, "authors", Mirror.from_folder(spark, data_dir).authors)
 
 
 def mesh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,7 +397,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change-log operations other than upsert and delete, with counts."""
-    return quality.check_accepted_values(relations(Mirror.from_folder(spark, data_dir)))
+    return quality.check_accepted_values({"change_log": Mirror.from_folder(spark, data_dir).thin_changes})
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

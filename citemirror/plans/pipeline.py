@@ -1,163 +1,154 @@
-"""The end-to-end mirror: load feeds, refresh the current state, rebuild marts, check.
+"""The mirror over time: load feeds, merge their changes into the current state, publish marts, check.
 
-A ``MirrorStore`` keeps every table of one mirror under a root folder::
+A ``MirrorStore`` keeps every table of one mirror at a fixed place::
 
-    <root>/bronze/baseline   bronze tables (committed load batches)
-    <root>/bronze/updates
-    <root>/current           current state, one version per refresh
-    <root>/marts/<name>      knowledge (by year), authors, mesh
+    <root>/bronze              delivered records, by feed and load
+    <root>/state               latest change of every PMID, deletes without text
+    <root>/marts/knowledge     one partition per publication year
+    <root>/marts/authors
+    <root>/marts/mesh
+    <root>/daily_changes       what each update file changed, by file
 
-``refresh_mirror`` chains the Spark jobs: it loads the chosen feeds, refreshes
-the current state (fully after a fresh baseline, incrementally otherwise),
-runs the checks on staging and the change log before publishing the current
-state, and the checks on the current state before publishing the marts.  A
-failing check blocks everything built from that table.
+Every function goes on from what earlier runs stored, whichever process they
+ran in, and can be run again after it was stopped.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citemirror.operators import current as cur
 from citemirror.operators import history, marts, quality, staging
-from citemirror.operators.cdc import live_records, merge_winners
+from citemirror.operators.cdc import latest_per_key
+from citemirror.operators.state import StoredState, changes_of_citations
 from citemirror.session import materialize
+from citemirror.sources import feeds
 from citemirror.sources.bronze import BronzeTable
-from citemirror.sources.feeds import BASELINE, UPDATES, load_feed, load_late_files
-from citemirror.sources.tables import VersionedTable
+from citemirror.sources.tables import exists, read_table, replace_partitions, replace_table, staged
 
 TARGETS = ("baseline", "updates", "all")
 STEP_SCHEMA = "step string, target string, rows bigint, status string, detail string"
+DAILY_CHANGES = "source_id string, action string, file_name string"
+MARTS = {"knowledge": marts.knowledge_mart, "authors": marts.authors_mart, "mesh": marts.mesh_mart}
 
 
 @dataclass
 class MirrorStore:
     spark: SparkSession
     root: str
-    baseline_seed: tuple[str, ...] = field(default_factory=tuple)
-    updates_seed: tuple[str, ...] = field(default_factory=tuple)
 
     @property
     def baseline(self) -> BronzeTable:
-        return BronzeTable(self.spark, f"{self.root}/bronze/baseline", self.baseline_seed)
+        return BronzeTable(self.spark, f"{self.root}/bronze", staging.BASELINE_FEED)
 
     @property
     def updates(self) -> BronzeTable:
-        return BronzeTable(self.spark, f"{self.root}/bronze/updates", self.updates_seed)
+        return BronzeTable(self.spark, f"{self.root}/bronze", staging.UPDATES_FEED)
 
     @property
-    def current(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/current")
+    def state(self) -> StoredState:
+        return StoredState(self.spark, f"{self.root}/state")
+
+    @property
+    def daily_changes(self) -> str:
+        return f"{self.root}/daily_changes"
+
+    def changes(self, after: int = -1) -> DataFrame:
+        """Changes of both feeds, those of loads numbered above ``after`` only."""
+        return staging.keyed_changes(self.baseline.read(after).unionByName(self.updates.read(after)))
+
+    def mart_path(self, name: str) -> str:
+        return f"{self.root}/marts/{name}"
+
+    def mart(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.mart_path(name), MARTS[name](self.state.read()).schema)
 
-    def mart(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/marts/{name}")
 
+class Report:
+    """Steps of a run, and the checks that failed."""
 
-def _failing(report_rows) -> list[str]:
-    return [f"{r['relation']}.{r['check_name']}({r['target']})" for r in report_rows if r["violations"]]
+    def __init__(self) -> None:
+        self.steps: list[tuple] = []
+        self.failed: list[str] = []
 
+    def add(self, step: str, target: str, rows: int, status: str = "ok", detail: str | None = None) -> None:
+        self.steps.append((step, target, rows, status, detail))
 
-def refresh_mirror(
-    store: MirrorStore,
-    files: DataFrame | None,
-    target: str = "all",
-    dry_run: bool = False,
-    base: str = "",
-    language: str | None = marts.DEFAULT_LANGUAGE,
-    raise_on_failure: bool = True,
-    block_on_failure: bool = True,
-) -> DataFrame:
+    def check(self, relations: dict[str, DataFrame]) -> bool:
+        """Run the declared checks of these relations; True if all passed."""
+        found = quality.run_checks(relations, list(relations))
+        for r in found:
+            self.add("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"], "failed" if r["violations"] else "passed")
+        failed = [f"{r['relation']}.{r['check_name']}({r['target']})" for r in found if r["violations"]]
+        self.failed += failed
+        return not failed
+
+
+def publish_mart(rows: DataFrame, path: str, name: str, report: Report, block_on_failure: bool) -> None:
+    """Replace the mart at ``path`` once its rows are written and checked."""
+    by_year = ["publication_year"] if name == "knowledge" else []
+    with staged(marts.year_layout(rows) if by_year else rows, name) as built:
+        passed = report.check({name: built})
+        if passed or not block_on_failure:
+            replace_table(built, path, by_year)
+        report.add("publish", name, built.count(), "ok" if passed else "failed")
+
+
+def refresh_mirror(store: MirrorStore, files: DataFrame | None = None, target: str = "all", dry_run: bool = False, base: str = "",
+                   language: str | None = marts.DEFAULT_LANGUAGE, raise_on_failure: bool = True,
+                   block_on_failure: bool = True) -> DataFrame:
     """Run one refresh of the mirror and return a report of its steps.
 
     ``files`` is a DataFrame of delivered files (path, length,
     modification_time, content) holding the ``baseline`` and ``updatefiles``
-    folders under ``base``.  An unknown target or a dry run writes nothing.
-    With ``block_on_failure`` off, failed checks are reported and everything is
-    published all the same; citations without a PMID never reach the current state.
+    folders under ``base``; without it, only records already in bronze count.
+    All loads not merged yet are merged into the current state, also those of a
+    run that was stopped.  An unknown target or a dry run writes nothing.
+
+    A failed check on the changes blocks the state and the marts, one on the
+    state blocks the marts.  With ``block_on_failure`` off, failed checks are
+    reported and everything is published all the same; citations without a PMID
+    never reach the current state.
     """
-    spark = store.spark
-    steps: list[tuple] = []
+    spark, report = store.spark, Report()
     if target not in TARGETS or dry_run:
-        status = "dry_run" if dry_run and target in TARGETS else "unknown_target"
-        return spark.createDataFrame([("load", target, 0, status, None)], STEP_SCHEMA)
-
-    fresh_baseline = False
-    if files is not None and target in ("baseline", "all"):
-        fresh_baseline = store.baseline.cursor() is None
-        added = load_feed(store.baseline, files, base, BASELINE)
-        steps.append(("load", "baseline", added.count(), "ok", "fresh" if fresh_baseline else "resumed"))
-    if files is not None and target in ("updates", "all"):
-        added = load_feed(store.updates, files, base, UPDATES)
-        steps.append(("load", "updates", added.count(), "ok", None))
-
-    baseline_bronze, updates_bronze = store.baseline.read(), store.updates.read()
-    rels = {
-        "staging_baseline": staging.stage_upserts_thin(baseline_bronze, staging.BASELINE_FEED),
-        "staging_updates": staging.thin_change_log(None, updates_bronze),
-        "change_log": staging.thin_change_log(baseline_bronze, updates_bronze),
-    }
-    upstream_report = quality.run_checks(rels, ("staging_baseline", "staging_updates", "change_log"))
-    failing = _failing(upstream_report)
-    staged = {r["feed"]: r["count"] for r in rels["change_log"].groupBy("feed").count().collect()}
-    steps += [("stage", "staging_baseline", staged.get(staging.BASELINE_FEED, 0), "ok", None),
-              ("stage", "staging_updates", staged.get(staging.UPDATES_FEED, 0), "ok", None),
-              ("stage", "change_log", sum(staged.values()), "ok", None)]
-    steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
-               "failed" if r["violations"] else "passed", None) for r in upstream_report]
-    if failing and block_on_failure:
-        steps.append(("publish", "current_citations", 0, "blocked", ", ".join(failing)))
-        return _finish(spark, steps, raise_on_failure, failing)
-
-    table = store.current
-    if fresh_baseline or table.latest_path() is None:
-        new_state = cur.build_current(rels["change_log"])
-        mode = "full"
-    else:
-        stored = table.read()
-        # New changes of both feeds: a resumed baseline load adds citations too.
-        new_state = cur.refresh(stored, rels["change_log"], cur.watermark_of(stored))
-        mode = "incremental"
-    path = table.write(new_state.select(*cur.CURRENT_COLUMNS))
-    current = spark.read.parquet(path)
-    cur_report = quality.run_checks({"current_citations": current}, ("current_citations",))
-    steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
-               "failed" if r["violations"] else "passed", None) for r in cur_report]
-    failing = _failing(cur_report)
-    steps.append(("publish", "current_citations", current.count(), "ok" if not failing else "failed", mode))
-    table.remove_superseded()
-    if failing and block_on_failure:
-        steps.append(("publish", "marts", 0, "blocked", ", ".join(failing)))
-        return _finish(spark, steps, raise_on_failure, failing)
-
-    built = {
-        "knowledge": marts.knowledge_mart(current, language),
-        "authors": marts.authors_mart(current),
-        "mesh": marts.mesh_mart(current),
-    }
-    mart_failures: list[str] = []
-    for name, df in built.items():
-        t = store.mart(name)
-        if name == "knowledge":
-            p = t.write(marts.year_layout(df), partition_by=["publication_year"], sort_within=["publication_year"])
-        else:
-            p = t.write(df)
-        written = spark.read.schema(df.schema).parquet(p)  # a mart without rows has no files to tell its columns
-        rep = quality.run_checks({name: written}, (name,))
-        mart_failures += _failing(rep)
-        steps += [("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"],
-                   "failed" if r["violations"] else "passed", None) for r in rep]
-        steps.append(("publish", name, written.count(), "ok" if not _failing(rep) else "failed", None))
-        t.remove_superseded()
-    return _finish(spark, steps, raise_on_failure and block_on_failure, mart_failures)
-
-
-def _finish(spark: SparkSession, steps: list[tuple], raise_on_failure: bool, failing: list[str]) -> DataFrame:
-    if failing and raise_on_failure:
-        raise quality.QualityGateFailed("data checks failed: " + ", ".join(failing))
-    return spark.createDataFrame(steps, STEP_SCHEMA)
+        report.add("load", target, 0, "dry_run" if dry_run and target in TARGETS else "unknown_target")
+        return spark.createDataFrame(report.steps, STEP_SCHEMA)
+    for table, feed, name in ((store.baseline, feeds.BASELINE, "baseline"), (store.updates, feeds.UPDATES, "updates")):
+        if files is not None and target in (name, "all"):
+            report.add("load", name, feeds.load_feed(table, files, base, feed).count())
+
+    changes = store.changes()
+    relations = {"staging_baseline": changes.where(F.col("feed") == staging.BASELINE_FEED),
+                 "staging_updates": changes.where(F.col("feed") == staging.UPDATES_FEED), "change_log": changes}
+    rows = {r["feed"]: r["count"] for r in changes.groupBy("feed").count().collect()}
+    report.add("stage", "staging_baseline", rows.get(staging.BASELINE_FEED, 0))
+    report.add("stage", "staging_updates", rows.get(staging.UPDATES_FEED, 0))
+    report.add("stage", "change_log", sum(rows.values()))
+    if not report.check(relations) and block_on_failure:
+        report.add("publish", "current_citations", 0, "blocked", ", ".join(report.failed))
+        return _finish(spark, report, raise_on_failure)
+
+    state = store.state
+    state.merge(store.changes(after=state.merged_load()))
+    current = state.read()
+    passed = report.check({"current_citations": current})
+    report.add("publish", "current_citations", current.count(), "ok" if passed else "failed")
+    if not passed and block_on_failure:
+        report.add("publish", "marts", 0, "blocked", ", ".join(report.failed))
+        return _finish(spark, report, raise_on_failure)
+    for name, build in MARTS.items():
+        built = build(current, language) if name == "knowledge" else build(current)
+        publish_mart(built, store.mart_path(name), name, report, block_on_failure)
+    return _finish(spark, report, raise_on_failure and block_on_failure)
+
+
+def _finish(spark: SparkSession, report: Report, raise_on_failure: bool) -> DataFrame:
+    if report.failed and raise_on_failure:
+        raise quality.QualityGateFailed("data checks failed: " + ", ".join(report.failed))
+    return spark.createDataFrame(report.steps, STEP_SCHEMA)
 
 
 def relation_summary(steps: DataFrame) -> DataFrame:
@@ -170,41 +161,72 @@ def relation_summary(steps: DataFrame) -> DataFrame:
 
 
 def erase_removed(store: MirrorStore) -> None:
-    """Take the records of citations whose latest change is a delete out of both bronze tables.
+    """Take the records of citations whose latest change is a delete out of bronze.
 
     Delete records stay, so rebuilds give the same current state, and a run
-    that stops between the two tables is completed by the next one.
+    that stops between the two feeds is completed by the next one.
     """
-    baseline, updates = store.baseline.read(), store.updates.read()
-    removed = materialize(history.removed_citations(staging.thin_change_log(baseline, updates)), "removed")
-    store.baseline.replace(history.without_citations(baseline, removed))
-    store.updates.replace(history.without_citations(updates, removed))
+    with staged(history.removed_citations(store.changes()), "removed") as removed:
+        store.baseline.erase(removed)
+        store.updates.erase(removed)
 
 
 def backfill_late(store: MirrorStore, files: DataFrame, base: str = "") -> DataFrame:
     """Load update files that arrived late and repair the current state: source_id, action, file_name of each change.
 
     A late change counts only where no file with a higher name has changed the
-    same PMID.  Running it again finds nothing left to load.
+    same PMID.  Running it again finds nothing left to load, and completes a run
+    that stopped between the load and the state.
+    """
+    state = store.state
+    if not exists(store.spark, state.root):
+        state.merge(store.changes())
+    feeds.load_late_files(store.updates, files, base, feeds.UPDATES)
+    waiting = store.changes(after=state.merged_load())
+    told = materialize(changes_of_citations(waiting, state.latest_changes()), "late")
+    state.merge(waiting)
+    return told
+
+
+def publish_daily_changes(store: MirrorStore, files: DataFrame, base: str = "") -> DataFrame:
+    """Load new update files one after another and tell what each did: file_name, source_id, action.
+
+    Several changes of one PMID in a file count by their net effect, and a
+    citation sent again unchanged gives no row.  What a file changed is worked
+    out from bronze, whatever the state of a run that was stopped, and replaces
+    what such a run may have written.
     """
-    earlier = staging.thin_change_log(store.baseline.read(), store.updates.read())
-    added = load_late_files(store.updates, files, base, UPDATES)
-    won = materialize(history.late_winners(staging.thin_change_log(None, added), earlier), "late")
-    state = store.current.read() if store.current.latest_path() else cur.build_current(earlier)
-    repaired = merge_winners(state.select(*cur.CURRENT_COLUMNS), won, cur.citation_rows(live_records(won)))
-    store.current.write(repaired)
-    store.current.remove_superseded()
-    return won.where(F.col("action").isNotNull()).select(F.col("pmid").alias("source_id"), "action", "file_name")
+    told = lambda: read_table(store.spark, store.daily_changes, DAILY_CHANGES)
+    if not exists(store.spark, store.daily_changes):
+        # Marks the last file loaded before the first one to tell about.
+        start = store.spark.createDataFrame([(None, "start", store.updates.cursor() or "-")], DAILY_CHANGES)
+        replace_partitions(start, store.daily_changes, ["file_name"])
+    store.state.merge(store.changes(after=store.state.merged_load()))
+    last = told().agg(F.max("file_name")).first()[0]
+    feeds.load_feed(store.updates, files, base, feeds.UPDATES, files_per_load=1)
+    loads = store.updates.read().where(F.col("file_name") > last).select("file_name", "load").distinct().collect()
+    for file_name, load in sorted(map(tuple, loads)):
+        replace_partitions(history.net_changes(store.changes(), file_name), store.daily_changes, ["file_name"])
+        store.state.merge(store.changes(after=load - 1).where(F.col("load") == load))
+    return told().where("source_id IS NOT NULL").select("file_name", "source_id", "action")
 
 
 def reload_baseline(store: MirrorStore, files: DataFrame, base: str = "") -> DataFrame:
-    """Replace baseline bronze with a new yearly snapshot and rebuild the current state fully.
+    """Replace the baseline's records by a new yearly snapshot, rebuild the current state fully and return it.
 
     PMIDs present only in the old snapshot and never touched by an update
-    disappear.  Returns the rebuilt current state (also written as a version).
+    disappear.
     """
-    load_feed(store.baseline, files, base, BASELINE, fresh=True)
-    state = cur.build_current(staging.thin_change_log(store.baseline.read(), store.updates.read()))
-    path = store.current.write(state.select(*cur.CURRENT_COLUMNS))
-    store.current.remove_superseded()
-    return store.spark.read.parquet(path)
+    feeds.load_snapshot(store.baseline, files, base, feeds.BASELINE)
+    store.state.rebuild(store.changes())
+    return store.state.read()
+
+
+def relation_ids(store: MirrorStore) -> DataFrame:
+    """relation, source_id and rows of the current state and the marts."""
+    found = {"current_citations": store.state.read()} | {name: store.mart(name) for name in MARTS}
+    parts = [df.groupBy("source_id").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("relation"), "*") for n, df in found.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

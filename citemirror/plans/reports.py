@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citemirror.functions.dates import publication_year
 from citemirror.operators import marts, namesakes, reporting
 from citemirror.plans.inputs import Mirror
 
 
+def _has_abstract() -> Column:
+    return F.col("abstract_text").isNotNull().alias("has_abstract")
+
+
 def citations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live English citations with an abstract per publication year (NULL year is a group)."""
-    k = Mirror.from_folder(spark, data_dir).knowledge(marts.DEFAULT_LANGUAGE)
-    return k.groupBy("publication_year").agg(F.count(F.lit(1)).alias("citations"))
+    current = Mirror.from_folder(spark, data_dir).fields(_has_abstract(), "languages", publication_year(F.col("pub_year")).alias("publication_year"))
+    return marts.language_filter(current.where("has_abstract")).groupBy("publication_year").agg(F.count(F.lit(1)).alias("citations"))
 
 
 def citations_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current citations, and those with abstracts, per language code as stored."""
-    return reporting.per_language(Mirror.from_folder(spark, data_dir).current)
+    return reporting.per_language(Mirror.from_folder(spark, data_dir).fields(_has_abstract(), "languages"))
 
 
 def abstract_length_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

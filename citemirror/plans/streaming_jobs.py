@@ -2,9 +2,9 @@
 
 The delivered-files table is read as a file stream and processed with
 ``trigger(availableNow=True)``: everything present is handled in resumable
-micro-batches, then the stream stops.  State (bronze batches, the current
-state, the stream checkpoint) lives in a fresh mirror under the session's
-work folder, seeded with the folder's bronze tables.
+micro-batches, then the stream stops.  Bronze, the current state and the stream's
+checkpoint lie in a new mirror under the session's work folder; the stream goes
+on after the last file of the folder's bronze tables.
 """
 
 from __future__ import annotations
@@ -12,25 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citemirror.functions import fields
-from citemirror.functions.variant import doc
 from citemirror.operators import current as cur
 from citemirror.operators import staging
-from citemirror.plans.inputs import table_path
+from citemirror.plans.inputs import Mirror, table_path
 from citemirror.plans.pipeline import MirrorStore
 from citemirror.session import new_run_folder
 from citemirror.sources import feeds
-from citemirror.sources.bronze import BronzeTable, read_records
-from citemirror.sources.tables import VersionedTable
+from citemirror.sources.bronze import read_records
+from citemirror.sources.tables import read_table, staged
 from citemirror.streaming import landing
 
 
-def _store(spark: SparkSession, data_dir: str) -> MirrorStore:
-    return MirrorStore(spark, new_run_folder(spark, "mirror"),
-                       baseline_seed=(table_path(data_dir, "baseline_records"),),
-                       updates_seed=(table_path(data_dir, "update_records"),))
-
-
 def _await(q) -> None:
     q.awaitTermination()
     if q.exception() is not None:
@@ -39,34 +31,29 @@ def _await(q) -> None:
 
 def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows the landing stream adds: records of update files named after the last loaded one."""
-    store = _store(spark, data_dir)
-    handler = landing.BronzeIngest(store.updates, stream_name="bronze_ingest")
-    files = landing.delivered_files(spark, data_dir)
-    _await(landing.run_stream(files, handler, f"{store.root}/checkpoints/bronze_ingest"))
-    added = BronzeTable(spark, store.updates.root).read()
-    return added.select("file_name", "record_index",
-                        fields.record_type(doc(F.col("raw_data"))).alias("record_type"))
+    store = MirrorStore(spark, new_run_folder(spark, "mirror"))
+    loaded = read_records(spark, table_path(data_dir, "update_records"))
+    handler = landing.BronzeIngest(store.updates, after=loaded.agg(F.max("file_name")).first()[0])
+    _await(landing.run_stream(landing.delivered_files(spark, data_dir), handler, f"{store.root}/checkpoints/bronze_ingest"))
+    return store.updates.read().select("file_name", "record_index", "record_type")
 
 
 def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state kept refreshed while update files stream into bronze."""
-    store = _store(spark, data_dir)
-    baseline = read_records(spark, table_path(data_dir, "baseline_records"))
-    stored = cur.build_current(staging.thin_change_log(baseline, None))
+    store = MirrorStore(spark, new_run_folder(spark, "mirror"))
+    m = Mirror.from_folder(spark, data_dir)
     # The state the stream starts from: the baseline state refreshed with the updates already loaded.
-    caught_up = cur.refresh(stored, staging.thin_change_log(None, store.updates.read()), cur.watermark_of(stored))
-    store.current.write(caught_up.select(*cur.CURRENT_COLUMNS))
-    handler = landing.RefreshingIngest(store.updates, stream_name="refresh", current=store.current)
-    files = landing.delivered_files(spark, data_dir)
-    _await(landing.run_stream(files, handler, f"{store.root}/checkpoints/refresh"))
-    return store.current.read()
+    with staged(cur.build_current(staging.thin_change_log(m.baseline_bronze, None)), "baseline_state") as stored:
+        store.state.start_from(cur.refresh(stored, staging.thin_change_log(None, m.updates_bronze)))
+    handler = landing.RefreshingIngest(store.updates, after=m.updates_bronze.agg(F.max("file_name")).first()[0], state=store.state)
+    _await(landing.run_stream(landing.delivered_files(spark, data_dir), handler, f"{store.root}/checkpoints/refresh"))
+    return store.state.read()
 
 
 def streaming_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day (UTC): update files, citation records and listed deletes, as a running count."""
     root = new_run_folder(spark, "change_counts")
-    table = VersionedTable(spark, f"{root}/daily")
     files = landing.in_feed(landing.delivered_files(spark, data_dir), "", feeds.UPDATES)
     counts = landing.daily_change_counts(files)
-    _await(landing.run_stream(counts, landing.SnapshotSink(table), f"{root}/checkpoint", output_mode="complete"))
-    return table.read("day date, files bigint, upserts bigint, deletes bigint")
+    _await(landing.run_stream(counts, landing.ReplacingSink(f"{root}/daily"), f"{root}/checkpoint", output_mode="complete"))
+    return read_table(spark, f"{root}/daily", "day date, files bigint, upserts bigint, deletes bigint")

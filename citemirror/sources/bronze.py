@@ -1,160 +1,110 @@
-"""Bronze tables: append-only record tables fed by loads.
+"""Bronze: every record delivered by a feed, as Parquet partitioned by feed and load.
 
-Layout under a table folder::
+Layout::
 
-    <root>/data/batch=<id>/part-*.parquet     rows of one load
-    <root>/_commits/batch=<id>/part-*.parquet one row per finished load
+    <root>/feed=<feed>/load=<number>/last_file=<name>/part-*.parquet
 
-A load writes its rows to its own batch folder, then appends one commit row.
-Readers see only committed batches, so an interrupted load leaves nothing
-visible and a rerun neither loses nor repeats rows.  A *fresh* load (a new
-yearly snapshot) starts a new generation: readers see only the newest
-generation, which empties the table without deleting anything.
+A load becomes visible when Spark puts its partition in place, so a load that
+stops earlier leaves nothing behind.  Load numbers rise over both feeds; they
+are the load time in microseconds.  ``last_file``, the highest file name of a
+load, is the feed's cursor.  Both are read from partition names alone.
 
-A table may also be seeded by existing record tables (``seed``), which count as
-the oldest generation.
+What ranking and checks need is stored beside each document: its record type,
+PMID, deleted PMIDs and content hash.  They parse no document again.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citemirror.sources.tables import delete_folder
+from citemirror.functions import fields
+from citemirror.functions.hashing import content_hash
+from citemirror.functions.variant import with_document
+from citemirror.sources.tables import read_table, replace_partitions, replace_table, staged
 
 BRONZE_COLUMNS = ["file_name", "record_index", "ingestion_ts", "raw_data"]
-_COMMIT_SCHEMA = (
-    "generation string, batch string, load_key string, kind string, ingestion_ts double, files bigint, rows bigint, "
-    "cursor string"
-)
-
-
-_WRITTEN_HERE: set[str] = set()
-
-
-def _next_generation() -> str:
-    return f"{time.time_ns():020d}"
+SCHEMA = ("file_name string, record_index bigint, ingestion_ts double, raw_data string, record_type string, pmid string, "
+          "deleted_pmids array<string>, content_hash string, feed string, load bigint, last_file string")
+_PARTITIONS = ["feed", "load", "last_file"]
+_LOOKUP = {"parquet.bloom.filter.enabled#pmid": "true", "parquet.bloom.filter.expected.ndv#pmid": "100000"}
+"""A search for one PMID skips the row groups that don't have it."""
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """A bronze-shaped Parquet table (file_name, record_index, ingestion_ts, raw_data)."""
+    """A table of records as loads produce them (file_name, record_index, ingestion_ts, raw_data)."""
     return spark.read.parquet(path).select(*BRONZE_COLUMNS)
 
 
+def with_keys(records: DataFrame) -> DataFrame:
+    """Records with record_type, pmid (of citations), deleted_pmids (of deletes) and content_hash."""
+    d = F.col("d")
+    kind = fields.record_type(d)
+    return with_document(records.select(*BRONZE_COLUMNS)).select(
+        *BRONZE_COLUMNS, kind.alias("record_type"), F.when(kind == "citation", fields.pmid(d)).alias("pmid"),
+        F.when(kind == "delete", fields.deleted_pmids(d)).alias("deleted_pmids"), content_hash(F.col("raw_data")).alias("content_hash"))
+
+
 @dataclass
 class BronzeTable:
-    """A bronze table under ``root``, optionally seeded by existing record tables."""
+    """The records of one feed in the bronze table under ``root``."""
 
     spark: SparkSession
     root: str
-    seed: tuple[str, ...] = field(default_factory=tuple)
-
-    @property
-    def _data(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-            raise
-
-    def _commit_rows(self) -> list:
-        return self.commits().select("generation", "batch", "load_key", "kind", "ingestion_ts", "cursor").collect()
-
-    @staticmethod
-    def _visible(rows) -> tuple[str | None, list[str]]:
-        if not rows:
-            return None, []
-        gen = max(r["generation"] for r in rows)
-        return gen, sorted(r["batch"] for r in rows if r["generation"] == gen and r["kind"] == "append")
-
-    def read(self, commit_rows: list | None = None) -> DataFrame:
-        """All visible rows: the seed tables, unless a fresh generation replaced them, plus committed loads."""
-        gen, batches = self._visible(self._commit_rows() if commit_rows is None else commit_rows)
-        parts: list[DataFrame] = []
-        if gen is None or gen == "":
-            parts += [read_records(self.spark, p) for p in self.seed]
-        if batches:
-            data = self.spark.read.option("basePath", self._data).parquet(
-                *[f"{self._data}/batch={b}" for b in batches])
-            parts.append(data.select(*BRONZE_COLUMNS))
-        if not parts:
-            return self.spark.createDataFrame(
-                [], "file_name string, record_index bigint, ingestion_ts double, raw_data string")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def load_state(self) -> tuple[list, str | None, float]:
-        """Commit rows, the name cursor (largest loaded file name) and the next load time, in one pass."""
-        rows = self._commit_rows()
-        cursor, latest = self.read(rows).agg(F.max("file_name"), F.max("ingestion_ts")).first()
-        generation = self._visible(rows)[0]
-        cursor = max([x for x in (cursor, *(r["cursor"] for r in rows if r["generation"] == generation)) if x], default=None)
-        committed = [r["ingestion_ts"] for r in rows if r["ingestion_ts"] is not None]
-        floor = max([x for x in (latest, *committed) if x is not None] + [0.0])
-        return rows, cursor, max(time.time(), floor + 1e-3)
+    feed: str
+
+    def _all(self) -> DataFrame:
+        return read_table(self.spark, self.root, SCHEMA)
+
+    def read(self, after: int = -1) -> DataFrame:
+        """The feed's records, those of loads numbered above ``after`` only."""
+        return self._all().where((F.col("feed") == self.feed) & (F.col("load") > after) & F.col("file_name").isNotNull())
+
+    def progress(self) -> tuple[str | None, int]:
+        """The highest file name loaded, None for an empty table, and a number for the next load, above all earlier ones."""
+        cursor, latest = self._all().agg(F.max(F.when(F.col("feed") == self.feed, F.col("last_file"))), F.max("load")).first()
+        return cursor, max(time.time_ns() // 1000, (latest or 0) + 1000)
 
     def cursor(self) -> str | None:
-        """The largest loaded file name, or None for an empty table."""
-        return self.load_state()[1]
-
-    def append(self, records: DataFrame, ingestion_ts: float, load_key: str | None = None,
-               commit_rows: list | None = None, fresh: bool = False) -> str | None:
-        """Write a load's rows to a new batch folder and commit it.
-
-        ``records`` has file_name, record_index and raw_data; every row gets
-        ``ingestion_ts``.  A ``load_key`` (such as a stream's batch id) that is
-        already committed is skipped, so a replayed micro-batch adds nothing.
-        With ``fresh`` the same commit that shows the new rows hides all earlier
-        ones, so a load that fails leaves the table as it was.
-        Returns the batch id, or None when skipped.
-        """
-        rows = self._commit_rows() if commit_rows is None else commit_rows
-        if load_key is not None and any(r["load_key"] == load_key for r in rows):
+        return self.progress()[0]
+
+    def add(self, records: DataFrame, last_file: str, load: int, ingestion_ts: float) -> None:
+        """Append newly parsed records (file_name, record_index, raw_data) as the load of this number."""
+        self._write(records.withColumn("ingestion_ts", F.lit(ingestion_ts)), load, last_file)
+
+    def adopt(self, records: DataFrame) -> int | None:
+        """Append records of another bronze table, which keep their load times, as one load; None if there are none."""
+        last_file, latest = records.agg(F.max("file_name"), F.max("ingestion_ts")).first()
+        if last_file is None:
             return None
-        data = records.select("file_name", "record_index", F.lit(float(ingestion_ts)).alias("ingestion_ts"), "raw_data")
-        generation = _next_generation() if fresh else self._visible(rows)[0] or ""
-        return self._write(data, generation, load_key, float(ingestion_ts))
+        load = max(int(latest * 1e6), self.progress()[1])
+        self._write(records, load, last_file)
+        return load
+
+    def _partitioned(self, records: DataFrame, load: int, last_file: str) -> DataFrame:
+        return with_keys(records).withColumns({"feed": F.lit(self.feed), "load": F.lit(load), "last_file": F.lit(last_file)})
+
+    def _write(self, records: DataFrame, load: int, last_file: str) -> None:
+        replace_partitions(self._partitioned(records, load, last_file), self.root, _PARTITIONS, **_LOOKUP)
+
+    def replace(self, records: DataFrame, last_file: str) -> None:
+        """Make newly parsed records the feed's only ones; nothing changes if they can't be parsed."""
+        load = self.progress()[1]
+        with staged(self._partitioned(records.withColumn("ingestion_ts", F.lit(load / 1e6)), load, last_file), "snapshot") as rows:
+            replace_table(rows.drop("feed"), f"{self.root}/feed={self.feed}", _PARTITIONS[1:])
 
-    def replace(self, records: DataFrame) -> None:
-        """Make ``records`` (all bronze columns) the whole table; the name cursor stays where it was.
+    def erase(self, pmids: DataFrame) -> None:
+        """Delete the citation records of these PMIDs (``pmid``) by rewriting the loads that hold any.
 
-        One commit switches readers over, so an interrupted run loses nothing.
-        Earlier batches that this process wrote are then deleted; seed tables
-        and batches of other runs are left to whoever owns them.
+        Delete records and citations without a PMID stay.  A rewritten load
+        keeps a row without file name, so that it is replaced even when nothing
+        else is left of it, and the cursor stays where it was.
         """
-        rows, cursor, ts = self.load_state()
-        self._write(records.select(*BRONZE_COLUMNS), _next_generation(), None, ts, cursor)
-        for path in {f"{self._data}/batch={r['batch']}" for r in rows} & _WRITTEN_HERE:
-            delete_folder(self.spark, path)
-            _WRITTEN_HERE.discard(path)
-
-    def _write(self, data: DataFrame, generation: str, load_key: str | None, ts: float, cursor: str | None = None) -> str:
-        batch = f"{int(ts * 1e6):020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._data}/batch={batch}"
-        data.write.mode("errorifexists").parquet(path)
-        _WRITTEN_HERE.add(path)
-        written = self.spark.read.parquet(path).agg(F.count(F.lit(1)), F.countDistinct("file_name")).first()
-        self._commit(generation, batch, load_key, "append", ts, written[1], written[0], cursor)
-        return batch
-
-    def committed(self, load_key: str) -> bool:
-        return any(r["load_key"] == load_key for r in self._commit_rows())
-
-    def _commit(self, generation: str, batch: str, load_key: str | None, kind: str, ts: float | None,
-                files: int, rows: int, cursor: str | None) -> None:
-        row = [(generation, batch, load_key, kind, ts, int(files), int(rows), cursor)]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._commits)
+        rows = self._all().where(F.col("feed") == self.feed)
+        touched = rows.join(pmids, "pmid", "left_semi").select(*_PARTITIONS).distinct()
+        with staged(touched, "touched") as loads:
+            kept = rows.where("file_name IS NOT NULL").join(pmids, "pmid", "left_anti").join(loads, _PARTITIONS, "left_semi")
+            replace_partitions(kept.unionByName(loads, allowMissingColumns=True), self.root, _PARTITIONS, **_LOOKUP)

@@ -1,95 +1,72 @@
-"""Versioned Parquet tables for the current state and the marts.
+"""Parquet tables at a fixed place: a plain read of a table's folder gives each of its rows once.
 
-Parquet has no MERGE or DELETE, and a table cannot be overwritten while it is
-being read.  Each write therefore goes to a new version folder, and a version
-becomes visible only once Spark's output committer has marked the folder
-complete (``_SUCCESS``, written at job commit).  Readers take the newest
-complete version, so a whole table is replaced at once (a year with no rows
-left has no partition), and an interrupted write is never seen.
-
-Superseded versions written earlier in the same process can be removed to make
-deletes physical; versions from other runs are left in place.
+Spark's own overwriting replaces a whole table or only the partitions that have
+new rows.  Either way the old files are gone afterwards, whoever wrote them, so
+deletes are physical.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-_COMPLETE = "_SUCCESS"
-_WRITTEN_HERE: set[str] = set()
+from citemirror.session import new_run_folder
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-@dataclass
-class VersionedTable:
-    spark: SparkSession
-    root: str
-
-    def _version_path(self, version: str) -> str:
-        return f"{self.root}/v={version}"
-
-    def versions(self) -> list[str]:
-        """Complete versions, oldest first (listed from the file system, no Spark job)."""
-        fs, jvm = _hadoop_fs(self.spark, self.root)
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v=*/{_COMPLETE}"))
-        if found is None:
-            return []
-        return sorted(st.getPath().getParent().getName()[2:] for st in found)
-
-    def latest_path(self) -> str | None:
-        v = self.versions()
-        return self._version_path(v[-1]) if v else None
-
-    def write(self, df: DataFrame, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> str:
-        """Write ``df`` as the newest version and return its folder."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = self._version_path(version)
-        writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
-        w = writer_df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        _WRITTEN_HERE.add(path)
-        return path
-
-    def read(self, schema: str | None = None) -> DataFrame:
-        path = self.latest_path()
-        if path is None:
-            if schema is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
-
-    def remove_superseded(self) -> list[str]:
-        """Delete older versions that this process wrote itself; return the removed folders."""
-        v = self.versions()
-        removed = []
-        for old in v[:-1]:
-            path = self._version_path(old)
-            if path in _WRITTEN_HERE:
-                delete_folder(self.spark, path)
-                _WRITTEN_HERE.discard(path)
-                removed.append(path)
-        return removed
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path, on any file system Spark reads, is a folder."""
-    fs, jvm = _hadoop_fs(spark, path)
-    return fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(path)).isDirectory()
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table's rows; none before it is first written."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)  # partition columns would come last
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Make ``rows`` the whole table; a partition without rows disappears.
+
+    ``rows`` can't be read from the table itself.  A run that stops half-way
+    leaves the table incomplete, so it should be written from a ``staged`` copy
+    and be possible to build again.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], **options: str) -> None:
+    """Replace the partitions that ``rows`` has rows for, each at once, and leave the others alone.
+
+    New files are complete before the first partition is replaced, so ``rows``
+    may be read from the table itself.
+    """
+    writer = rows.write.mode("overwrite").options(**options).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder through the Hadoop file system that holds it."""
-    fs, jvm = _hadoop_fs(spark, path)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
\ No newline at end of file
+@contextmanager
+def staged(rows: DataFrame, name: str = "staged") -> Iterator[DataFrame]:
+    """``rows`` written once to a scratch copy in the shared folder, which is deleted when the block ends."""
+    spark, path = rows.sparkSession, new_run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        fs, hpath = _hadoop_fs(spark, path)
+        fs.delete(hpath, True)

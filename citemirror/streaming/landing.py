@@ -5,10 +5,9 @@ A landing stream is any streaming DataFrame of delivered files with
 ``binaryFile`` source over a landing folder (``landing_files``) or a file
 stream over a table of delivered files (``delivered_files``).
 
-Each micro-batch runs in ``foreachBatch`` and is made idempotent by its batch
-id: the bronze append is committed under the key ``<stream>:<batch id>``, so
-a batch replayed after a failure adds nothing twice, and the stream's
-checkpoint resumes from the last completed batch.
+Each micro-batch runs in ``foreachBatch``.  Its files enter bronze together, so a
+batch replayed after a failure finds them loaded and adds nothing twice, and the
+stream's checkpoint resumes from the last completed batch.
 """
 
 from __future__ import annotations
@@ -20,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citemirror.operators import current as cur
 from citemirror.operators import staging
+from citemirror.operators.state import StoredState
 from citemirror.sources import feeds
 from citemirror.sources.bronze import BronzeTable
-from citemirror.sources.ingest import file_name_of, ship_package, xml_records
-from citemirror.sources.tables import VersionedTable, is_folder
+from citemirror.sources.ingest import file_name_of, ship_package
+from citemirror.sources.tables import is_folder, replace_table
 
 FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -66,52 +65,30 @@ def in_feed(files: DataFrame, base: str = "", feed: str = feeds.UPDATES, relativ
 
 @dataclass
 class BronzeIngest:
-    """foreachBatch handler: append a micro-batch's new files to update bronze."""
+    """foreachBatch handler: append a micro-batch's new files to update bronze.
+
+    Files named up to ``after`` count as loaded elsewhere.  A micro-batch that
+    comes again finds its own files below the cursor and adds nothing.
+    """
 
     bronze: BronzeTable
-    stream_name: str
     base: str = ""
     relative: bool = True
+    after: str | None = None
 
-    def new_records(self, batch: DataFrame, cursor: str | None) -> DataFrame:
-        files = in_feed(batch, self.base, feeds.UPDATES, self.relative)
-        todo = feeds.new_files(files, cursor).where(F.col("length") > 0)
-        return xml_records(todo.select("file_name", "content"))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> str | None:
-        key = f"{self.stream_name}:{batch_id}"
-        rows, cursor, ts = self.bronze.load_state()
-        if any(r["load_key"] == key for r in rows):
-            return None
-        return self.bronze.append(self.new_records(batch, cursor), ts, load_key=key, commit_rows=rows)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        feeds.load_listed(self.bronze, in_feed(batch, self.base, feeds.UPDATES, self.relative), self.after)
 
 
 @dataclass
 class RefreshingIngest(BronzeIngest):
-    """foreachBatch handler: append to update bronze, then refresh the current state."""
-
-    current: VersionedTable | None = None
+    """foreachBatch handler: append to update bronze, then merge what isn't merged yet into the current state."""
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> str | None:
-        added = super().__call__(batch, batch_id)
-        # A replayed micro-batch is in bronze already, but its refresh may be missing; applying it again changes nothing.
-        key = f"{self.stream_name}:{batch_id}"
-        loaded = added or next(r["batch"] for r in self.bronze.load_state()[0] if r["load_key"] == key)
-        apply_changes(self.current, feeds.bronze_batch(batch.sparkSession, self.bronze, loaded))
-        return added
+    state: StoredState | None = None
 
-
-def apply_changes(current: VersionedTable, records: DataFrame) -> str:
-    """Apply the changes in newly loaded update records to the current state and write the next version.
-
-    Only these records count.  Reading on from the state's newest load time
-    instead would apply older changes again after a delete had removed the
-    newest row.
-    """
-    new_state = cur.refresh(current.read(), staging.thin_change_log(None, records), watermark=-1.0)
-    path = current.write(new_state.select(*cur.CURRENT_COLUMNS))
-    current.remove_superseded()
-    return path
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        self.state.merge(staging.keyed_changes(self.bronze.read(after=self.state.merged_load())))
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
@@ -175,11 +152,10 @@ def daily_change_counts(files: DataFrame) -> DataFrame:
 
 
 @dataclass
-class SnapshotSink:
-    """foreachBatch handler writing each complete result as a new table version."""
+class ReplacingSink:
+    """foreachBatch handler: each complete result replaces the table at ``path``."""
 
-    table: VersionedTable
+    path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch)
-        self.table.remove_superseded()
+        replace_table(batch, self.path)

@@ -10,10 +10,10 @@ import json
 
 import pytest
 
-from citemirror.operators import history
+from citemirror.operators import audit, history
 from citemirror.plans import history_jobs, ingest_jobs, jobs, reference_sql
 from citemirror.plans.pipeline import MirrorStore, backfill_late, erase_removed, refresh_mirror
-from citemirror.sources.feeds import BASELINE, UPDATES, load_feed
+from citemirror.sources.feeds import BASELINE, UPDATES, load_feed, load_snapshot
 from citemirror.sources.ingest import FeedFileRejected
 from tests.conftest import duckdb_rows, normalize_rows
 
@@ -77,7 +77,7 @@ def test_late_files_repair_the_state_without_undoing_newer_changes(spark, tmp_pa
                  + citation(4, "four"), u5=citation(1, "not read again"), u6=citation(5, "not late"))
     assert sorted(map(tuple, backfill_late(store, late).collect())) == [
         ("2", "update", "u4.xml.gz"), ("3", "delete", "u4.xml.gz"), ("4", "insert", "u4.xml.gz")]
-    assert {r.source_id: r.title for r in store.current.read().collect()} == {"1": "one, new", "2": "two, late", "4": "four"}
+    assert {r.source_id: r.title for r in store.state.read().collect()} == {"1": "one, new", "2": "two, late", "4": "four"}
     assert backfill_late(store, late).collect() == []
 
 
@@ -88,7 +88,7 @@ def test_erasure_is_physical_and_keeps_everything_else(spark, tmp_path):
     erase_removed(store)
     kept = lambda: sorted((r.file_name, r.record_index) for t in (store.baseline, store.updates) for r in t.read().collect())
     assert kept() == [("b1.xml.gz", 0), ("u5.xml.gz", 0), ("u5.xml.gz", 1), ("u6.xml.gz", 0), ("u7.xml.gz", 0)]
-    every_file = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/bronze/baseline/data")
+    every_file = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/bronze")
     assert every_file.where("raw_data LIKE '%secret%'").count() == 0
     assert store.baseline.cursor() == "b2.xml.gz"  # so the erased file isn't loaded again
     before = kept()
@@ -100,7 +100,7 @@ def test_malformed_snapshot_leaves_the_old_baseline(spark, tmp_path):
     store = MirrorStore(spark, str(tmp_path))
     load_feed(store.baseline, files(spark, b1=citation(1, "one")), "", BASELINE)
     with pytest.raises(FeedFileRejected, match="b2"):
-        load_feed(store.baseline, files(spark, b2="<MedlineCitation>"), "", BASELINE, fresh=True)
+        load_snapshot(store.baseline, files(spark, b2="<MedlineCitation>"), "", BASELINE)
     assert [r.file_name for r in store.baseline.read().collect()] == ["b1.xml.gz"]
 
 
@@ -112,3 +112,21 @@ def test_refresh_reports_rows_and_failed_checks_per_relation(spark, tiny_dir):
     assert ingest_jobs.refresh_mirror_job(spark, tiny_dir, dry_run=True).collect() == []
     with pytest.raises(Exception, match="data checks failed"):
         ingest_jobs.refresh_mirror_job(spark, tiny_dir, on_failed_check="stop")
+
+
+def test_differences_of_a_new_baseline(spark):
+    def log(*rows):
+        return spark.createDataFrame([("f", i, 1.0, p, "upsert", *fields, d) for i, (p, fields, d) in enumerate(rows)],
+                                     CHANGES.replace(", raw_data string", "") + ", " + ", ".join(f"{c} string" for c in audit.COMPARED) + ", raw_data string")
+
+    same, other = ("a",) * 7, ("a", None, "b", *("a",) * 4)
+    new = log(("1", same, document("x")), ("2", same, document("x")), ("3", other, document("y")), ("4", same, document("z")), (None, same, document("x")))
+    old = log(("1", same, document("x", spaced=True)), ("3", same, document("x")), ("4", same, document("x")), ("5", same, document("x")))
+    got = {r.source_id: (r.finding, r.changed_fields) for r in audit.baseline_differences(new, old).collect()}
+    assert got == {"2": ("missing", None), "3": ("changed", ["authors", "doi"]), "4": ("changed", []), "5": ("extra", None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_audit_finds_the_difference_in_pmids(spark, data_root, folder):
+    found = history_jobs.audit_new_baseline(spark, f"{data_root}/{folder}").groupBy("finding").count().collect()
+    assert {r.finding for r in found} == {"missing", "extra", "changed"}

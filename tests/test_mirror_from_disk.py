@@ -34,7 +34,7 @@ def test_refresh_from_a_folder_with_a_resumed_baseline(spark, tmp_path, scheme):
     def refresh():
         files = list_feed_files(spark, f"{scheme}{landing}", BASELINE).unionByName(list_feed_files(spark, f"{scheme}{landing}", UPDATES))
         refresh_mirror(store, files)
-        return {r.source_id: r.title for r in store.current.read().collect()}
+        return {r.source_id: r.title for r in store.state.read().collect()}
 
     deliver(landing, BASELINE, "med01n0001", citation(1, "one"), citation(2, "two"))
     deliver(landing, UPDATES, "med01n0010", citation(2, "two, revised"))
@@ -42,7 +42,7 @@ def test_refresh_from_a_folder_with_a_resumed_baseline(spark, tmp_path, scheme):
     deliver(landing, BASELINE, "med01n0002", citation(3, "three"))
     deliver(landing, UPDATES, "med01n0011", citation(4, "four"), "<DeleteCitation><PMID>1</PMID></DeleteCitation>")
     assert refresh() == {"2": "two, revised", "3": "three", "4": "four"}
-    assert {r.source_id for r in store.mart("knowledge").read().collect()} == {"2", "3", "4"}
+    assert {r.source_id for r in store.mart("knowledge").collect()} == {"2", "3", "4"}
 
 
 def test_failed_checks_can_be_reported_without_blocking(spark, tmp_path):
@@ -51,7 +51,7 @@ def test_failed_checks_can_be_reported_without_blocking(spark, tmp_path):
     files = list_feed_files(spark, str(tmp_path), BASELINE).unionByName(list_feed_files(spark, str(tmp_path), UPDATES))
     report = refresh_mirror(store := MirrorStore(spark, str(tmp_path / "m")), files, block_on_failure=False).collect()
     assert any(r.status == "failed" for r in report)
-    assert store.mart("knowledge").read().count() == 2
+    assert store.mart("knowledge").count() == 2
 
 
 def test_stream_reads_a_table_of_part_files(spark, tiny_dir, tmp_path):

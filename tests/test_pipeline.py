@@ -129,11 +129,11 @@ def test_reload_baseline_drops_pmids_missing_from_new_snapshot(spark, store):
 def test_refresh_mirror_publishes_marts_and_dry_run_writes_nothing(spark, store):
     files = files_df(spark, [("baseline/c0001.xml.gz", BASELINE_FILE), ("updatefiles/c0002.xml.gz", UPDATE_FILE)])
     dry = refresh_mirror(store, files, target="all", dry_run=True).collect()
-    assert dry[0]["status"] == "dry_run" and store.current.latest_path() is None
+    assert dry[0]["status"] == "dry_run" and store.state.read().count() == 0
     assert refresh_mirror(store, files, target="nothing").collect()[0]["status"] == "unknown_target"
     report = {(r["step"], r["target"]): r for r in refresh_mirror(store, files, target="all").collect()}
     assert report[("publish", "current_citations")]["rows"] == 2
     assert report[("publish", "knowledge")]["rows"] == 1
-    assert store.mart("authors").read().count() == 3
-    year_2011 = store.mart("knowledge").read().where(F.col("publication_year") == 2011)
+    assert store.mart("authors").count() == 3
+    year_2011 = store.mart("knowledge").where(F.col("publication_year") == 2011)
     assert "PartitionFilters: [isnotnull(publication_year" in year_2011._jdf.queryExecution().executedPlan().toString()

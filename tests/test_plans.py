@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from citemirror.operators import current as cur
 from citemirror.operators import marts, staging
+from citemirror.operators.cdc import latest_per_key
+from citemirror.plans import jobs, reports
 from citemirror.plans.inputs import Mirror
+from citemirror.plans.pipeline import MirrorStore
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
 
@@ -49,3 +52,23 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
     assert marts.knowledge_mart(m.current).count() > 0
+
+
+def shuffled_columns(df) -> str:
+    """The exchanges of a plan with the columns that go into them."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return "\n".join(lines[i + 1] for i, line in enumerate(lines) if "Exchange" in line)
+
+
+def test_ranking_for_few_fields_shuffles_no_documents(spark, small_dir):
+    for job in (jobs.high_watermark, jobs.cdc_hard_delete, jobs.language_filter, reports.citations_per_year):
+        text = shuffled_columns(job(spark, small_dir))
+        assert "pmid" in text and "raw_data" not in text and "authors" not in text
+
+
+def test_stored_changes_are_ranked_without_parsing(spark, small_dir, tmp_path):
+    store = MirrorStore(spark, str(tmp_path))
+    store.baseline.adopt(Mirror.from_folder(spark, small_dir).baseline_bronze)
+    winners = latest_per_key(store.changes(), carry=["operation"])
+    assert "parse" not in plan_text(winners).lower() and "raw_data" not in plan_text(winners)
+    assert "IsNotNull(pmid)" in plan_text(store.baseline.read().where("pmid = '1'"))
