@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from citemirror.llm.words import as_bytes, put_back, set_aside, text_slices
 from citemirror.sources.ingest import ship_package
 
+MIN_WORDS = 6
+"""Words that a passage must have to be removed from a longer text, so that closing brackets of code stay."""
+
 
 def _lines(text: bytes | None) -> tuple[list[bytes], list[int]]:
     """The lines of a text and the places of those that aren't blank."""
@@ -63,6 +66,19 @@ def _candidate_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.binary())], ["key", "bytes"])
 
 
+def _runs(filled: list[int], gone: set[int]) -> Iterator[list[int]]:
+    """The lines to remove in runs that no other line interrupts."""
+    run: list[int] = []
+    for i in filled:
+        if i in gone:
+            run.append(i)
+        elif run:
+            yield run
+            run = []
+    if run:
+        yield run
+
+
 def _without(text: bytes, places: list[dict]) -> tuple[bytes, int]:
     """The text without the pairs at these places, and the number of lines it lost."""
     lines, filled = _lines(text)
@@ -73,6 +89,9 @@ def _without(text: bytes, places: list[dict]) -> tuple[bytes, int]:
             gone.update(range(filled[p["at"]], filled[p["at"] + 1] + 1))
     if gone.issuperset(filled):
         return b"", len(lines)
+    for run in _runs(filled, gone):
+        if sum(len(lines[i].split()) for i in run) < MIN_WORDS:
+            gone.difference_update(range(run[0], run[-1] + 1))
     return b"\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
 
@@ -92,7 +111,7 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ``removed`` names an extra column for the number of lines a document lost.
 
     * Blank lines don't count towards the two; those inside a passage must be the same and go with it.
-    * A single line that is repeated between other lines stays.
+    * A single line that is repeated between other lines stays, and so does a passage of fewer than MIN_WORDS words.
     * A NULL text stays NULL; a text of two or more lines that is repeated whole becomes empty, its row stays.
     * A row without id is returned as it is and is no first place for others.
     * Rows that repeat a document (same id, same text) lose nothing to each other.

@@ -69,58 +69,77 @@ class Network:
         self.around, self.classes, self.words = (x.reshape(s) for x, s in zip(np.split(flat, cuts), _SHAPES))
 
     def _hidden(self, context: np.ndarray) -> np.ndarray:
-        h = np.tanh(sum(self.around[context[:, j]] for j in range(context.shape[1])))
-        return np.concatenate([h, np.ones((len(h), 1), np.float32)], axis=1)
+        h = np.ones((len(context), WIDTH + 1), np.float32)
+        np.tanh(sum(self.around[context[:, j]] for j in range(context.shape[1])), out=h[:, :-1])
+        return h
 
     @staticmethod
-    def _log_softmax(z: np.ndarray) -> np.ndarray:
-        z = z - z.max(axis=1, keepdims=True)
-        return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
-
-    def _by_class(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(target, kind="stable")
-        ends = np.searchsorted(target[order], np.arange(CLASSES + 1) * CLASSES)
+    def _by_class(target: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+        """For sorted targets, each class found with its places and the rows of its words."""
+        ends = np.searchsorted(target, np.arange(CLASSES + 1) * CLASSES)
         for c in range(CLASSES):
             if ends[c] < ends[c + 1]:
-                yield c, order[ends[c]:ends[c + 1]]
+                yield c, slice(ends[c], ends[c + 1]), slice(c * CLASSES, (c + 1) * CLASSES)
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        h = self._hidden(context)
-        out = self._log_softmax(h @ self.classes.T)[np.arange(len(target)), target // CLASSES]
-        for c, at in self._by_class(target):
-            within = self._log_softmax(h[at] @ self.words[c * CLASSES:(c + 1) * CLASSES].T)
-            out[at] += within[np.arange(len(at)), target[at] % CLASSES]
+        order = _order(target)
+        h, target = self._hidden(context[order]), target[order]
+        found = _log_share(h @ self.classes.T, target // CLASSES)
+        for _, at, rows in self._by_class(target):
+            found[at] += _log_share(h[at] @ self.words[rows].T, target[at] % CLASSES)
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def train(self, context: np.ndarray, target: np.ndarray, seen: Network, rate: float = 0.1) -> None:
         """One step on a batch; ``seen`` sums squared gradients, which set the step of each weight (AdaGrad)."""
+        order = _order(target)
+        context, target = context[order], target[order]
         h = self._hidden(context)
-        back = np.zeros_like(h)
 
         def step(weights, squares, grad):
             squares += grad * grad
             weights -= rate * grad / (np.sqrt(squares) + 1e-4)
 
-        error = np.exp(self._log_softmax(h @ self.classes.T))
-        error[np.arange(len(target)), target // CLASSES] -= 1
-        back += error @ self.classes
-        for c, at in self._by_class(target):
-            rows = slice(c * CLASSES, (c + 1) * CLASSES)
-            within = np.exp(self._log_softmax(h[at] @ self.words[rows].T))
-            within[np.arange(len(at)), target[at] % CLASSES] -= 1
+        error = _error(h @ self.classes.T, target // CLASSES)
+        back = error @ self.classes
+        for _, at, rows in self._by_class(target):
+            within = _error(h[at] @ self.words[rows].T, target[at] % CLASSES)
             back[at] += within @ self.words[rows]
             step(self.words[rows], seen.words[rows], within.T @ h[at] / len(target))
         step(self.classes, seen.classes, error.T @ h / len(target))
         inner = (back[:, :-1] * (1 - h[:, :-1] ** 2)) / len(target)
         for j in range(context.shape[1]):
-            order = np.argsort(context[:, j], kind="stable")
-            rows, start = np.unique(context[order, j], return_index=True)
-            grad = np.add.reduceat(inner[order], start, axis=0)
+            order = _order(context[:, j])
+            places = context[order, j]
+            start = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+            grad, rows = np.add.reduceat(inner[order], start, axis=0), places[start]
             squares = seen.around[rows] + grad * grad
             seen.around[rows] = squares
             self.around[rows] -= rate * grad / (np.sqrt(squares) + 1e-4)
 
 
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """Numbers this small are sorted by their digits, in time in proportion to their count."""
+    return np.argsort(numbers.astype(np.int16), kind="stable")
+
+
+def _error(z: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The probabilities that the outputs ``z`` stand for, less 1 for the right ones; overwrites ``z``."""
+    z -= z.max(axis=1, keepdims=True)
+    np.exp(z, out=z)
+    z /= z.sum(axis=1, keepdims=True)
+    z[np.arange(len(z)), right] -= 1
+    return z
+
+
+def _log_share(z: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The log-probability of the right output in each row; overwrites ``z``."""
+    z -= z.max(axis=1, keepdims=True)
+    found = z[np.arange(len(z)), right]
+    return found - np.log(np.exp(z, out=z).sum(axis=1))
+
+
 def _numbered(texts: list[bytes | None], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of all documents in a row, with edges between them, and the number of words of each."""
     docs = split_words(texts)

@@ -13,7 +13,7 @@ may have been edited and another one not.
 
 Everything is built-in column functions.  Questions and documents are hashed at
 every word, so any ``WINDOW`` template words in common are found.  A question of
-fewer words is looked for as a whole, with the values it has.
+fewer words is looked for as a whole line or sentence, with the values it has.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ def _marked(text: Column) -> Column:
         (rf"(?<![\p{{L}}\p{{N}}{_NAME}])(?=\p{{Lu}}\p{{Ll}})", _START),
         (r"(\p{N}+)", f"{_NUMBER}$1"),
         (rf"({_NUMBER}\p{{N}}+) ?(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f"$1 {_UNIT}"),
+        # A row of values alone would fit any other one, so a value that begins a window of them stays as it is.
+        (rf"[{_MARKS}](?=[\p{{L}}\p{{N}}]+(?:[^\p{{L}}\p{{N}}{_MARKS}]*[{_MARKS}][\p{{L}}\p{{N}}]+){{{WINDOW - 1}}})", ""),
     )
     for pattern, by in steps:
         text = F.regexp_replace(text, pattern, by)
@@ -74,11 +76,18 @@ def _windows(words: Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, size)).alias("hash")))
 
 
-def _every_size(words: Column, sizes: list[int]) -> Column:
-    """The windows of all these sizes."""
-    if len(sizes) == 1:
-        return _windows(words, sizes[0])
-    return F.flatten(F.filter(F.array(*(_windows(words, size) for size in sizes)), lambda found: found.isNotNull()))
+def _plain_words(text: Column) -> Column:
+    """The words of a text in lower case, values included."""
+    words = F.split(F.lower(F.regexp_replace(text, r"(\p{N})[.,](?=\p{N})", "$1")), r"[^\p{L}\p{N}]+")
+    return F.filter(words, lambda w: w != "")
+
+
+def _short_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id, item_id, share: questions of fewer than ``WINDOW`` words that are a line or a sentence of a document."""
+    asked = items.select("item_id", F.xxhash64(_plain_words(F.col("text"))).alias("hash"))
+    units = F.array_union(F.split("text", r"\n"), F.split("text", r"(?<=[.!?])\s+|\n"))
+    held = docs.select("doc_id", F.explode(units).alias("unit")).select("doc_id", F.xxhash64(_plain_words(F.col("unit"))).alias("hash"))
+    return held.join(asked, "hash").select("doc_id", "item_id", F.lit(1.0).alias("share")).distinct()
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -86,27 +95,26 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "
     """doc_id, item_id, share: documents that hold at least ``MIN_SHARE`` of a question's words.
 
     * NULL texts and texts without words match nothing.
-    * A question of fewer than ``WINDOW`` words is found wherever these words follow each other, upper or lower case.
+    * A question of fewer than ``WINDOW`` words is found only as a whole line or sentence with the same values, upper or lower case.
+    * Where ``WINDOW`` or more values follow each other, as in a table of numbers, they must be the same.
     * Rows without id are not reported.  Repeated documents or questions are reported once.
     * Only the id and text columns are read, so other columns may have any name.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("doc_id").isNotNull())
     items = (benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
              .where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).distinct()
-             .select("item_id", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values"),
+             .select("item_id", "text", template_words(F.col("text")).alias("words"), template_values(F.col("text")).alias("values"),
                      _template(F.translate(_marked(F.col("text")), _START, "")).alias("plain_starts"))
              # A text that ends in a full stop has an empty last word.
-             .select("item_id", *(F.filter(c, lambda w: w != "").alias(c) for c in ("words", "values", "plain_starts")))
+             .select("item_id", "text", *(F.filter(c, lambda w: w != "").alias(c) for c in ("words", "values", "plain_starts")))
              .where(F.size("words") > 0))
-    short = [r["size"] for r in items.select(F.size("words").alias("size")).where(F.col("size") < WINDOW).distinct().collect()]
-    whole_or_windows = lambda words: F.when(F.size(words) >= WINDOW, _windows(F.col(words), WINDOW)).otherwise(
-        F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(words).alias("hash"))))
-    both = F.arrays_zip(whole_or_windows("words").alias("names"), whole_or_windows("plain_starts").alias("plain"))
+    short, items = items.where(F.size("words") < WINDOW), items.where(F.size("words") >= WINDOW)
+    both = F.arrays_zip(_windows(F.col("words"), WINDOW).alias("names"), _windows(F.col("plain_starts"), WINDOW).alias("plain"))
     asked = items.select("item_id", F.size("words").alias("length"), "values", F.explode(both).alias("w")).select(
         "item_id", "length", F.col("w.names.at").alias("item_at"), F.array_distinct(F.array("w.names.hash", "w.plain.hash")).alias("hashes"),
         F.slice("values", F.col("w.names.at") + 1, WINDOW).alias("item_values"))
     held = (docs.select("doc_id", template_words(F.col("text")).alias("words"))
-            .select("doc_id", F.explode(_every_size(F.col("words"), [WINDOW, *short])).alias("w"))
+            .select("doc_id", F.explode(_windows(F.col("words"), WINDOW)).alias("w"))
             .select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash")))
     matches = held.join(asked.select(F.explode("hashes").alias("hash"), "item_id", "item_at"), "hash").drop("hash")
 
@@ -125,14 +133,14 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, doc_id: str = "
                  lambda p: F.substring(p["theirs"], 1, 1).between(_NAME, _START) & ~(starts(p) & (bare(p["theirs"]) == bare(p["ours"])))),
         lambda p: F.struct(bare(p["theirs"]).alias("theirs"), bare(p["ours"]).alias("ours")))
     copy = ["doc_id", "item_id", "offset"]
-    mixed = (lined_up.select(*copy, "length", F.explode(pairs).alias("p")).groupBy(*copy, "p.theirs")
-             .agg(F.min("p.ours").alias("low"), F.max("p.ours").alias("high"), F.max("length").alias("length"))
-             .where((F.col("low") != F.col("high")) | (F.col("length") < WINDOW) & (F.col("low") != F.col("theirs")))
+    mixed = (lined_up.select(*copy, F.explode(pairs).alias("p")).groupBy(*copy, "p.theirs")
+             .agg(F.min("p.ours").alias("low"), F.max("p.ours").alias("high")).where(F.col("low") != F.col("high"))
              .select(*copy).distinct())
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         F.collect_set("item_at"), lambda at: F.sequence(at, at + WINDOW - 1)))))
-    return (lined_up.join(mixed, copy, "left_anti").groupBy("doc_id", "item_id")
-            .agg(F.least(covered / F.max("length"), F.lit(1.0)).alias("share")).where(F.col("share") >= MIN_SHARE))
+    copies = (lined_up.join(mixed, copy, "left_anti").groupBy("doc_id", "item_id")
+              .agg(F.least(covered / F.max("length"), F.lit(1.0)).alias("share")).where(F.col("share") >= MIN_SHARE))
+    return copies if short.isEmpty() else copies.unionByName(_short_copies(docs, short))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -127,6 +127,18 @@ def test_benchmark_copies_of_short_questions_and_short_runs(spark):
     assert all(r.share <= 1 for r in found)
 
 
+def test_clean_documents_are_no_benchmark_copies(spark):
+    """Numbers, answers and questions are made up for the test."""
+    rng = random.Random(11)
+    series = "Which number comes next in 3 5 7 9 11 13 15 17 19 21 23?"
+    numbers = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
+    docs = {1: numbers(60), 2: f"{prose(rng, 9)} {series} {prose(rng, 9)}", 3: f"{prose(rng, 5)} He said yes to it. {prose(rng, 5)}",
+            4: f"{prose(rng, 5)}\nYes\n{prose(rng, 5)}", 5: numbers(100_000), 6: f"Table {numbers(300)} 3 5 7 9 11 13"}
+    benchmark = spark.createDataFrame([(1, series), (2, "Yes")], "item_id long, text string")
+    found = templates.find_benchmark_copies(spark.createDataFrame([*docs.items()], "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 1), (4, 2)]
+
+
 RECORDS = "record_id long, url string, captured_at timestamp, kind string, headers map<string,string>, body string, day int"
 
 

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -187,6 +188,14 @@ def test_short_shared_passages_are_removed_whole(spark):
     assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs).collect()} == expected
 
 
+def test_short_endings_of_code_stay(spark):
+    """Two functions made up for the test; they share their last lines and a comment of two lines."""
+    note = "// The caller must hold the lock of this table\n// and release it once all rows have been written."
+    docs = {1: f"int one() {{\n{note}\n  if (a) {{\n    go(1);\n    }}\n}}", 2: f"int two() {{\n{note}\n  while (b) {{\n    stop(2);\n    }}\n}}"}
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(spark.createDataFrame([*docs.items()], "doc_id long, text string")).collect()}
+    assert got == {1: docs[1], 2: docs[2].replace(note + "\n", "")}
+
+
 def test_packing_round_trip(spark, rows, none):
     docs = with_odd_rows(spark, rows)
     bins = packing.pack_documents(docs, capacity=100).collect()
@@ -236,6 +245,31 @@ def test_text_verdicts_reject_garbled_text(spark):
     assert not kept.pop(80) and sum(kept.values()) >= 78
 
 
+def test_network_gives_the_probabilities_of_a_plain_softmax():
+    rng = np.random.default_rng(3)
+    net = pseudo_likelihood.Network()
+    target = rng.integers(0, pseudo_likelihood.WORDS, 40).astype(np.int32)
+    places = len(pseudo_likelihood._AROUND)
+    context = rng.integers(0, pseudo_likelihood.WORDS, (40, places)) + np.arange(places) * (pseudo_likelihood.WORDS + 1)
+    share = lambda z, i: math.exp(z[i]) / sum(math.exp(x) for x in z)
+
+    def plain(net, row, word):
+        h = [math.tanh(sum(net.around[c][k] for c in row)) for k in range(pseudo_likelihood.WIDTH)] + [1]
+        out = lambda weights: [sum(a * b for a, b in zip(w, h)) for w in weights]
+        c = word // pseudo_likelihood.CLASSES
+        within = net.words[c * pseudo_likelihood.CLASSES:(c + 1) * pseudo_likelihood.CLASSES]
+        return math.log(share(out(net.classes), c) * share(out(within), word % pseudo_likelihood.CLASSES))
+
+    for _ in range(2):  # as it begins, and trained
+        expected = [plain(net, row, word) for row, word in zip(context, target)]
+        assert np.allclose(net.log_probabilities(context, target), expected, atol=1e-4)
+        before = sum(expected)
+        seen = pseudo_likelihood.Network(np.zeros_like(net.flat))
+        for _ in range(30):
+            net.train(context, target, seen)
+    assert sum(net.log_probabilities(context, target)) > before / 2
+
+
 def test_fluency_prefers_text_in_order(spark, none):
     rng = random.Random(1)
     chain = lambda: " ".join(f"a{k} b{k} c{k} d{k}" for k in (rng.randrange(8) for _ in range(40)))
