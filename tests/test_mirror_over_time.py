@@ -110,15 +110,10 @@ def test_many_runs_end_in_a_full_build(spark, small_dir, tmp_path):
 def test_loads_in_any_order_give_the_same_state(spark, tmp_path):
     rng = random.Random(5)
     body = lambda: "".join(rng.choice([citation, citation, lambda p, t: delete(p)])(rng.randrange(12), f"t{rng.random()}") for _ in range(8))
-    delivered = {f"u{i}": body() for i in range(1, 7)}
-    states = []
-    for order in (list(delivered), rng.sample(list(delivered), len(delivered))):
-        store = MirrorStore(spark, str(tmp_path / order[0] / order[1]))
-        for i, name in enumerate(order):
-            # Each file comes as a baseline of its own store run, so that the name cursor doesn't skip it.
-            part = MirrorStore(spark, str(tmp_path / f"{order[0]}{order[1]}{i}"))
-            load_feed(part.updates, files(spark, **{name: delivered[name]}), "", "updatefiles")
-            store.updates.adopt(part.updates.read())
-            store.state.merge(store.changes(after=store.state.merged_load()))
-        states.append(titles(store.state.read()))
-    assert states[0] == states[1] != {}
+    delivered = MirrorStore(spark, str(tmp_path / "delivered"))
+    load_feed(delivered.updates, files(spark, **{f"u{i}": body() for i in range(4)}), "", "updatefiles")
+    store = MirrorStore(spark, str(tmp_path / "mirror"))
+    for i in (2, 0, 3, 1):
+        store.updates.adopt(delivered.updates.read().where(f"file_name = 'u{i}.xml.gz'"))
+        store.state.merge(store.changes(after=store.state.merged_load()))
+    assert titles(store.state.read()) == titles(cur.build_current(delivered.changes())) != {}
