@@ -16,11 +16,11 @@ from citemirror.operators import current as cur
 from citemirror.operators import staging
 from citemirror.plans.inputs import Mirror, table_path
 from citemirror.plans.pipeline import MirrorStore
-from citemirror.session import new_run_folder
+from citemirror.session import materialize, new_run_folder
 from citemirror.sources import feeds
 from citemirror.sources.bronze import read_records
 from citemirror.sources.tables import read_table, staged
-from citemirror.streaming import landing
+from citemirror.streaming import alerts, landing
 
 
 def _await(q) -> None:
@@ -57,3 +57,16 @@ def streaming_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = landing.daily_change_counts(files)
     _await(landing.run_stream(counts, landing.ReplacingSink(f"{root}/daily"), f"{root}/checkpoint", output_mode="complete"))
     return read_table(spark, f"{root}/daily", "day date, files bigint, upserts bigint, deletes bigint")
+
+
+def alert_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per saved search and new citation while update files stream in; heading names stand in for users' searches."""
+    store = MirrorStore(spark, new_run_folder(spark, "mirror"))
+    m = Mirror.from_folder(spark, data_dir)
+    searches = m.mesh.where(F.col("descriptor_name").isNotNull()).select(F.col("descriptor_name").alias("search")).distinct()
+    cited = [staging.stage_upserts_thin(bronze, "").select("pmid") for bronze in (m.baseline_bronze, m.updates_bronze)]
+    handler = alerts.AlertingIngest(
+        store.updates, after=m.updates_bronze.agg(F.max("file_name")).first()[0], searches=materialize(searches, "searches"),
+        known=materialize(cited[0].union(cited[1]).distinct(), "known-citations"), path=f"{store.root}/alerts")
+    _await(landing.run_stream(landing.delivered_files(spark, data_dir), handler, f"{store.root}/checkpoints/alerts"))
+    return handler.alerts()
