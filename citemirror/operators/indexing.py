@@ -3,14 +3,16 @@
 A token-heading association model built with joins and aggregations:
 
 * tokens are the distinct lower-case letter runs (3+ letters) of a citation's
-  title and abstract; tokens present in more than ``max_token_share`` of the
-  training citations carry no signal and are left out;
-* for each (token, heading) seen together on at least ``min_pair`` training
-  citations, the weight is ``P(heading | token)``, the share of the token's
-  citations that carry the heading, so a token votes for the headings it
-  predicts and common headings keep their prior weight;
-* a citation's score for a heading is the sum of the votes of its tokens;
-  the ``k`` best headings are suggested.
+  title and abstract;
+* every token votes for every heading with the share of the token's training
+  citations that carry the heading, smoothed towards the heading's share of all
+  training citations; the rarer the token, the more its vote counts;
+* a citation's score for a heading is the sum of its tokens' votes; the ``k``
+  best headings are suggested.
+
+A token and a heading that meet no more often than by chance need no row of
+their own: there the heading's overall share is the vote.  So common tokens
+add few rows, and no token or heading is left out.
 
 Citations are split into training and held-out sets by a hash of their id,
 so the split is stable and every citation is used.
@@ -39,27 +41,44 @@ def doc_tokens(docs: DataFrame, key: str, *texts: str) -> DataFrame:
     return docs.select(key, F.explode(tokens(joined)).alias("token"))
 
 
-def train(doc_tok: DataFrame, doc_labels: DataFrame, key: str, label: str,
-          min_pair: int = 2, max_token_share: float = 0.5) -> DataFrame:
-    """token, label, weight from training citations' tokens and headings."""
+def train(doc_tok: DataFrame, doc_labels: DataFrame, key: str, label: str, smoothing: float = 2.0) -> DataFrame:
+    """token, label, weight from training citations' tokens and headings.
+
+    A row with both holds what the token's vote adds to the heading's overall
+    share.  Rows without token hold these shares, rows without label how much
+    each token's vote counts.
+    """
     labelled = doc_labels.select(key).distinct()
     n_docs = labelled.count()
     doc_tok = doc_tok.join(labelled, key, "left_semi")
-    token_df = doc_tok.groupBy("token").agg(F.count(F.lit(1)).alias("tdf"))
-    token_df = token_df.where(F.col("tdf") <= F.lit(max_token_share * n_docs))
-    pairs = (doc_tok.join(token_df.select("token"), "token").join(doc_labels, key)
-             .groupBy("token", label).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pair))
-    scored = pairs.join(token_df, "token")
-    return scored.select("token", label, (F.col("n") / F.col("tdf")).alias("weight"))
+    tokens_seen = doc_tok.groupBy("token").agg(F.count("*").alias("n_token")).withColumn("rarity", F.log((n_docs + 1) / F.col("n_token")))
+    shares = doc_labels.groupBy(label).agg((F.count("*") / F.lit(max(n_docs, 1))).alias("share"))
+    pairs = doc_tok.join(doc_labels, key).groupBy("token", label).agg(F.count("*").alias("n"))
+    by_chance = F.col("n_token") * F.col("share")
+    votes = (pairs.join(tokens_seen, "token").join(shares, label).where(F.col("n") > by_chance + 2 * F.sqrt(by_chance))
+             .select("token", label, (F.col("rarity") * (F.col("n") - by_chance) / (F.col("n_token") + smoothing)).alias("weight")))
+    return (votes.unionByName(shares.select(label, F.col("share").alias("weight")), allowMissingColumns=True)
+            .unionByName(tokens_seen.select("token", F.col("rarity").alias("weight")), allowMissingColumns=True))
 
 
 def suggest(model: DataFrame, doc_tok: DataFrame, key: str, label: str, k: int = 5) -> DataFrame:
-    """key, rank, label, score: the k best-scoring headings per citation."""
-    scores = doc_tok.join(model, "token").groupBy(key, label).agg(F.sum("weight").alias("score"))
+    """key, rank, label, score: the k best-scoring headings per citation.
+
+    A citation whose tokens are all unknown gets the most frequent headings,
+    one without any token gets none.
+    """
+    shares = model.where(F.col("token").isNull()).select(label, F.col("weight").alias("share"))
+    rarity = model.where(F.col(label).isNull()).select("token", F.col("weight").alias("rarity"))
+    votes = doc_tok.join(model.where(F.col(label).isNotNull()), "token").select(key, label, "weight")
+    trust = doc_tok.join(rarity, "token", "left").groupBy(key).agg(F.coalesce(F.sum("rarity"), F.lit(1.0)).alias("trust"))
+    # Of the headings that no token votes for, only the k most frequent can be among the k best.
+    frequent = [r[label] for r in shares.orderBy(F.desc("share"), F.asc(label)).limit(k).collect()]
+    others = trust.select(key, F.explode(F.array(*map(F.lit, frequent)).cast("array<string>")).alias(label), F.lit(0.0).alias("weight"))
+    scores = (votes.unionByName(others).groupBy(key, label).agg(F.sum("weight").alias("votes")).join(trust, key).join(shares, label)
+              .select(key, label, (F.col("votes") + F.col("share") * F.col("trust")).alias("score")))
     w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(label))
     ranked = scores.select("*", F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= k).select(key, F.col("rank").cast("int"), label,
-                                                   F.col("score").cast("double"))
+    return ranked.where(F.col("rank") <= k).select(key, F.col("rank").cast("int"), label, "score")
 
 
 def evaluate(suggestions: DataFrame, truth: DataFrame, key: str, label: str) -> dict[str, float]:

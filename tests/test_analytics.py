@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
@@ -159,3 +160,30 @@ def test_heading_model_beats_frequency_baseline(spark):
                                                          test_labels, "source_id", "mesh_id", k=2),
                              test_labels, "source_id", "mesh_id")
     assert got["precision"] > 0.8 and got["precision"] > base["precision"] + 0.5
+
+
+def test_heading_votes_match_plain_python(spark):
+    """Every word and heading counts: common words, headings with one citation, and texts of unknown words."""
+    rng = random.Random(12)
+    docs = {f"d{i:02d}": {"common", rng.choice(["red", "blue"]), f"word{rng.randrange(12)}"} for i in range(40)} | {"rare": {"common", "unique"}}
+    heads = {d: {"H" + max(t), "Hall"} if rng.random() < 0.8 else {"Hall"} for d, t in docs.items()} | {"rare": {"Hrare"}}
+    asked = {"q1": {"common", "unique"}, "q2": {"never", "seen"}, "q3": {"red", "word3", "never"}, "q4": {"common"}}
+    table = lambda sets, column: spark.createDataFrame([(d, x) for d, xs in sets.items() for x in xs], f"id string, {column} string")
+    got = indexing.suggest(indexing.train(table(docs, "token"), table(heads, "h"), "id", "h").cache(), table(asked, "token"), "id", "h", k=4).collect()
+
+    n, share = len(docs), {h: sum(h in x for x in heads.values()) / len(docs) for h in set().union(*heads.values())}
+    expected = {}
+    for d, tokens in asked.items():
+        known = [t for t in tokens if any(t in x for x in docs.values())]
+        scores = {}
+        for h, p in share.items():
+            scores[h] = 0 if known else p
+            for t in known:
+                having = [x for x in docs if t in docs[x]]
+                both, chance = sum(h in heads[x] for x in having), p * len(having)
+                vote = p + (both - chance) / (len(having) + 2) if both > chance + 2 * math.sqrt(chance) else p
+                scores[h] += math.log((n + 1) / len(having)) * vote
+        for rank, h in enumerate(sorted(scores, key=lambda h: (-round(scores[h], 12), h))[:4], 1):
+            expected[d, rank] = (h, pytest.approx(scores[h]))
+    assert {(r["id"], r["rank"]): (r["h"], r["score"]) for r in got} == expected
+    assert "Hrare" in [expected["q1", rank][0] for rank in (1, 2)] and expected["q2", 1][0] == "Hall"
