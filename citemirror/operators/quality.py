@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Declared checks: relation -> columns that must not be NULL.
@@ -57,6 +57,17 @@ def not_null_counts(df: DataFrame, relation: str, columns: Sequence[str]) -> Dat
     return agg.select(F.lit(relation).alias("relation"), stacked.alias("column_name", "violations"))
 
 
+def counting(df: DataFrame, relation: str) -> tuple[DataFrame, Observation]:
+    """The same rows, with counts that are gathered while they are first written.
+
+    The observation holds ``rows`` and the number of NULLs in each column that
+    the relation declares, so these checks don't read the written table again.
+    """
+    seen = Observation()
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL_CHECKS.get(relation, [])]
+    return df.observe(seen, F.count("*").alias("rows"), *nulls), seen
+
+
 def unique_violations(df: DataFrame, relation: str, keys: Sequence[str]) -> DataFrame:
     """relation, key_columns, violations: distinct key values on more than one row (NULL parts skipped)."""
     cond = F.col(keys[0]).isNotNull()
@@ -134,11 +145,16 @@ def with_blocking(report: DataFrame, upstream: Mapping[str, Sequence[str]] = UPS
                     F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked")))
 
 
-def run_checks(rels: Mapping[str, DataFrame], names: Sequence[str]) -> list:
-    """Run the declared checks of the named relations in one job; return the collected report rows."""
-    parts = []
+def run_checks(rels: Mapping[str, DataFrame], names: Sequence[str], seen: Mapping[str, Observation] | None = None) -> list:
+    """Run the declared checks of the named relations in one job; return the collected report rows.
+
+    ``seen`` holds what ``counting`` gathered when a relation was written.
+    """
+    parts, seen = [], seen or {}
+    counted = [{"relation": n, "check_name": "not_null", "target": c, "violations": seen[n].get[c]}
+               for n in names if n in seen for c in NOT_NULL_CHECKS.get(n, [])]
     for n in names:
-        if n in NOT_NULL_CHECKS:
+        if n in NOT_NULL_CHECKS and n not in seen:
             parts.append(not_null_counts(rels[n], n, NOT_NULL_CHECKS[n]).select(
                 "relation", F.lit("not_null").alias("check_name"), F.col("column_name").alias("target"),
                 "violations"))
@@ -151,10 +167,7 @@ def run_checks(rels: Mapping[str, DataFrame], names: Sequence[str]) -> list:
             parts.append(bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")).select(
                 F.lit(n).alias("relation"), F.lit("accepted_values").alias("check_name"), F.lit(col).alias("target"),
                 "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.collect()
+    return counted + (_union(parts).collect() if parts else [])
 
 
 class QualityGateFailed(RuntimeError):

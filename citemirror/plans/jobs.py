@@ -140,8 +140,9 @@ def live_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_current(spark: SparkSession, current: DataFrame) -> DataFrame:
     """Write the current state, check it, and return the written rows."""
     name = "current_citations"
-    written = materialize(current.select(*cur.CURRENT_COLUMNS), name)
-    quality.enforce(quality.run_checks({name: written}, [name]))
+    rows, seen = quality.counting(current.select(*cur.CURRENT_COLUMNS), name)
+    written = materialize(rows, name)
+    quality.enforce(quality.run_checks({name: written}, [name], {name: seen}))
     return written
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citemirror.operators import history, marts, quality, staging
@@ -76,9 +76,9 @@ class Report:
     def add(self, step: str, target: str, rows: int, status: str = "ok", detail: str | None = None) -> None:
         self.steps.append((step, target, rows, status, detail))
 
-    def check(self, relations: dict[str, DataFrame]) -> bool:
+    def check(self, relations: dict[str, DataFrame], seen: dict[str, Observation] | None = None) -> bool:
         """Run the declared checks of these relations; True if all passed."""
-        found = quality.run_checks(relations, list(relations))
+        found = quality.run_checks(relations, list(relations), seen)
         for r in found:
             self.add("check", f"{r['relation']}.{r['check_name']}({r['target']})", r["violations"], "failed" if r["violations"] else "passed")
         failed = [f"{r['relation']}.{r['check_name']}({r['target']})" for r in found if r["violations"]]
@@ -89,11 +89,12 @@ class Report:
 def publish_mart(rows: DataFrame, path: str, name: str, report: Report, block_on_failure: bool) -> None:
     """Replace the mart at ``path`` once its rows are written and checked."""
     by_year = ["publication_year"] if name == "knowledge" else []
-    with staged(marts.year_layout(rows) if by_year else rows, name) as built:
-        passed = report.check({name: built})
+    rows, seen = quality.counting(marts.year_layout(rows) if by_year else rows, name)
+    with staged(rows, name) as built:
+        passed = report.check({name: built}, {name: seen})
         if passed or not block_on_failure:
             replace_table(built, path, by_year)
-        report.add("publish", name, built.count(), "ok" if passed else "failed")
+        report.add("publish", name, seen.get["rows"], "ok" if passed else "failed")
 
 
 def refresh_mirror(store: MirrorStore, files: DataFrame | None = None, target: str = "all", dry_run: bool = False, base: str = "",

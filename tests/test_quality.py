@@ -56,3 +56,15 @@ def test_accepted_values_and_enforce(spark):
     assert [(b["operation"], b["rows"]) for b in bad] == [("Upsert", 1)]
     with pytest.raises(quality.QualityGateFailed):
         quality.enforce(quality.check_report(rels).collect())
+
+
+def test_counts_gathered_while_writing(spark, tmp_path):
+    """NULLs are known without reading the table again, also when it has no rows."""
+    rows = spark.createDataFrame([("1", "a"), (None, "b"), ("1", None)], "source_id string, title string")
+    for name, part, nulls, repeated in (("some", rows, 1, 1), ("none", rows.where("title = 'x'"), 0, 0)):
+        counted, seen = quality.counting(part, "knowledge")
+        counted.write.parquet(str(tmp_path / name))
+        found = quality.run_checks({"knowledge": spark.read.parquet(str(tmp_path / name))}, ["knowledge"], {"knowledge": seen})
+        assert seen.get["rows"] == part.count()
+        assert {(r["check_name"], r["target"]): r["violations"] for r in found} == {
+            ("not_null", "source_id"): nulls, ("unique", "source_id"): repeated}
