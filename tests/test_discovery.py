@@ -8,12 +8,16 @@ import gzip
 import random
 from collections import Counter
 
+import pytest
+
 from citemirror.operators import discovery
 from citemirror.plans.pipeline import MirrorStore
 from citemirror.streaming import alerts, landing
 
 
-def test_hidden_links_match_brute_force(spark):
+@pytest.mark.parametrize("size", [discovery.BLOCK, 5])
+def test_hidden_links_match_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(discovery, "BLOCK", size)
     rng = random.Random(8)
     links = {(a, b) for a, b in ((rng.choice("abcdefghijklmnopqrst"), rng.choice("abcdefghijklmnopqrst")) for _ in range(45)) if a != b}
     links |= {("hub", x) for x in "abcdefghijklmnopqrst"} | {("x1", "x2")}
