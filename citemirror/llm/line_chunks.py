@@ -1,16 +1,22 @@
 """Removal of multi-line passages that occur more than once in the corpus.
 
-Every two neighbouring lines of a text are compared with those of all other
-texts.  A shared passage of two or more lines is a row of such pairs, so it is
-found from its first line to its last, whatever stands around it.  Pairs with
-equal hashes count as repeated once their bytes have been compared; the first
+A rolling hash over the hashes of neighbouring lines chooses borders, so that
+texts are cut into chunks at the same lines wherever these stand.  Chunks found
+at an earlier place are removed first: this settles copied documents and long
+passages with one row per chunk.  A passage seldom begins and ends at a border,
+and a short one may hold no whole chunk.  So the remaining text is compared by
+every two neighbouring lines, which extends removed chunks line by line up to
+the passage's ends and finds the short ones.
+
+Chunks and pairs count as repeated once their bytes have been compared; the first
 place, by document id and position, keeps the lines and every other place loses
 them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -19,48 +25,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citemirror.llm.words import as_bytes, put_back, set_aside, text_slices
+from citemirror.session import materialize
 from citemirror.sources.ingest import ship_package
 
 MIN_WORDS = 6
 """Words that a passage must have to be removed from a longer text, so that closing brackets of code stay."""
 
+CHUNK_LINES = 4
+"""Mean number of lines from one border to the next."""
 
-def _lines(text: bytes | None) -> tuple[list[bytes], list[int]]:
-    """The lines of a text and the places of those that aren't blank."""
-    lines = text.split(b"\n") if text else []
-    return lines, [i for i, line in enumerate(lines) if line.strip()]
+_BASE = 0x9E3779B97F4A7C15
 
 
-def line_pairs(text: bytes | None) -> list[bytes]:
-    """Every two neighbouring lines that aren't blank, with the blank ones between them."""
-    lines, filled = _lines(text)
-    return [b"\n".join(lines[a:b + 1]) for a, b in zip(filled, filled[1:])]
+class Lines:
+    """A text's lines; those that aren't blank are numbered from 0, and a span goes from one of them to another."""
 
+    def __init__(self, text: bytes | None):
+        self.all = text.split(b"\n") if text else []
+        self.filled = [i for i, line in enumerate(self.all) if line.strip()]
 
-def _key(pair: bytes) -> int:
-    """The signed 64-bit hash of a pair's bytes."""
-    key = xxhash.xxh3_64_intdigest(pair)
+    def span(self, at: int, end: int) -> bytes:
+        """The bytes from line ``at`` to line ``end``, both included, with the blank lines between them."""
+        return b"\n".join(self.all[self.filled[at]:self.filled[end] + 1])
+
+    def holds(self, place: dict) -> bool:
+        """Whether the span at this place has the place's key; another row with the same id may have another text."""
+        return place["end"] < len(self.filled) and _key(self.span(place["at"], place["end"])) == place["key"]
+
+
+def _key(span: bytes) -> int:
+    """The signed 64-bit hash of a span's bytes."""
+    key = xxhash.xxh3_64_intdigest(span)
     return key - (1 << 64) if key >> 63 else key
 
 
-def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunks(lines: Lines, copied: list[dict] | None = None) -> list[tuple[int, int]]:
+    """The spans between neighbouring borders; each border line ends one chunk and begins the next."""
+    hashes = [xxhash.xxh3_64_intdigest(lines.all[i]) for i in lines.filled]
+    rolling = ((a * _BASE + b) >> 7 for a, b in zip(hashes, hashes[1:]))
+    borders = [i for i, h in enumerate(rolling) if i == 0 or h % CHUNK_LINES == 0]
+    return list(zip(borders, [*borders[1:], len(hashes) - 1]))
+
+
+def pairs(lines: Lines, copied: list[dict] | None = None) -> list[tuple[int, int]]:
+    """Every two neighbouring lines that aren't both inside a copied chunk."""
+    inside = {i for place in copied or () if lines.holds(place) for i in range(place["at"], place["end"])}
+    return [(i, i + 1) for i in range(len(lines.filled) - 1) if i not in inside]
+
+
+def _places(cut: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key and place of every span that ``cut`` makes of the texts."""
     for part in text_slices(batches, "text"):
-        rows = [(_key(pair), doc, at) for doc, text in zip(part.column("doc").to_pylist(), as_bytes(part, "text"))
-                for at, pair in enumerate(line_pairs(text))]
+        rows = []
+        for doc, text, copied in zip(part.column("doc").to_pylist(), as_bytes(part, "text"), part.column("copied").to_pylist()):
+            lines = Lines(text)
+            rows += [(_key(lines.span(at, end)), doc, at, end) for at, end in cut(lines, copied)]
         if rows:
-            keys, docs, at = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(docs, pa.int64()), pa.array(at, pa.int32())],
-                                             ["key", "doc", "at"])
+            key, doc, at, end = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int32()),
+                                              pa.array(end, pa.int32())], ["key", "doc", "at", "end"])
 
 
 def _candidate_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every pair whose hash occurs more than once."""
+    """The bytes of every span whose hash occurs more than once."""
     for part in text_slices(batches, "text"):
         part = part.filter(part.column("places").is_valid())
         rows = {}
         for text, places in zip(as_bytes(part, "text"), part.column("places").to_pylist()):
-            wanted = {p["key"] for p in places}
-            rows.update(((key, pair), None) for pair in line_pairs(text) if (key := _key(pair)) in wanted)
+            lines = Lines(text)
+            rows.update(((p["key"], lines.span(p["at"], p["end"])), None) for p in places if lines.holds(p))
         if rows:
             keys, texts = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.binary())], ["key", "bytes"])
@@ -80,30 +113,40 @@ def _runs(filled: list[int], gone: set[int]) -> Iterator[list[int]]:
 
 
 def _without(text: bytes, places: list[dict]) -> tuple[bytes, int]:
-    """The text without the pairs at these places, and the number of lines it lost."""
-    lines, filled = _lines(text)
-    pairs, gone = line_pairs(text), set()
-    for p in places:
-        # Another row with this id may have another text.
-        if p["at"] < len(pairs) and _key(pairs[p["at"]]) == p["key"]:
-            gone.update(range(filled[p["at"]], filled[p["at"] + 1] + 1))
-    if gone.issuperset(filled):
-        return b"", len(lines)
-    for run in _runs(filled, gone):
-        if sum(len(lines[i].split()) for i in run) < MIN_WORDS:
+    """The text without the spans at these places, and the number of lines it lost."""
+    lines = Lines(text)
+    gone = {i for p in places if lines.holds(p) for i in range(lines.filled[p["at"]], lines.filled[p["end"]] + 1)}
+    if gone.issuperset(lines.filled):
+        return b"", len(lines.all)
+    for run in _runs(lines.filled, gone):
+        if sum(len(lines.all[i].split()) for i in run) < MIN_WORDS:
             gone.difference_update(range(run[0], run[-1] + 1))
-    return b"\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
+    return b"\n".join(line for i, line in enumerate(lines.all) if i not in gone), len(gone)
 
 
 def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "in_1"):
-        kept = [_without(text, places) if text and places else (text, 0)
-                for text, places in zip(as_bytes(part, "in_1"), part.column("places").to_pylist())]
+        kept = [_without(text, [*(copied or ()), *(places or ())]) if text and (copied or places) else (text, 0)
+                for text, copied, places in zip(as_bytes(part, "in_1"), part.column("copied").to_pylist(), part.column("places").to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [part.column("in_0"), pa.array([k[0] for k in kept], pa.binary()).cast(pa.string()), part.column("rest"),
              pa.array([k[1] for k in kept], pa.int64())], ["in_0", "in_1", "rest", "removed"])
 
 
+def _later_places(texts: DataFrame, cut: Callable) -> DataFrame:
+    """doc, places: where each document repeats a span, of those that ``cut`` makes, from an earlier place."""
+    spans = texts.where(F.col("doc").isNotNull()).mapInArrow(partial(_places, cut), "key long, doc long, at int, end int")
+    firsts = (spans.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
+              .where(F.col("n") > 1).select("key", "first"))
+    repeated = spans.join(firsts, "key")
+    per_doc = lambda found: found.groupBy("doc").agg(F.collect_set(F.struct("at", "end", "key")).alias("places"))
+    same_key = texts.select("doc", "text").join(per_doc(repeated), "doc", "left").mapInArrow(_candidate_texts, "key long, bytes binary")
+    clashes = same_key.distinct().groupBy("key").count().where(F.col("count") > 1).select("key")
+    # A pair that shares a line with its own first place, as in a row of equal lines, is no second place.
+    later = (F.col("doc") != F.col("first.doc")) | (F.col("at") > F.col("first.at") + 1)
+    return per_doc(repeated.where(later).join(clashes, "key", "left_anti"))
+
+
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            removed: str | None = None) -> DataFrame:
     """The documents with repeated passages of two or more lines taken out of their texts; all other columns as they are.
@@ -120,17 +163,12 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ship_package(docs.sparkSession)
     whole = set_aside(docs.withColumn(doc_id, F.col(doc_id).cast("long")), doc_id, text)
     light = whole.select(F.col("in_0").alias("doc"), F.col("in_1").alias("text"))
-    pairs = light.where(F.col("doc").isNotNull()).mapInArrow(_pairs, "key long, doc long, at int")
-    firsts = (pairs.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
-              .where(F.col("n") > 1).select("key", "first"))
-    repeated = pairs.join(firsts, "key")
-    per_doc = lambda found: found.groupBy("doc").agg(F.collect_set(F.struct("at", "key")).alias("places"))
-    texts = light.join(per_doc(repeated), "doc", "left").mapInArrow(_candidate_texts, "key long, bytes binary")
-    clashes = texts.distinct().groupBy("key").count().where(F.col("count") > 1).select("key")
-    # A pair that shares a line with its own first place, as in a row of equal lines, is no second place.
-    later = (F.col("doc") != F.col("first.doc")) | (F.col("at") > F.col("first.at") + 1)
-    losses = per_doc(repeated.where(later).join(clashes, "key", "left_anti"))
-    out = (whole.join(losses, whole["in_0"] == losses["doc"], "left").select("in_0", "in_1", "rest", "places")
+    places = "array<struct<at: int, end: int, key: bigint>>"
+    copied = materialize(_later_places(light.withColumn("copied", F.lit(None).cast(places)), chunks)
+                         .withColumnRenamed("places", "copied"), "line-chunks")
+    rest = _later_places(light.join(copied, "doc", "left"), pairs)
+    out = (whole.withColumnRenamed("in_0", "doc").join(copied, "doc", "left").join(rest, "doc", "left")
+           .select(F.col("doc").alias("in_0"), "in_1", "rest", "copied", "places")
            .mapInArrow(_without_repeats, StructType([*whole.schema.fields]).add("removed", "long")))
     return out.select(*put_back(out, docs.columns, doc_id, text),
                       *([F.col("removed").alias(removed)] if removed else []))
