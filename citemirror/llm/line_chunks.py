@@ -74,10 +74,10 @@ def pairs(lines: Lines, copied: list[dict] | None = None) -> list[tuple[int, int
 
 
 def _places(cut: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The key and place of every span that ``cut`` makes of the texts."""
-    for part in text_slices(batches, "text"):
-        rows = []
-        for doc, text, copied in zip(part.column("doc").to_pylist(), as_bytes(part, "text"), part.column("copied").to_pylist()):
+    """The key and place of every span that ``cut`` makes of the texts; texts without id give none."""
+    for part in text_slices(batches, "in_1"):
+        part, rows = part.filter(part.column("in_0").is_valid()), []
+        for doc, text, copied in zip(part.column("in_0").to_pylist(), as_bytes(part, "in_1"), part.column("places").to_pylist()):
             lines = Lines(text)
             rows += [(_key(lines.span(at, end)), doc, at, end) for at, end in cut(lines, copied)]
         if rows:
@@ -88,10 +88,10 @@ def _places(cut: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _candidate_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of every span whose hash occurs more than once."""
-    for part in text_slices(batches, "text"):
+    for part in text_slices(batches, "in_1"):
         part = part.filter(part.column("places").is_valid())
         rows = {}
-        for text, places in zip(as_bytes(part, "text"), part.column("places").to_pylist()):
+        for text, places in zip(as_bytes(part, "in_1"), part.column("places").to_pylist()):
             lines = Lines(text)
             rows.update(((p["key"], lines.span(p["at"], p["end"])), None) for p in places if lines.holds(p))
         if rows:
@@ -126,25 +126,27 @@ def _without(text: bytes, places: list[dict]) -> tuple[bytes, int]:
 
 def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "in_1"):
-        kept = [_without(text, [*(copied or ()), *(places or ())]) if text and (copied or places) else (text, 0)
-                for text, copied, places in zip(as_bytes(part, "in_1"), part.column("copied").to_pylist(), part.column("places").to_pylist())]
+        kept = [_without(text, places) if text and places else (text, 0)
+                for text, places in zip(as_bytes(part, "in_1"), part.column("places").to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [part.column("in_0"), pa.array([k[0] for k in kept], pa.binary()).cast(pa.string()), part.column("rest"),
              pa.array([k[1] for k in kept], pa.int64())], ["in_0", "in_1", "rest", "removed"])
 
 
-def _later_places(texts: DataFrame, cut: Callable) -> DataFrame:
-    """doc, places: where each document repeats a span, of those that ``cut`` makes, from an earlier place."""
-    spans = texts.where(F.col("doc").isNotNull()).mapInArrow(partial(_places, cut), "key long, doc long, at int, end int")
+def _with_places(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts with an array of the places found in each; all columns stay, so that Spark moves the texts only once."""
+    places = found.groupBy("doc").agg(F.collect_set(F.struct("at", "end", "key")).alias("places"))
+    return texts.join(places, texts["in_0"] == places["doc"], "left").drop("doc")
+
+
+def _repeated(texts: DataFrame, cut: Callable) -> DataFrame:
+    """key, doc, at, end, later: all places of the spans that occur more than once, of those that ``cut`` makes."""
+    spans = texts.mapInArrow(partial(_places, cut), "key long, doc long, at int, end int")
     firsts = (spans.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
               .where(F.col("n") > 1).select("key", "first"))
-    repeated = spans.join(firsts, "key")
-    per_doc = lambda found: found.groupBy("doc").agg(F.collect_set(F.struct("at", "end", "key")).alias("places"))
-    same_key = texts.select("doc", "text").join(per_doc(repeated), "doc", "left").mapInArrow(_candidate_texts, "key long, bytes binary")
-    clashes = same_key.distinct().groupBy("key").count().where(F.col("count") > 1).select("key")
     # A pair that shares a line with its own first place, as in a row of equal lines, is no second place.
     later = (F.col("doc") != F.col("first.doc")) | (F.col("at") > F.col("first.at") + 1)
-    return per_doc(repeated.where(later).join(clashes, "key", "left_anti"))
+    return spans.join(firsts, "key").select("key", "doc", "at", "end", later.alias("later"))
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -162,13 +164,12 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     ship_package(docs.sparkSession)
     whole = set_aside(docs.withColumn(doc_id, F.col(doc_id).cast("long")), doc_id, text)
-    light = whole.select(F.col("in_0").alias("doc"), F.col("in_1").alias("text"))
-    places = "array<struct<at: int, end: int, key: bigint>>"
-    copied = materialize(_later_places(light.withColumn("copied", F.lit(None).cast(places)), chunks)
-                         .withColumnRenamed("places", "copied"), "line-chunks")
-    rest = _later_places(light.join(copied, "doc", "left"), pairs)
-    out = (whole.withColumnRenamed("in_0", "doc").join(copied, "doc", "left").join(rest, "doc", "left")
-           .select(F.col("doc").alias("in_0"), "in_1", "rest", "copied", "places")
-           .mapInArrow(_without_repeats, StructType([*whole.schema.fields]).add("removed", "long")))
+    nowhere = F.lit(None).cast("array<struct<at: int, end: int, key: bigint>>")
+    copied = materialize(_repeated(whole.withColumn("places", nowhere), chunks), "line-chunks")
+    found = copied.union(_repeated(_with_places(whole, copied.where("later")), pairs))
+    same_key = _with_places(whole, found).mapInArrow(_candidate_texts, "key long, bytes binary")
+    clashes = same_key.distinct().groupBy("key").count().where(F.col("count") > 1).select("key")
+    out = _with_places(whole, found.where("later").join(clashes, "key", "left_anti")).mapInArrow(
+        _without_repeats, StructType([*whole.schema.fields]).add("removed", "long"))
     return out.select(*put_back(out, docs.columns, doc_id, text),
                       *([F.col("removed").alias(removed)] if removed else []))
