@@ -42,7 +42,10 @@ WIDTH = 16
 SIDE = 2
 PASSES = 2
 BATCH = 8192
+BLOCK = 256
+"""Rows multiplied at once: so few that the math library starts no threads, whose waiting costs more than their work."""
 _AROUND = (*range(-SIDE, 0), *range(1, SIDE + 1))
+_ONES = np.ones((CLASSES, 1), np.float32)
 _SHAPES = ((len(_AROUND) * (WORDS + 1), WIDTH), (CLASSES, WIDTH + 1), (WORDS, WIDTH + 1))
 
 
@@ -84,9 +87,9 @@ class Network:
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         order = _order(target)
         h, target = self._hidden(context[order]), target[order]
-        found = _log_share(h @ self.classes.T, target // CLASSES)
+        found = _log_share(_times(h, self.classes.T), target // CLASSES)
         for _, at, rows in self._by_class(target):
-            found[at] += _log_share(h[at] @ self.words[rows].T, target[at] % CLASSES)
+            found[at] += _log_share(_times(h[at], self.words[rows].T), target[at] % CLASSES)
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -101,13 +104,13 @@ class Network:
             squares += grad * grad
             weights -= rate * grad / (np.sqrt(squares) + 1e-4)
 
-        error = _error(h @ self.classes.T, target // CLASSES)
-        back = error @ self.classes
+        error = _error(_times(h, self.classes.T), target // CLASSES)
+        back = _times(error, self.classes)
         for _, at, rows in self._by_class(target):
-            within = _error(h[at] @ self.words[rows].T, target[at] % CLASSES)
-            back[at] += within @ self.words[rows]
-            step(self.words[rows], seen.words[rows], within.T @ h[at] / len(target))
-        step(self.classes, seen.classes, error.T @ h / len(target))
+            within = _error(_times(h[at], self.words[rows].T), target[at] % CLASSES)
+            back[at] += _times(within, self.words[rows])
+            step(self.words[rows], seen.words[rows], _crossed(within, h[at]) / len(target))
+        step(self.classes, seen.classes, _crossed(error, h) / len(target))
         inner = (back[:, :-1] * (1 - h[:, :-1] ** 2)) / len(target)
         for j in range(context.shape[1]):
             order = _order(context[:, j])
@@ -119,25 +122,53 @@ class Network:
             self.around[rows] -= rate * grad / (np.sqrt(squares) + 1e-4)
 
 
+def _blocks(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``a`` in whole blocks, and those left over."""
+    whole = len(a) - len(a) % BLOCK
+    return a[:whole].reshape(-1, BLOCK, a.shape[1]), a[whole:]
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The product of ``a`` and ``b``, block by block."""
+    out = np.empty((len(a), b.shape[1]), np.float32)
+    for rows, to in zip(_blocks(a), _blocks(out)):
+        np.matmul(rows, b, out=to)
+    return out
+
+
+def _crossed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The product of ``a`` turned on its side and ``b``, summed over blocks."""
+    (a, a_rest), (b, b_rest) = _blocks(a), _blocks(b)
+    return (a.transpose(0, 2, 1) @ b).sum(axis=0) + a_rest.T @ b_rest
+
+
 def _order(numbers: np.ndarray) -> np.ndarray:
     """Numbers this small are sorted by their digits, in time in proportion to their count."""
     return np.argsort(numbers.astype(np.int16), kind="stable")
 
 
+def _top(z: np.ndarray) -> np.ndarray:
+    """The largest of the ``CLASSES`` values of each row, by halves, since numpy is slow on many short rows."""
+    while z.shape[1] > 1:
+        half = z.shape[1] // 2
+        z = np.maximum(z[:, :half], z[:, half:])
+    return z
+
+
 def _error(z: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The probabilities that the outputs ``z`` stand for, less 1 for the right ones; overwrites ``z``."""
-    z -= z.max(axis=1, keepdims=True)
+    z -= _top(z)
     np.exp(z, out=z)
-    z /= z.sum(axis=1, keepdims=True)
+    z /= _times(z, _ONES)
     z[np.arange(len(z)), right] -= 1
     return z
 
 
 def _log_share(z: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The log-probability of the right output in each row; overwrites ``z``."""
-    z -= z.max(axis=1, keepdims=True)
+    z -= _top(z)
     found = z[np.arange(len(z)), right]
-    return found - np.log(np.exp(z, out=z).sum(axis=1))
+    return found - np.log(_times(np.exp(z, out=z), _ONES)[:, 0])
 
 
 def _numbered(texts: list[bytes | None], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
