@@ -42,6 +42,8 @@ WIDTH = 16
 SIDE = 2
 PASSES = 2
 BATCH = 8192
+NUMBERS_BYTES = 1 << 20
+"""Word numbers handled at once by a task; a longer text is handled alone."""
 BLOCK = 256
 """Rows multiplied at once: so few that the math library starts no threads, whose waiting costs more than their work."""
 _AROUND = (*range(-SIDE, 0), *range(1, SIDE + 1))
@@ -171,15 +173,28 @@ def _log_share(z: np.ndarray, right: np.ndarray) -> np.ndarray:
     return found - np.log(_times(np.exp(z, out=z), _ONES)[:, 0])
 
 
-def _numbered(texts: list[bytes | None], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of all documents in a row, with edges between them, and the number of words of each."""
-    docs = split_words(texts)
-    counts = np.fromiter(map(len, docs), np.int64, len(docs))
-    get = vocabulary.get
-    flat = np.fromiter(map(get, chain.from_iterable(docs), repeat(0)), np.int32, int(counts.sum()))
-    padded = np.full(int(counts.sum()) + SIDE * (len(docs) + 1), EDGE, np.int32)
-    padded[np.arange(len(flat)) + SIDE * (np.repeat(np.arange(len(docs)), counts) + 1)] = flat
-    return padded, counts
+def number_words(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """doc_id, n_words, text_hash, numbers: each text as the numbers of its words, two bytes each."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            texts = as_bytes(part, "text")
+            words = split_words(texts)
+            numbers = [np.fromiter(map(vocabulary.get, w, repeat(0)), np.int16, len(w)).tobytes() for w in words]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(list(map(len, words)), pa.int64()), pa.array(list(map(_text_hash, texts)), pa.int64()),
+                 pa.array(numbers, pa.binary())], ["doc_id", "n_words", "text_hash", "numbers"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {kind}, n_words long, text_hash long, numbers binary")
+
+
+def _in_a_row(part: pa.RecordBatch) -> np.ndarray:
+    """The word numbers of all documents in a row, with edges between them."""
+    counts = part.column("n_words").to_numpy()
+    flat = np.frombuffer(b"".join(part.column("numbers").to_pylist()), np.int16)
+    padded = np.full(len(flat) + SIDE * (len(counts) + 1), EDGE, np.int32)
+    padded[np.arange(len(flat)) + SIDE * (np.repeat(np.arange(len(counts)), counts) + 1)] = flat
+    return padded
 
 
 def _context(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -187,8 +202,8 @@ def _context(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.stack([padded[at + off] + k * (WORDS + 1) for k, off in enumerate(_AROUND)], axis=1)
 
 
-def train_network(docs: DataFrame, vocabulary: dict[bytes, int], passes: int = PASSES) -> Network:
-    """Train on the column ``text`` of all documents; without any words the network stays as it began."""
+def train_network(numbered: DataFrame, passes: int = PASSES) -> Network:
+    """Train on all words of the numbered documents; without any words the network stays as it began."""
     net = Network()
     for _ in range(passes):
         flat = net.flat
@@ -196,8 +211,8 @@ def train_network(docs: DataFrame, vocabulary: dict[bytes, int], passes: int = P
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, seen, targets = Network(flat.copy()), Network(np.zeros_like(flat)), 0
             shuffle = np.random.default_rng(11)
-            for part in text_slices(batches, "text"):
-                padded, _ = _numbered(as_bytes(part, "text"), vocabulary)
+            for part in text_slices(batches, "numbers", NUMBERS_BYTES):
+                padded = _in_a_row(part)
                 at = shuffle.permutation(np.flatnonzero(padded != EDGE))
                 for i in range(0, len(at), BATCH):
                     own.train(_context(padded, at[i:i + BATCH]), padded[at[i:i + BATCH]], seen)
@@ -205,7 +220,7 @@ def train_network(docs: DataFrame, vocabulary: dict[bytes, int], passes: int = P
             if targets:
                 yield pa.RecordBatch.from_arrays([pa.array([own.flat.tobytes()], pa.binary()), pa.array([targets])], ["weights", "n"])
 
-        copies = docs.select("text").mapInArrow(run, "weights binary, n long").rdd
+        copies = numbered.select("n_words", "numbers").mapInArrow(run, "weights binary, n long").rdd
         total, n = copies.treeAggregate(
             (0.0, 0), lambda s, r: (s[0] + np.frombuffer(r["weights"], np.float32) * np.float64(r["n"]), s[1] + r["n"]),
             lambda a, b: (a[0] + b[0], a[1] + b[1]))
@@ -224,6 +239,7 @@ def rare_word_scores(docs: DataFrame, counts: DataFrame, vocabulary: dict[bytes,
     """text_hash, n_words, rare_mean: the mean log-probability of a text's rare words among all ``n_rare`` of the corpus.
 
     Texts without rare words are left out.  Being a mean, it is the same however often a text occurs.
+    Words are joined by a 64-bit hash; should two share one, they share their counts.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -234,11 +250,12 @@ def rare_word_scores(docs: DataFrame, counts: DataFrame, vocabulary: dict[bytes,
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(np.array(list(map(_text_hash, texts)), np.int64), sizes)),
                  pa.array(np.repeat(np.array(list(map(len, docs)), np.int64), sizes)),
-                 pa.array(list(chain.from_iterable(found)), pa.binary()),
-                 pa.array(list(chain.from_iterable(c.values() for c in found)), pa.int32())], ["text_hash", "n_words", "word", "times"])
+                 pa.array(np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in chain.from_iterable(found)), np.uint64, sum(sizes)).view(np.int64)),
+                 pa.array(list(chain.from_iterable(c.values() for c in found)), pa.int32())], ["text_hash", "n_words", "word_hash", "times"])
 
-    held = docs.select("text").mapInArrow(run, "text_hash long, n_words long, word binary, times int")
-    return (held.join(counts, "word").groupBy("text_hash", "n_words")
+    held = docs.select("text").mapInArrow(run, "text_hash long, n_words long, word_hash long, times int")
+    counts = counts.groupBy(F.xxhash64("word").alias("word_hash")).agg(F.sum("n").alias("n"))
+    return (held.join(counts, "word_hash").groupBy("text_hash", "n_words")
             .agg((F.sum(F.col("times") * F.log(F.col("n") / n_rare)) / F.sum("times")).alias("rare_mean")))
 
 
@@ -255,13 +272,13 @@ def score_fluency(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     frequent = counts.orderBy(F.desc("n"), "word").limit(WORDS - 1).collect()
     vocabulary = {bytes(r["word"]): i for i, r in enumerate(frequent, 1)}
     n_rare = (counts.agg(F.sum("n")).first()[0] or 0) - sum(r["n"] for r in frequent)
-    flat = train_network(docs, vocabulary).flat
+    numbered = materialize(number_words(docs, vocabulary), "words")
+    flat = train_network(numbered).flat
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = Network(flat)
-        for part in text_slices(batches, "text"):
-            texts = as_bytes(part, "text")
-            padded, sizes = _numbered(texts, vocabulary)
+        for part in text_slices(batches, "numbers", NUMBERS_BYTES):
+            padded, sizes = _in_a_row(part), part.column("n_words").to_numpy()
             at = np.flatnonzero(padded != EDGE)
             scores = [net.log_probabilities(_context(padded, at[i:i + BATCH]), padded[at[i:i + BATCH]]) for i in range(0, len(at), BATCH)]
             total = np.r_[0, np.cumsum(np.concatenate(scores), dtype=np.float64)] if scores else np.zeros(1)
@@ -269,11 +286,11 @@ def score_fluency(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             ends = np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes), pa.array(total[ends] - total[ends - sizes]),
-                 pa.array(rare[ends] - rare[ends - sizes]), pa.array(list(map(_text_hash, texts)), pa.int64())],
+                 pa.array(rare[ends] - rare[ends - sizes]), part.column("text_hash")],
                 ["doc_id", "n_words", "network", "rare", "text_hash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(run, f"doc_id {kind}, n_words long, network double, rare long, text_hash long")
+    scored = numbered.mapInArrow(run, f"doc_id {kind}, n_words long, network double, rare long, text_hash long")
     if n_rare:
         scored = scored.join(rare_word_scores(docs, counts, vocabulary, n_rare), ["text_hash", "n_words"], "left")
     else:
