@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citemirror.functions import fields
 from citemirror.functions.variant import json_text, with_document
-from citemirror.operators.cdc import latest_per_key
+from citemirror.operators.cdc import ORDER, latest_per_key
 
 
 def citation_versions(changes: DataFrame) -> DataFrame:
@@ -56,17 +56,22 @@ def removed_citations(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, carry=["operation"]).where(F.col("operation") == "delete").select("pmid")
 
 
-def net_changes(changes: DataFrame, file_name: str) -> DataFrame:
-    """What one file did to the citations there were before it: source_id, action ('insert', 'update', 'delete'), file_name.
+def net_changes(changes: DataFrame, after: str) -> DataFrame:
+    """What each file named after ``after`` did to the citations there were before it: source_id, action, file_name.
 
-    ``changes`` need the stored ``content_hash``, which tells a revision from a
-    citation sent again unchanged; no document is read.
+    ``action`` is 'insert', 'update' or 'delete'.  ``changes`` need the stored
+    ``content_hash``, which tells a revision from a citation sent again
+    unchanged; no document is read.  All earlier files count as one.
     """
-    here = latest_per_key(changes.where(F.col("file_name") == file_name), carry=["operation", "content_hash"])
-    earlier = changes.where(F.col("file_name") < file_name).join(here.select("pmid"), "pmid", "left_semi")
-    before = latest_per_key(earlier, carry=["operation", "content_hash"]).where("operation = 'upsert'").select(
-        "pmid", F.lit(True).alias("live"), F.col("content_hash").alias("known"))
-    changed = F.col("known") != F.col("content_hash")
+    new = F.col("file_name") > after
+    keyed = changes.where("pmid IS NOT NULL").select("pmid", *ORDER, "operation", "content_hash")
+    touched = keyed.where(new).select("pmid").distinct()
+    last = (keyed.join(touched, "pmid", "left_semi").groupBy("pmid", F.when(new, F.col("file_name")).alias("told_file"))
+            .agg(F.max(F.struct(*ORDER, "operation", "content_hash")).alias("last")).select("pmid", "told_file", "last.*"))
+    in_order = Window.partitionBy("pmid").orderBy("file_name")
+    live = F.coalesce(F.lag("operation").over(in_order) == "upsert", F.lit(False))
+    known = last.withColumns({"live": live, "known": F.lag("content_hash").over(in_order)})
     action = (F.when(F.col("operation") == "delete", F.when(F.col("live"), "delete"))
-              .when(F.col("live").isNull(), "insert").when(changed, "update"))
-    return here.join(before, "pmid", "left").where(action.isNotNull()).select(F.col("pmid").alias("source_id"), action.alias("action"), "file_name")
+              .when(~F.col("live"), "insert").when(F.col("known") != F.col("content_hash"), "update"))
+    return known.where(F.col("told_file").isNotNull() & action.isNotNull()).select(
+        F.col("pmid").alias("source_id"), action.alias("action"), "file_name")

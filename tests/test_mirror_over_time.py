@@ -92,6 +92,20 @@ def test_daily_changes(spark, tmp_path):
     assert titles(store.state.read()) == {"1": "one", "2": "two, new", "3": "three"}
 
 
+def test_small_batches_are_seen_at_once_and_rewrite_the_state_only_in_the_end(spark, tmp_path):
+    store = MirrorStore(spark, str(tmp_path))
+    refresh_mirror(store, files(spark, b1=citation(1, "one") + citation(2, "secret")))
+    stored, merged = set(spark.read.parquet(store.state.root).inputFiles()), store.state.merged_load()
+    load_feed(store.updates, files(spark, u1=citation(1, "new") + delete(2), u2=citation(3, "three")), "", "updatefiles")
+    for name, seen in (("u1.xml.gz", {"1": "new"}), ("u2.xml.gz", {"1": "new", "3": "three"})):
+        store.state.lay_beside(store.changes(after=merged).where(f"file_name = '{name}'"), name)
+        assert titles(store.state.read()) == seen
+    assert set(spark.read.parquet(store.state.root).inputFiles()) == stored and store.state.merged_load() == merged
+    store.state.merge(store.changes(after=merged))
+    assert titles(store.state.read()) == {"1": "new", "3": "three"}
+    assert sorted(stored_text(spark, str(tmp_path / "state*"))) == ["new", "three"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_daily_changes_add_up(spark, data_root, folder):
     changes = history_jobs.publish_daily_changes(spark, f"{data_root}/{folder}").collect()
