@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from citemirror.functions.hashing import content_hash
+from citemirror.sources.bronze import with_keys
 from citemirror.sources.ingest import xml_records
 
 TITLE = "<s><MedlineCitation><PMID>%d</PMID><Article><ArticleTitle>\u00e9 \u03b2 \U0001f600 \"a\" \\ %d</ArticleTitle></Article></MedlineCitation></s>"
@@ -20,3 +22,11 @@ def test_files_of_one_partition_are_parsed_by_many_tasks(spark):
     records = xml_records(delivered(spark, 64).coalesce(1).union(empty))
     per_task = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 64 and max(per_task) <= 32
+
+
+def test_parsed_documents_are_hashed_as_they_are(spark):
+    records = xml_records(delivered(spark, 3)).withColumn("ingestion_ts", F.lit(1.0)).localCheckpoint()
+    stored = with_keys(records, canonical=True)
+    assert "EvalPython" not in stored._jdf.queryExecution().executedPlan().toString()
+    known = {r.file_name: r.h for r in records.select("file_name", content_hash(F.col("raw_data")).alias("h")).collect()}
+    assert {r.file_name: r.content_hash for r in stored.collect()} == known and len(set(known.values())) == 3
