@@ -30,3 +30,10 @@ def test_parsed_documents_are_hashed_as_they_are(spark):
     assert "EvalPython" not in stored._jdf.queryExecution().executedPlan().toString()
     known = {r.file_name: r.h for r in records.select("file_name", content_hash(F.col("raw_data")).alias("h")).collect()}
     assert {r.file_name: r.content_hash for r in stored.collect()} == known and len(set(known.values())) == 3
+
+
+def test_only_hashes_come_back_from_python(spark):
+    texts = spark.createDataFrame([('{"b": 1, "a": "é"}',), ('{"a":"\\u00e9","b":1}',), ("{",), (None,)], "t string")
+    hashed = texts.select(content_hash(F.col("t")).alias("h"))
+    assert "md5(" not in hashed._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.h for r in hashed.collect()] == ["63bd157c4ae43cce2e805f6caf010e19"] * 2 + [None] * 2
