@@ -20,10 +20,14 @@ so the split is stable and every citation is used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_TOKEN_LETTERS = 3
+SLICE = 1_000_000
+"""Tokens of citations that are scored together; it bounds the votes a task holds, however many citations there are."""
 
 
 def tokens(text: Column) -> Column:
@@ -65,20 +69,26 @@ def suggest(model: DataFrame, doc_tok: DataFrame, key: str, label: str, k: int =
     """key, rank, label, score: the k best-scoring headings per citation.
 
     A citation whose tokens are all unknown gets the most frequent headings,
-    one without any token gets none.
+    one without any token gets none.  Citations are scored in slices of about
+    ``SLICE`` tokens, each by the whole model.
     """
     shares = model.where(F.col("token").isNull()).select(label, F.col("weight").alias("share"))
     rarity = model.where(F.col(label).isNull()).select("token", F.col("weight").alias("rarity"))
-    votes = doc_tok.join(model.where(F.col(label).isNotNull()), "token").select(key, label, "weight")
-    trust = doc_tok.join(rarity, "token", "left").groupBy(key).agg(F.coalesce(F.sum("rarity"), F.lit(1.0)).alias("trust"))
     # Of the headings that no token votes for, only the k most frequent can be among the k best.
     frequent = [r[label] for r in shares.orderBy(F.desc("share"), F.asc(label)).limit(k).collect()]
-    others = trust.select(key, F.explode(F.array(*map(F.lit, frequent)).cast("array<string>")).alias(label), F.lit(0.0).alias("weight"))
-    scores = (votes.unionByName(others).groupBy(key, label).agg(F.sum("weight").alias("votes")).join(trust, key).join(shares, label)
-              .select(key, label, (F.col("votes") + F.col("share") * F.col("trust")).alias("score")))
-    w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(label))
-    ranked = scores.select("*", F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= k).select(key, F.col("rank").cast("int"), label, "score")
+
+    def scored(some: DataFrame) -> DataFrame:
+        votes = some.join(model.where(F.col(label).isNotNull()), "token").select(key, label, "weight")
+        trust = some.join(rarity, "token", "left").groupBy(key).agg(F.coalesce(F.sum("rarity"), F.lit(1.0)).alias("trust"))
+        others = trust.select(key, F.explode(F.array(*map(F.lit, frequent)).cast("array<string>")).alias(label), F.lit(0.0).alias("weight"))
+        scores = (votes.unionByName(others).groupBy(key, label).agg(F.sum("weight").alias("votes")).join(trust, key).join(shares, label)
+                  .select(key, label, (F.col("votes") + F.col("share") * F.col("trust")).alias("score")))
+        w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(label))
+        ranked = scores.select("*", F.row_number().over(w).alias("rank"))
+        return ranked.where(F.col("rank") <= k).select(key, F.col("rank").cast("int"), label, "score")
+
+    slices = max(1, -(-doc_tok.count() // SLICE))
+    return reduce(DataFrame.unionByName, (scored(doc_tok.where(F.pmod(F.xxhash64(key), F.lit(slices)) == i)) for i in range(slices)))
 
 
 def evaluate(suggestions: DataFrame, truth: DataFrame, key: str, label: str) -> dict[str, float]:

@@ -162,8 +162,10 @@ def test_heading_model_beats_frequency_baseline(spark):
     assert got["precision"] > 0.8 and got["precision"] > base["precision"] + 0.5
 
 
-def test_heading_votes_match_plain_python(spark):
+@pytest.mark.parametrize("slice_tokens", [indexing.SLICE, 2])
+def test_heading_votes_match_plain_python(spark, monkeypatch, slice_tokens):
     """Every word and heading counts: common words, headings with one citation, and texts of unknown words."""
+    monkeypatch.setattr(indexing, "SLICE", slice_tokens)
     rng = random.Random(12)
     docs = {f"d{i:02d}": {"common", rng.choice(["red", "blue"]), f"word{rng.randrange(12)}"} for i in range(40)} | {"rare": {"common", "unique"}}
     heads = {d: {"H" + max(t), "Hall"} if rng.random() < 0.8 else {"Hall"} for d, t in docs.items()} | {"rare": {"Hrare"}}
