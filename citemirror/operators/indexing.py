@@ -20,14 +20,14 @@ so the split is stable and every citation is used.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citemirror.session import materialize
+
 MIN_TOKEN_LETTERS = 3
-SLICE = 1_000_000
-"""Tokens of citations that are scored together; it bounds the votes a task holds, however many citations there are."""
+SLICE = 20_000
+"""Tokens of citations that one task scores; it bounds the votes a task holds, however many citations there are."""
 
 
 def tokens(text: Column) -> Column:
@@ -70,25 +70,33 @@ def suggest(model: DataFrame, doc_tok: DataFrame, key: str, label: str, k: int =
 
     A citation whose tokens are all unknown gets the most frequent headings,
     one without any token gets none.  Citations are scored in slices of about
-    ``SLICE`` tokens, each by the whole model.
+    ``SLICE`` tokens, a task each.  A slice gets the votes of a token once, with
+    all its citations that hold the token.
     """
-    shares = model.where(F.col("token").isNull()).select(label, F.col("weight").alias("share"))
-    rarity = model.where(F.col(label).isNull()).select("token", F.col("weight").alias("rarity"))
+    # Headings travel as numbers, which rise with their names.
+    headings = materialize(model.where(F.col("token").isNull() & F.col(label).isNotNull()).select(label, F.col("weight").alias("share"))
+                           .orderBy(label).withColumn("heading", F.monotonically_increasing_id()), "headings")
     # Of the headings that no token votes for, only the k most frequent can be among the k best.
-    frequent = [r[label] for r in shares.orderBy(F.desc("share"), F.asc(label)).limit(k).collect()]
-
-    def scored(some: DataFrame) -> DataFrame:
-        votes = some.join(model.where(F.col(label).isNotNull()), "token").select(key, label, "weight")
-        trust = some.join(rarity, "token", "left").groupBy(key).agg(F.coalesce(F.sum("rarity"), F.lit(1.0)).alias("trust"))
-        others = trust.select(key, F.explode(F.array(*map(F.lit, frequent)).cast("array<string>")).alias(label), F.lit(0.0).alias("weight"))
-        scores = (votes.unionByName(others).groupBy(key, label).agg(F.sum("weight").alias("votes")).join(trust, key).join(shares, label)
-                  .select(key, label, (F.col("votes") + F.col("share") * F.col("trust")).alias("score")))
-        w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(label))
-        ranked = scores.select("*", F.row_number().over(w).alias("rank"))
-        return ranked.where(F.col("rank") <= k).select(key, F.col("rank").cast("int"), label, "score")
+    frequent = headings.orderBy(F.desc("share"), F.asc("heading")).limit(k).collect()
+    no_votes = F.array(*(F.struct(F.lit(r["heading"]).cast("long").alias("heading"), F.lit(0.0).alias("weight"), F.lit(r["share"]).alias("share"))
+                         for r in frequent))
 
+    # A token's vote without heading is how much its other votes count.
+    votes = (model.where(F.col("token").isNotNull()).join(headings, label, "left")
+             .groupBy("token").agg(F.collect_list(F.struct("heading", "weight", "share")).alias("votes")))
     slices = max(1, -(-doc_tok.count() // SLICE))
-    return reduce(DataFrame.unionByName, (scored(doc_tok.where(F.pmod(F.xxhash64(key), F.lit(slices)) == i)) for i in range(slices)))
+    holders = (doc_tok.where(F.col(key).isNotNull()).groupBy(F.pmod(F.xxhash64(key), F.lit(slices)).cast("int").alias("slice"), "token")
+               .agg(F.collect_list(key).alias("holders")))
+    told = holders.join(votes, "token", "left").select("slice", "holders", "votes").repartitionById(slices, "slice")
+
+    each = F.concat(F.coalesce("votes", F.array().cast(votes.schema["votes"].dataType)), no_votes)
+    sums = (told.select("slice", F.explode("holders").alias(key), each.alias("votes")).select("slice", key, F.inline("votes"))
+            .groupBy("slice", key, "heading").agg(F.sum("weight").alias("votes"), F.max("share").alias("share")))
+    citation = Window.partitionBy("slice", key)
+    trust = F.coalesce(F.max(F.when(F.col("heading").isNull(), F.col("votes"))).over(citation), F.lit(1.0))
+    scores = sums.withColumn("score", F.col("votes") + F.col("share") * trust).where(F.col("heading").isNotNull())
+    ranked = scores.withColumn("rank", F.row_number().over(citation.orderBy(F.desc("score"), F.asc("heading")))).where(F.col("rank") <= k)
+    return ranked.join(headings, "heading").select(key, "rank", label, "score")
 
 
 def evaluate(suggestions: DataFrame, truth: DataFrame, key: str, label: str) -> dict[str, float]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,3 +190,13 @@ def test_heading_votes_match_plain_python(spark, monkeypatch, slice_tokens):
             expected[d, rank] = (h, pytest.approx(scores[h]))
     assert {(r["id"], r["rank"]): (r["h"], r["score"]) for r in got} == expected
     assert "Hrare" in [expected["q1", rank][0] for rank in (1, 2)] and expected["q2", 1][0] == "Hall"
+
+
+def test_headings_of_more_citations_take_more_tasks_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "SLICE", 50)
+    asked = spark.range(1000).selectExpr("concat('q', id % 250) AS id", "concat('w', id % 7) AS token")
+    model = spark.createDataFrame([("w1", "Ha", 0.5), ("w1", None, 2.0), (None, "Ha", 0.1), (None, "Hb", 0.2)], "token string, h string, weight double")
+    suggested = indexing.suggest(model, asked, "id", "h", k=2)
+    plan = suggested._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression .*, 20\n", plan) and plan.count("Range (") == 1
+    assert suggested.count() == 500
