@@ -11,11 +11,13 @@ import random
 import pytest
 
 from citemirror.operators import current as cur
+from citemirror.operators import state
 from citemirror.plans import history_jobs
 from citemirror.plans.inputs import Mirror
 from citemirror.plans.pipeline import MirrorStore, publish_daily_changes, refresh_mirror
 from citemirror.sources.feeds import BASELINE, load_feed
 from citemirror.sources.ingest import FeedFileRejected
+from citemirror.sources.tables import replace_partitions
 from tests.test_history import delete, files
 
 
@@ -79,6 +81,27 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert len({f.split("/")[-2] for f in before ^ after}) == 1
 
 
+@pytest.mark.parametrize("files_allowed", [8, 0])
+def test_a_merge_shuffles_stored_documents_only_to_put_small_files_together(spark, tmp_path, monkeypatch, files_allowed):
+    plans = []
+
+    def write(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace_partitions(rows, *args, **options)
+
+    monkeypatch.setattr(state, "FILES", files_allowed)
+    monkeypatch.setattr(state, "replace_partitions", write)
+    store = MirrorStore(spark, str(tmp_path))
+    for name, title in (("u1", "old"), ("u2", "newer"), ("u3", "new")):
+        load_feed(store.updates, files(spark, **{name: "".join(citation(i, title) for i in range(60) if title == "old" or i % 3)}), "", "updatefiles")
+        store.state.merge(store.changes(after=store.state.merged_load()))
+    assert titles(store.state.read()) == {str(i): "new" if i % 3 else "old" for i in range(60)}
+    assert len(plans) == 2
+    for plan in plans:
+        moved = "Rebalance" in plan.split("Relation [")[0] or "Aggregate" in plan.split("Relation [")[0]
+        assert moved == (files_allowed == 0)
+
+
 def test_daily_changes(spark, tmp_path):
     store = MirrorStore(spark, str(tmp_path))
     refresh_mirror(store, files(spark, b1=citation(1, "one") + citation(2, "two"), u1=citation(3, "three")))
