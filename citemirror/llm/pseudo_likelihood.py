@@ -45,9 +45,8 @@ BATCH = 8192
 NUMBERS_BYTES = 1 << 20
 """Word numbers handled at once by a task; a longer text is handled alone."""
 BLOCK = 256
-"""Rows multiplied at once: so few that the math library starts no threads, whose waiting costs more than their work."""
+"""Columns multiplied at once: so few that the math library starts no threads, whose waiting costs more than their work."""
 _AROUND = (*range(-SIDE, 0), *range(1, SIDE + 1))
-_ONES = np.ones((CLASSES, 1), np.float32)
 _SHAPES = ((len(_AROUND) * (WORDS + 1), WIDTH), (CLASSES, WIDTH + 1), (WORDS, WIDTH + 1))
 
 
@@ -74,74 +73,91 @@ class Network:
         self.around, self.classes, self.words = (x.reshape(s) for x, s in zip(np.split(flat, cuts), _SHAPES))
 
     def _hidden(self, context: np.ndarray) -> np.ndarray:
-        h = np.ones((len(context), WIDTH + 1), np.float32)
-        np.tanh(sum(self.around[context[:, j]] for j in range(context.shape[1])), out=h[:, :-1])
+        """The hidden values, a column per place: numpy is fast on a few long rows and slow on many short ones."""
+        total = self.around.take(context[:, 0], axis=0)
+        for j in range(1, context.shape[1]):
+            total += self.around.take(context[:, j], axis=0)
+        h = np.ones((WIDTH + 1, len(context)), np.float32)
+        h[:-1] = np.tanh(total, out=total).T
         return h
 
     @staticmethod
-    def _by_class(target: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
-        """For sorted targets, each class found with its places and the rows of its words."""
-        ends = np.searchsorted(target, np.arange(CLASSES + 1) * CLASSES)
-        for c in range(CLASSES):
-            if ends[c] < ends[c + 1]:
-                yield c, slice(ends[c], ends[c + 1]), slice(c * CLASSES, (c + 1) * CLASSES)
+    def _by_class(target: np.ndarray) -> list[tuple[slice, slice]]:
+        """For sorted targets, the places of each class found and the rows of its words."""
+        ends = np.searchsorted(target, np.arange(CLASSES + 1) * CLASSES).tolist()
+        return [(slice(ends[c], ends[c + 1]), slice(c * CLASSES, (c + 1) * CLASSES)) for c in range(CLASSES) if ends[c] < ends[c + 1]]
+
+    def _outputs(self, h: np.ndarray, by_class: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """For each place the outputs for the classes, and for the words within the right class."""
+        among, within = (np.empty((CLASSES, h.shape[1]), np.float32) for _ in range(2))
+        _times(self.classes, h, among)
+        for at, rows in by_class:
+            _times(self.words[rows], h[:, at], within[:, at])
+        return among, within
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         order = _order(target)
-        h, target = self._hidden(context[order]), target[order]
-        found = _log_share(_times(h, self.classes.T), target // CLASSES)
-        for _, at, rows in self._by_class(target):
-            found[at] += _log_share(_times(h[at], self.words[rows].T), target[at] % CLASSES)
-        out = np.empty_like(found)
-        out[order] = found
+        target = target[order]
+        among, within = self._outputs(self._hidden(context.take(order, axis=0)), self._by_class(target))
+        out = np.empty(len(target), np.float32)
+        out[order] = _log_share(among, target // CLASSES) + _log_share(within, target % CLASSES)
         return out
 
     def train(self, context: np.ndarray, target: np.ndarray, seen: Network, rate: float = 0.1) -> None:
         """One step on a batch; ``seen`` sums squared gradients, which set the step of each weight (AdaGrad)."""
         order = _order(target)
-        context, target = context[order], target[order]
-        h = self._hidden(context)
+        context, target = context.take(order, axis=0), target[order]
+        h, by_class = self._hidden(context), self._by_class(target)
+        among, within = self._outputs(h, by_class)
+        _error(among, target // CLASSES)
+        _error(within, target % CLASSES)
+
+        back, more = np.empty_like(h), np.empty_like(h)
+        _times(self.classes.T, among, back)
+        grad = np.zeros_like(self.words)
+        for at, rows in by_class:
+            _times(self.words[rows].T, within[:, at], more[:, at])
+            grad[rows] = _crossed(within[:, at], h[:, at])
+        back += more
 
         def step(weights, squares, grad):
             squares += grad * grad
             weights -= rate * grad / (np.sqrt(squares) + 1e-4)
 
-        error = _error(_times(h, self.classes.T), target // CLASSES)
-        back = _times(error, self.classes)
-        for _, at, rows in self._by_class(target):
-            within = _error(_times(h[at], self.words[rows].T), target[at] % CLASSES)
-            back[at] += _times(within, self.words[rows])
-            step(self.words[rows], seen.words[rows], _crossed(within, h[at]) / len(target))
-        step(self.classes, seen.classes, _crossed(error, h) / len(target))
-        inner = (back[:, :-1] * (1 - h[:, :-1] ** 2)) / len(target)
+        step(self.words, seen.words, grad / len(target))
+        step(self.classes, seen.classes, _crossed(among, h) / len(target))
+        inner = np.ascontiguousarray((back[:-1] * (1 - h[:-1] ** 2) / len(target)).T)
         for j in range(context.shape[1]):
             order = _order(context[:, j])
             places = context[order, j]
             start = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
-            grad, rows = np.add.reduceat(inner[order], start, axis=0), places[start]
+            grad, rows = np.add.reduceat(inner.take(order, axis=0), start, axis=0), places[start]
             squares = seen.around[rows] + grad * grad
             seen.around[rows] = squares
             self.around[rows] -= rate * grad / (np.sqrt(squares) + 1e-4)
 
 
 def _blocks(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``a`` in whole blocks, and those left over."""
-    whole = len(a) - len(a) % BLOCK
-    return a[:whole].reshape(-1, BLOCK, a.shape[1]), a[whole:]
+    """The columns of ``a`` in whole blocks, and those left over."""
+    whole = a.shape[1] - a.shape[1] % BLOCK
+    return a[:, :whole].reshape(len(a), -1, BLOCK).transpose(1, 0, 2), a[:, whole:]
 
 
-def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The product of ``a`` and ``b``, block by block."""
-    out = np.empty((len(a), b.shape[1]), np.float32)
-    for rows, to in zip(_blocks(a), _blocks(out)):
-        np.matmul(rows, b, out=to)
-    return out
+def _times(a: np.ndarray, b: np.ndarray, out: np.ndarray) -> None:
+    """Write the product of ``a`` and ``b`` to ``out``, block by block."""
+    if b.shape[1] <= BLOCK:
+        np.matmul(a, b, out=out)
+        return
+    for columns, to in zip(_blocks(b), _blocks(out)):
+        np.matmul(a, columns, out=to)
 
 
 def _crossed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The product of ``a`` turned on its side and ``b``, summed over blocks."""
+    """The product of ``a`` and ``b`` turned on its side, summed over blocks."""
+    if a.shape[1] <= BLOCK:
+        return a @ b.T
     (a, a_rest), (b, b_rest) = _blocks(a), _blocks(b)
-    return (a.transpose(0, 2, 1) @ b).sum(axis=0) + a_rest.T @ b_rest
+    return (a @ b.transpose(0, 2, 1)).sum(axis=0) + a_rest @ b_rest.T
 
 
 def _order(numbers: np.ndarray) -> np.ndarray:
@@ -149,28 +165,19 @@ def _order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.int16), kind="stable")
 
 
-def _top(z: np.ndarray) -> np.ndarray:
-    """The largest of the ``CLASSES`` values of each row, by halves, since numpy is slow on many short rows."""
-    while z.shape[1] > 1:
-        half = z.shape[1] // 2
-        z = np.maximum(z[:, :half], z[:, half:])
-    return z
-
-
-def _error(z: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The probabilities that the outputs ``z`` stand for, less 1 for the right ones; overwrites ``z``."""
-    z -= _top(z)
+def _error(z: np.ndarray, right: np.ndarray) -> None:
+    """Turn each column of outputs into the probabilities it stands for, less 1 for the right one."""
+    z -= z.max(axis=0)
     np.exp(z, out=z)
-    z /= _times(z, _ONES)
-    z[np.arange(len(z)), right] -= 1
-    return z
+    z /= z.sum(axis=0)
+    z[right, np.arange(len(right))] -= 1
 
 
 def _log_share(z: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The log-probability of the right output in each row; overwrites ``z``."""
-    z -= _top(z)
-    found = z[np.arange(len(z)), right]
-    return found - np.log(_times(np.exp(z, out=z), _ONES)[:, 0])
+    """The log-probability of the right output in each column; overwrites ``z``."""
+    z -= z.max(axis=0)
+    found = z[right, np.arange(len(right))]
+    return found - np.log(np.exp(z, out=z).sum(axis=0))
 
 
 def number_words(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:

@@ -270,6 +270,35 @@ def test_network_gives_the_probabilities_of_a_plain_softmax():
     assert sum(net.log_probabilities(context, target)) > before / 2
 
 
+def test_training_step_follows_the_plain_gradient_and_handles_all_classes_together(monkeypatch):
+    """Most words are of one class, as in real text, and fill more than one block."""
+    calls, error = [], pseudo_likelihood._error
+    monkeypatch.setattr(pseudo_likelihood, "_error", lambda z, right: calls.append(len(right)) or error(z, right))
+    rng = np.random.default_rng(8)
+    n, size, places = 1100, pseudo_likelihood.CLASSES, len(pseudo_likelihood._AROUND)
+    target = np.where(rng.random(n) < 0.6, rng.integers(0, 3, n), rng.integers(0, pseudo_likelihood.WORDS, n)).astype(np.int32)
+    context = rng.integers(0, 50, (n, places)) + np.arange(places) * (pseudo_likelihood.WORDS + 1)
+    net, seen = pseudo_likelihood.Network(), pseudo_likelihood.Network(np.zeros_like(pseudo_likelihood.Network().flat))
+    around, classes, words = (w.astype(np.float64) for w in (net.around, net.classes, net.words))
+
+    h = np.c_[np.tanh(around[context].sum(axis=1)), np.ones(n)]
+    share = lambda z: np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
+    own = words.reshape(size, size, -1)[target // size]
+    among = share(h @ classes.T) - np.eye(size)[target // size]
+    within = share(np.einsum("nwk,nk->nw", own, h)) - np.eye(size)[target % size]
+    back = among @ classes + np.einsum("nw,nwk->nk", within, own)
+    grads = np.zeros_like(around), among.T @ h, np.zeros_like(words).reshape(size, size, -1)
+    np.add.at(grads[0], context, (back * (1 - h * h))[:, None, :-1])
+    np.add.at(grads[2], target // size, within[:, :, None] * h[:, None, :])
+    grad = np.concatenate([g.ravel() for g in grads]) / n
+    expected = net.flat - 0.1 * grad / (np.abs(grad) + 1e-4)
+
+    net.train(context, target, seen)
+    assert np.allclose(np.sqrt(seen.flat), np.abs(grad), atol=1e-6)
+    assert np.allclose(net.flat, expected, atol=1e-4)
+    assert calls == [n, n]  # once for the classes and once for the words within them, not once per class
+
+
 def test_fluency_prefers_text_in_order(spark, none):
     rng = random.Random(1)
     chain = lambda: " ".join(f"a{k} b{k} c{k} d{k}" for k in (rng.randrange(8) for _ in range(40)))
